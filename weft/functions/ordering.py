@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .columns import col
 
 
@@ -37,6 +38,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str = "ro
               .sortWithinPartitions(*order)
               .withColumn("_part", part)
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)))
+    # Range bounds come from a sample whose rows depend on shuffle fetch order, so two reads of
+    # ``tagged`` could split it differently. One reliable checkpoint fixes the split for both
+    # the size count and the numbering (and is the restart point if an executor is lost).
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
