@@ -47,3 +47,8 @@ def normal(seed: int | str, *keys: str | Column) -> Column:
     u1 = uniform(f"{seed}:n1", *keys)
     u2 = uniform(f"{seed}:n2", *keys)
     return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * 3.141592653589793 * u2)
+
+
+def mask(c: Column, blank: Column) -> Column:
+    """``c`` set to null where ``blank`` is true; other values pass unchanged."""
+    return F.when(blank, F.lit(None)).otherwise(c)
