@@ -85,3 +85,16 @@ def test_forecaster_beats_persistence(spark):
     naive_mse = ex.agg(F.avg((F.element_at("x", -1) - F.col("y")) ** 2)).first()[0]
     assert model_mse <= naive_mse
     assert pred.count() == ex.count()
+
+
+def test_classifier_beats_majority(spark):
+    root = data_root("sf0.01")
+    hist = w.train_classifier_job(spark, root).collect()
+    assert {r.optimizer for r in hist} == {"sgd", "momentum", "adagrad"}
+    assert all(len([r for r in hist if r.optimizer == o]) == 20 for o in ("sgd", "momentum", "adagrad"))
+    rows, _ = w.classifier_rows(w.readings(spark.read.parquet(root + "/observations.parquet")))
+    valid = rows.where("NOT is_train").groupBy("label").count().collect()
+    majority = max(r["count"] for r in valid) / sum(r["count"] for r in valid)
+    for o in ("sgd", "momentum", "adagrad"):
+        last = max((r for r in hist if r.optimizer == o), key=lambda r: r.epoch)
+        assert last.accuracy > majority, (o, last.accuracy, majority)

@@ -670,3 +670,36 @@ SELECT count(*), avg((x[1] - y) * (x[1] - y)), avg(abs(x[1] - y)),
        CASE WHEN var_pop(y) = 0 THEN NULL ELSE 1 - avg((x[1] - y) * (x[1] - y)) / var_pop(y) END
 FROM ({LAG_WINDOWS_SQL})
 """
+
+
+# -- condition classifier ----------------------------------------------------------------------
+
+def classifier_rows(rd: DataFrame) -> tuple[DataFrame, int]:
+    """Readings with all five features and a label: scaled features (fitted on training rows),
+    the encoded label and the holdout flag. Returns the rows and the class count."""
+    complete = rd.where(F.col("label").isNotNull())
+    for c in FEATURES:
+        complete = complete.where(F.col(c).isNotNull())
+    split = holdout_split(complete)
+    stats = fit_standard(complete, split.where(F.col("split") == "train"))
+    z = apply_standard(complete, stats)
+    codes = encode_labels(complete)
+    n_classes = codes.agg(F.max("label_index")).first()[0] + 1
+    rows = (z.join(codes.select("doc_id", F.col("label_index").alias("label")), "doc_id")
+            .join(split.select("doc_id", (F.col("split") == "train").alias("is_train")), "doc_id")
+            .select(F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"), "label", "is_train"))
+    return rows, n_classes
+
+
+def train_classifier_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loss and validation accuracy per epoch of the condition classifier under three optimisers."""
+    from ..operators import training
+
+    rows, n_classes = classifier_rows(readings(Tables(spark, root).observations))
+    return training.train_classifier(rows, len(FEATURES), n_classes)
+
+
+def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import training
+
+    return training.last_epoch_table(train_classifier_job(spark, root))
