@@ -36,7 +36,7 @@ def closure(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS)
     Semi-naive: only pairs found in the last round are extended, and pairs already seen are
     removed with an anti join, so cycles end the loop.
     """
-    step = edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")).distinct()
+    step = cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")).distinct())
     reach = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
     frontier = reach
     for _ in range(max_rounds):
@@ -59,8 +59,8 @@ def distances(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS
     lowest = edges.agg(F.min("weight")).first()[0]
     if lowest is not None and lowest < 0:
         raise ValueError("negative edge weight")
-    step = (edges.groupBy("g", F.col("src").alias("_at"), F.col("dst").alias("_to"))
-            .agg(F.min("weight").alias("_w")))
+    step = cut_lineage(edges.groupBy("g", F.col("src").alias("_at"), F.col("dst").alias("_to"))
+                       .agg(F.min("weight").alias("_w")))
     dist = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst"),
                                       F.lit(0).cast("long").alias("distance")).distinct())
     changed = dist
@@ -86,7 +86,8 @@ def hop_statistics(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_
 
     Breadth-first search from every vertex at once; only the newest layer is extended.
     """
-    adj = both_directions(_simple_undirected(edges)).select("g", F.col("src").alias("_at"), F.col("dst").alias("_to"))
+    adj = cut_lineage(both_directions(_simple_undirected(edges))
+                      .select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")))
     starts = adj.select("g", F.col("_at").alias("src")).distinct()
     seen = cut_lineage(starts.select("g", "src", F.col("src").alias("dst"), F.lit(0).alias("d")))
     frontier = seen
@@ -135,6 +136,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
     into a star around its lowest id in O(log^2 n) rounds without gathering a component anywhere.
     """
+    vertices = cut_lineage(vertices.select("g", "id"))
     e = cut_lineage(_simple_undirected(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
@@ -214,7 +216,8 @@ def simple_paths(edges: DataFrame, source: int, target: int, max_hops: int = 3)
                           F.lit(0).alias("hops"), F.lit(0).cast("long").alias("length"))
     if source == target:
         return start.select("g", "path", "hops", "length")
-    step = edges.select("g", F.col("src").alias("last"), F.col("dst").alias("_to"), F.col("weight").alias("_w"))
+    step = cut_lineage(edges.select("g", F.col("src").alias("last"), F.col("dst").alias("_to"),
+                                    F.col("weight").alias("_w")))
     frontier = cut_lineage(start)
     found = None
     for _ in range(max_hops):
@@ -244,9 +247,9 @@ def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, tar
     """
     col_sym = both_directions(colours.select("g", "src", "dst", "colour"))
     w_sym = both_directions(edges.select("g", "src", "dst", "weight"))
-    step = (col_sym.join(w_sym, ["g", "src", "dst"])
-            .select("g", F.col("src").alias("last"), F.col("dst").alias("_to"), F.col("weight").alias("_w"),
-                    F.col("colour").alias("_c")))
+    step = cut_lineage(col_sym.join(w_sym, ["g", "src", "dst"])
+                       .select("g", F.col("src").alias("last"), F.col("dst").alias("_to"), F.col("weight").alias("_w"),
+                               F.col("colour").alias("_c")))
     graphs = edges.select("g").distinct()
     frontier = cut_lineage(graphs.select("g", F.array(F.lit(source).cast("long")).alias("path"),
                                          F.lit(source).cast("long").alias("last"),
@@ -295,8 +298,8 @@ def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: i
     the sequential greedy result; a round with no change proves it has been reached.
     """
     und = _simple_undirected(edges)
-    lower = und.select("g", F.col("dst").alias("v"), F.col("src").alias("u"))
-    base = vertices.select("g", F.col("id").alias("v"))
+    lower = cut_lineage(und.select("g", F.col("dst").alias("v"), F.col("src").alias("u")))
+    base = cut_lineage(vertices.select("g", F.col("id").alias("v")))
     colour = cut_lineage(base.withColumn("colour", F.lit(1)))
     for _ in range(max_rounds):
         used = (lower.join(colour.select("g", F.col("v").alias("u"), F.col("colour").alias("_c")), ["g", "u"])
@@ -320,7 +323,7 @@ def edge_colouring(edges: DataFrame, seed: int = 7, max_rounds: int = MAX_ROUNDS
     at each end the lowest-ranked proposal of a colour wins, and an edge keeps its colour when it
     wins at both ends. Colours are finally renumbered densely so they run from 1 without gaps.
     """
-    und = _simple_undirected(edges)
+    und = cut_lineage(_simple_undirected(edges))
     deg = both_directions(und).groupBy("g", "src").agg(F.count(F.lit(1)).alias("d"))
     palette = deg.groupBy("g").agg((2 * F.max("d") - 1).cast("int").alias("_p"))
     todo = cut_lineage(und.join(palette, "g").withColumn("_rank", uniform(seed, "g", "src", "dst")))
