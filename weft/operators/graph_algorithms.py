@@ -40,8 +40,8 @@ def closure(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS)
     reach = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
     frontier = reach
     for _ in range(max_rounds):
-        nxt = (frontier.join(step, (frontier.g == step.g) & (frontier.dst == step._at))
-               .select(frontier.g, frontier.src, step._to.alias("dst")).distinct())
+        nxt = (frontier.join(step.withColumnRenamed("_at", "dst"), ["g", "dst"])
+               .select("g", "src", F.col("_to").alias("dst")).distinct())
         new = cut_lineage(nxt.join(reach, ["g", "src", "dst"], "left_anti"))
         if new.isEmpty():
             return reach
@@ -65,8 +65,8 @@ def distances(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS
                                       F.lit(0).cast("long").alias("distance")).distinct())
     changed = dist
     for _ in range(max_rounds):
-        cand = (changed.join(step, (changed.g == step.g) & (changed.dst == step._at))
-                .select(changed.g, changed.src, step._to.alias("dst"), (changed.distance + step._w).alias("distance"))
+        cand = (changed.join(step.withColumnRenamed("_at", "dst"), ["g", "dst"])
+                .select("g", "src", F.col("_to").alias("dst"), (F.col("distance") + F.col("_w")).alias("distance"))
                 .groupBy("g", "src", "dst").agg(F.min("distance").alias("distance")))
         old = dist.select("g", "src", "dst", F.col("distance").alias("_old"))
         improved = cut_lineage(cand.join(old, ["g", "src", "dst"], "left")
@@ -92,8 +92,8 @@ def hop_statistics(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_
     seen = cut_lineage(starts.select("g", "src", F.col("src").alias("dst"), F.lit(0).alias("d")))
     frontier = seen
     for _ in range(max_rounds):
-        nxt = (frontier.join(adj, (frontier.g == adj.g) & (frontier.dst == adj._at))
-               .select(frontier.g, frontier.src, adj._to.alias("dst"), (frontier.d + 1).alias("d")).distinct())
+        nxt = (frontier.join(adj.withColumnRenamed("_at", "dst"), ["g", "dst"])
+               .select("g", "src", F.col("_to").alias("dst"), (F.col("d") + 1).alias("d")).distinct())
         new = cut_lineage(nxt.join(seen, ["g", "src", "dst"], "left_anti"))
         if new.isEmpty():
             break
