@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, exact_sum, norm, round_half_up
+from ..operators import allocation as alloc
 from ..operators import relational as rel
 from ..sources.tables import Tables
 
@@ -382,3 +383,40 @@ SELECT p.full_name, sum(oc.total_cost) AS total_cost, count(*) AS order_count, a
 FROM cur c JOIN patrons p ON p.patron_id = c.patron_id JOIN order_costs oc ON oc.order_id = c.order_id
 GROUP BY p.full_name ORDER BY total_cost DESC, p.full_name COLLATE "C" LIMIT 5
 """
+
+
+# -- budget allocation ---------------------------------------------------------------------
+
+BUDGET_UNITS = 7
+
+
+def gain_cents(value: str, budget: int) -> F.Column:
+    """Gain of u units (0..budget) of an item worth ``value``: value * (1 - 0.5^u) / 1000, rounded
+    half-up to cents on exact decimals, as whole cents."""
+    exact = F.col(value).cast("decimal(20,10)")
+    return F.array(*[(F.round(exact * F.lit(str(1 - 0.5 ** u)).cast("decimal(9,7)") / 1000, 2) * 100).cast("long")
+                     for u in range(budget + 1)])
+
+
+def allocation_items(patrons: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """``(patron_id, order_id, value)``: orders of existing patrons that have a cost row, worth
+    their largest total cost. Costs are reduced per order before the join."""
+    value = costs.groupBy("order_id").agg(F.max("total_cost").alias("value"))
+    owned = (orders.select("patron_id", "order_id").distinct()
+             .join(patrons.select("patron_id"), "patron_id", "left_semi"))
+    return owned.join(value, "order_id")
+
+
+def allocate_budget(patrons: DataFrame, orders: DataFrame, costs: DataFrame, budget: int = BUDGET_UNITS,
+                    chunk_size: int = 1024) -> DataFrame:
+    """Per patron, the best split of ``budget`` units among its orders (ascending order id):
+    ``units`` per order and the patron's ``total_gain``."""
+    items = allocation_items(patrons, orders, costs).withColumn("gains", gain_cents("value", budget))
+    shares = alloc.allocate(items, "patron_id", "order_id", "gains", budget, chunk_size)
+    total = (F.col("total_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    return shares.select("patron_id", "order_id", "units", total.alias("total_gain"))
+
+
+def allocate_budget_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return allocate_budget(t.patrons, t.tailoring_orders, t.order_costs)

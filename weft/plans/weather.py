@@ -703,3 +703,30 @@ def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import training
 
     return training.last_epoch_table(train_classifier_job(spark, root))
+
+
+# -- incremental ingestion -----------------------------------------------------------------
+
+def observation_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land every document of ``observations`` in a new landing folder, ingest it with the
+    streaming pipeline into a new ``weather_data`` table, and return the flat rows written."""
+    from ..streaming.observations import ObservationIngest, land_documents
+
+    folder = work_dir(spark, "observation_ingest")
+    database = f"weather_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    land_documents(Tables(spark, root).observations, f"{folder}/landing")
+    ingest = ObservationIngest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/checkpoint",
+                               table=f"{database}.weather_data", max_files_per_trigger=4)
+    ingest.run()
+    return ingest.rows()
+
+
+OBSERVATION_INGEST_SQL = f"""
+WITH ex AS (
+  SELECT o.*, w, CAST(CASE WHEN len(o.weather) > 0 THEN pos - 1 END AS INTEGER) AS weather_pos
+  FROM (SELECT *, CASE WHEN len(weather) > 0 THEN weather ELSE [NULL] END AS ws FROM observations) o
+  CROSS JOIN LATERAL (SELECT unnest(o.ws) AS w, generate_subscripts(o.ws, 1) AS pos)
+)
+SELECT DISTINCT doc_id, weather_pos, {_target_select()} FROM ex WHERE cod = 200
+"""
