@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import mask as _mask
 from ..functions.columns import normal, uniform
 from ..functions.ordering import number_rows, rank_within_groups
-from ..operators import nested
+from ..operators import nested, training
 from ..operators import relational as rel
 from ..session import work_dir
 from ..sources import files
@@ -693,14 +693,12 @@ def classifier_rows(rd: DataFrame) -> tuple[DataFrame, int]:
 
 def train_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     """Loss and validation accuracy per epoch of the condition classifier under three optimisers."""
-    from ..operators import training
 
     rows, n_classes = classifier_rows(readings(Tables(spark, root).observations))
     return training.train_classifier(rows, len(FEATURES), n_classes)
 
 
 def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators import training
 
     return training.last_epoch_table(train_classifier_job(spark, root))
 
@@ -730,3 +728,30 @@ WITH ex AS (
 )
 SELECT DISTINCT doc_id, weather_pos, {_target_select()} FROM ex WHERE cod = 200
 """
+
+
+# -- evaluation of a trained binary head ---------------------------------------------------------
+
+def binary_report(scored: DataFrame) -> DataFrame:
+    """Per split: rows, accuracy, precision, recall, F1, ROC AUC and log loss of class 1.
+
+    Each figure is one aggregate over the split's rows; only those scalars reach the driver.
+    """
+    rows = []
+    for split in [r[0] for r in scored.select("split").distinct().orderBy("split").collect()]:
+        part = scored.where(F.col("split") == split)
+        m = classification_metrics(part).first()
+        auc = roc_auc(part).first()["auc"]
+        loss = log_loss(part).first()["loss"]
+        rows.append((split, m["rows"], m["accuracy"], m["precision"], m["recall"], m["f1"], auc, loss))
+    return scored.sparkSession.createDataFrame(
+        rows, "split string, rows bigint, accuracy double, precision double, recall double, f1 double, "
+              "auc double, loss double")
+
+
+def train_embedding_head(rows: DataFrame, id_col: str, features_col: str, label_col: str,
+                         hidden: int = 128, seed: int = 42, max_iter: int = 100) -> DataFrame:
+    """Train a binary head on a frozen embedding column and report train and held-out metrics."""
+    _, scored = training.train_binary_head(rows, id_col, features_col, label_col, hidden=hidden, seed=seed,
+                                           max_iter=max_iter)
+    return binary_report(scored)
