@@ -22,6 +22,7 @@ CASES = [
     (theatre.ticket_dedup_job, theatre.TICKET_DEDUP_SQL, False),
     (theatre.cascade_delete_job, theatre.CASCADE_DELETE_SQL, False),
     (theatre.book_seats_job, theatre.BOOK_SEATS_SQL, False),
+    (theatre.double_booked_seats_job, theatre.DOUBLE_BOOKED_SEATS_SQL, False),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (w.daily_city_weather_job, w.DAILY_CITY_WEATHER_SQL),
     (w.lag_windows_job, w.LAG_WINDOWS_SQL),
     (w.regression_metrics_job, w.REGRESSION_METRICS_SQL),
+    (w.landing_delay_job, w.LANDING_DELAY_SQL),
 ]
 
 

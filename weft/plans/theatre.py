@@ -396,3 +396,30 @@ dec AS (
 )
 SELECT ticket_id, reason IS NULL AS accepted, reason FROM dec
 """
+
+
+# -- seats sold twice ------------------------------------------------------------------------
+
+def double_booked_seats(tickets: DataFrame) -> DataFrame:
+    """Seats (performance, sector, row, number) held by more than one distinct ticket.
+
+    A null sector is the default sector 1. Grouping is per seat, so a performance holding a
+    large share of all tickets still spreads over many groups, combined map-side first.
+    """
+    seats = distinct_tickets(tickets).select(
+        "performance_id", F.coalesce("sector", F.lit(1)).alias("sector"), "seat_row", "seat_num", "ticket_id")
+    return (seats.groupBy("performance_id", "sector", "seat_row", "seat_num")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.min("ticket_id").alias("first_ticket_id"),
+                 F.max("ticket_id").alias("last_ticket_id"))
+            .where(F.col("tickets") > 1))
+
+
+def double_booked_seats_job(spark: SparkSession, root: str) -> DataFrame:
+    return double_booked_seats(Tables(spark, root).tickets)
+
+
+DOUBLE_BOOKED_SEATS_SQL = """
+WITH t AS (SELECT DISTINCT ticket_id, performance_id, coalesce(sector, 1) AS sector, seat_row, seat_num FROM tickets)
+SELECT performance_id, sector, seat_row, seat_num, count(*), min(ticket_id), max(ticket_id)
+FROM t GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""

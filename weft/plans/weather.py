@@ -755,3 +755,27 @@ def train_embedding_head(rows: DataFrame, id_col: str, features_col: str, label_
     _, scored = training.train_binary_head(rows, id_col, features_col, label_col, hidden=hidden, seed=seed,
                                            max_iter=max_iter)
     return binary_report(scored)
+
+
+# -- feed health ---------------------------------------------------------------------------------
+
+def landing_delay(obs: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per city: distinct documents, how many landed later than ``late_after_hours`` after their
+    reading, and the mean and largest delay in hours. Copies of a document count once."""
+    docs = obs.select("doc_id", "id", "name", "dt", "landed_at").dropDuplicates(["doc_id"])
+    hours = (F.unix_micros("landed_at") / 1e6 - F.col("dt")) / 3600.0
+    return (docs.withColumn("_h", hours).groupBy("id", "name")
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.count_if(F.col("_h") > late_after_hours).alias("late_documents"),
+                 F.avg("_h").alias("mean_delay_hours"), F.max("_h").alias("max_delay_hours")))
+
+
+def landing_delay_job(spark: SparkSession, root: str) -> DataFrame:
+    return landing_delay(Tables(spark, root).observations)
+
+
+LANDING_DELAY_SQL = """
+WITH d AS (SELECT DISTINCT doc_id, id, name, dt, landed_at FROM observations),
+h AS (SELECT id, name, (epoch_us(landed_at) / 1e6 - dt) / 3600.0 AS hrs FROM d)
+SELECT id, name, count(*), count_if(hrs > 24.0), avg(hrs), max(hrs) FROM h GROUP BY 1, 2
+"""
