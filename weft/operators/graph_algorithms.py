@@ -295,21 +295,34 @@ def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: i
 
     Solved as the fixpoint colour(v) = mex(colours of lower neighbours), updated for all vertices
     at once each round. The system is triangular in id order, so its fixpoint is unique and equals
-    the sequential greedy result; a round with no change proves it has been reached.
+    the sequential greedy result whatever the starting colours; a round with no change proves it
+    has been reached. The start is 1 + the number of lower neighbours, the colour greedy gives
+    when those neighbours all differ: exact on dense parts of the graph, where starting from 1
+    would need about one round per vertex.
     """
     und = _simple_undirected(edges)
     lower = cut_lineage(und.select("g", F.col("dst").alias("v"), F.col("src").alias("u")))
-    base = cut_lineage(vertices.select("g", F.col("id").alias("v")))
-    colour = cut_lineage(base.withColumn("colour", F.lit(1)))
-    for _ in range(max_rounds):
-        used = (lower.join(colour.select("g", F.col("v").alias("u"), F.col("colour").alias("_c")), ["g", "u"])
-                .groupBy("g", "v").agg(F.collect_set("_c").alias("_used")))
-        new = cut_lineage(base.join(used, ["g", "v"], "left").select("g", "v", _mex("_used").alias("colour")))
-        moved = new.join(colour.select("g", "v", F.col("colour").alias("_old")), ["g", "v"]) \
-            .where(F.col("colour") != F.col("_old"))
-        if moved.isEmpty():
+    base = vertices.select("g", F.col("id").alias("v"))
+    below = lower.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_below"))
+    # vertices with no lower neighbour are colour 1 in every round; only the others are iterated
+    roots = cut_lineage(base.join(below, ["g", "v"], "left_anti").select("g", "v", F.lit(1).alias("colour")))
+    colour = cut_lineage(below.select("g", "v", (F.col("_below") + 1).cast("int").alias("colour"))
+                         .unionByName(roots))
+    # Each Spark job runs ``per_job`` rounds and checkpoints once; the fixpoint is reached when
+    # the last round of a job changes nothing (extra rounds after it change nothing either).
+    per_job = 4
+    for _ in range(0, max_rounds, per_job):
+        cur = colour
+        for _ in range(per_job):
+            prev = cur
+            used = (lower.join(prev.select("g", F.col("v").alias("u"), F.col("colour").alias("_c")), ["g", "u"])
+                    .groupBy("g", "v").agg(F.collect_set("_c").alias("_used")))
+            cur = used.select("g", "v", _mex("_used").alias("colour")).unionByName(roots)
+        step = cut_lineage(cur.join(prev.select("g", "v", F.col("colour").alias("_old")), ["g", "v"])
+                           .withColumn("_moved", F.col("colour") != F.col("_old")))
+        colour = step.select("g", "v", "colour")
+        if step.where(F.col("_moved")).isEmpty():
             break
-        colour = new
     else:
         raise NotConverged("greedy_vertex_colouring did not finish within max_rounds")
     counts = colour.groupBy("g").agg(F.countDistinct("colour").cast("int").alias("colours"))

@@ -545,14 +545,17 @@ def interpolate_linear(df: DataFrame, key: str, position: str, value: str) -> Da
     Inner gaps take the straight line between the nearest known neighbours; leading gaps stay
     null and trailing gaps repeat the last known value. Adds ``filled`` for filled rows.
     """
+    # Both neighbours come from running frames (the next known value is the last one seen when
+    # walking backwards); a frame running to the partition's end would be re-aggregated for
+    # every row, quadratic in the series length.
     before = Window.partitionBy(key).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(key).orderBy(position).rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(key).orderBy(F.col(position).desc()).rowsBetween(Window.unboundedPreceding, 0)
     known_pos = F.when(F.col(value).isNotNull(), F.col(position))
     with_edges = df.select("*",
                            F.last(value, ignorenulls=True).over(before).alias("_pv"),
                            F.last(known_pos, ignorenulls=True).over(before).alias("_pp"),
-                           F.first(value, ignorenulls=True).over(after).alias("_nv"),
-                           F.first(known_pos, ignorenulls=True).over(after).alias("_np"))
+                           F.last(value, ignorenulls=True).over(after).alias("_nv"),
+                           F.last(known_pos, ignorenulls=True).over(after).alias("_np"))
     line = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col(position) - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
     filled_value = (F.when(F.col(value).isNotNull(), F.col(value))
                     .when(F.col("_pv").isNull(), F.lit(None))
