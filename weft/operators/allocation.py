@@ -43,6 +43,10 @@ def _best(acc: str, gains: str, budget: int) -> str:
             f"(s, x) -> IF({gains}[x] + {acc}[b - x] > s.v, named_struct('v', {gains}[x] + {acc}[b - x], 'x', x), s)))")
 
 
+def _let(value: str, name: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def allocate(items: DataFrame, group: str, item: str, gains: str, budget: int,
              chunk_size: int = 1024) -> DataFrame:
     """``(group, item, units)`` for every item, plus ``total_cents`` (the group's best total).
@@ -75,15 +79,18 @@ def allocate(items: DataFrame, group: str, item: str, gains: str, budget: int,
         group, F.col("_e.c").alias("_chunk"), F.col("_e.p").alias("_p"))
 
     # 3. replay each chunk from its entering curve; read shares back for every budget left
+    # ``_let(value, name, body)`` evaluates ``value`` once and names it inside ``body``: the
+    # optimizer would otherwise inline a projected column into a lambda and evaluate it per call
     fold = (f"aggregate(_items, named_struct('f', _p, 'ch', CAST(array() AS ARRAY<ARRAY<INT>>)), "
-            f"(acc, it) -> named_struct('f', transform({_best('acc.f', 'it.g', b)}, p -> p.v), "
-            f"'ch', concat(acc.ch, array(transform({_best('acc.f', 'it.g', b)}, p -> p.x)))))")
-    back = (f"transform(sequence(0, {b}), bo -> aggregate(reverse(_fold.ch), "
-            f"named_struct('b', bo, 'u', CAST(array() AS ARRAY<INT>)), "
-            f"(s, c) -> named_struct('b', s.b - c[s.b], 'u', concat(array(c[s.b]), s.u))))")
+            f"(acc, it) -> " + _let(_best("acc.f", "it.g", b), "bp",
+                                    "named_struct('f', transform(bp, p -> p.v), "
+                                    "'ch', concat(acc.ch, array(transform(bp, p -> p.x))))") + ")")
+    back = _let(f"reverse({fold}.ch)", "rch",
+                f"transform(sequence(0, {b}), bo -> aggregate(rch, "
+                f"named_struct('b', bo, 'u', CAST(array() AS ARRAY<INT>)), "
+                f"(s, c) -> named_struct('b', s.b - c[s.b], 'u', concat(array(c[s.b]), s.u))))")
     replayed = cut_lineage(
         chunks.join(entering, [group, "_chunk"])
-        .withColumn("_fold", F.expr(fold))
         .select(group, "_chunk", F.expr("transform(_items, it -> it.id)").alias("_ids"),
                 F.expr(back).alias("_back")))
 
@@ -101,7 +108,8 @@ def allocate(items: DataFrame, group: str, item: str, gains: str, budget: int,
 
     # 5. each item's share for its chunk's budget
     shares = (replayed.join(budgets, [group, "_chunk"])
-              .select(group, F.expr("transform(_ids, (id, i) -> named_struct('id', id, 'units', _back[_bout].u[i]))")
+              .select(group, F.expr(_let("_back[_bout].u", "us",
+                                         "transform(_ids, (id, i) -> named_struct('id', id, 'units', us[i]))"))
                       .alias("_z"))
               .select(group, F.explode("_z").alias("_r"))
               .select(group, F.col("_r.id").alias(item), F.col("_r.units").cast("int").alias("units")))
