@@ -16,7 +16,7 @@ from ..functions.columns import normal, uniform
 from ..functions.ordering import number_rows, rank_within_groups
 from ..operators import nested, training
 from ..operators import relational as rel
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources import files
 from ..sources.tables import Tables
 
@@ -657,7 +657,8 @@ def train_forecaster(examples: DataFrame) -> DataFrame:
 
     angle = 2 * 3.141592653589793 * F.dayofyear("day") / 365.25
     season = F.array(F.sin(angle), F.cos(angle))
-    data = forecast_split(examples).withColumn("features", array_to_vector(F.concat("x", season)))
+    # one materialisation: the fit makes several passes and must not rebuild the daily series each time
+    data = cut_lineage(forecast_split(examples).withColumn("features", array_to_vector(F.concat("x", season))))
     train = data.where(~F.col("held_out"))
     model = LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=0.0).fit(train)
     scored = model.transform(data.where(F.col("held_out")))
