@@ -18,7 +18,7 @@ from ..functions.columns import round_half_up
 from ..functions.ordering import consecutive_pairs
 from ..operators import graph as gr
 from ..operators import graph_algorithms as ga
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources.tables import Tables
 from .atelier import current_orders
 
@@ -242,7 +242,7 @@ def shortest_rainbow_path_job(spark: SparkSession, root: str, source: int | None
     h = Handoff(spark, root)
     source = h.smallest_id() if source is None else source
     target = h.largest_id() if target is None else target
-    und = gr.keyed(gr.undirected(h.edges))
+    und = cut_lineage(gr.keyed(gr.undirected(h.edges)))  # read by the colouring and the search
     colours = ga.edge_colouring(und)
     return (ga.shortest_rainbow_path(und, colours, source, target, max_hops)
             .select(F.lit(source).cast("long").alias("source"), F.lit(target).cast("long").alias("target"),
@@ -256,7 +256,7 @@ METRICS = ["vertices", "edges", "density", "components", "largest_component", "a
 def compare_graphs_job(spark: SparkSession, root: str) -> DataFrame:
     """Eight metrics of the undirected handoff graph of each year (of the later order's start)."""
     t = Tables(spark, root)
-    edges = handoff_edges(t.tailoring_orders, t.tailors, period=F.year("later_start"))
+    edges = cut_lineage(handoff_edges(t.tailoring_orders, t.tailors, period=F.year("later_start")))
     years = sorted(r[0] for r in edges.select("g").distinct().collect())
     verts = tailor_vertices(t.tailors)
     v = verts.select(F.explode(F.array(*[F.lit(y) for y in years] or [F.lit(None)])).alias("g"), "id") \
