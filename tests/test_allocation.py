@@ -7,7 +7,7 @@ import pytest
 
 from weft.plans import atelier
 
-from .conftest import data_root
+from .conftest import data_root, duck
 
 
 def _gain(value: float, u: int) -> Decimal:
@@ -93,3 +93,26 @@ def test_on_shop_tables(spark):
     for rows in by_patron.values():
         assert sum(r["units"] for r in rows) <= 7
         assert len({r["total_gain"] for r in rows}) == 1
+
+
+def test_odd_tables_match_sequential_fold(spark):
+    root = data_root("odd")
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ["patrons", "tailoring_orders", "order_costs"]}
+    items = duck(root).execute("""
+        SELECT DISTINCT o.patron_id, o.order_id, c.v FROM tailoring_orders o
+        JOIN (SELECT order_id, max(total_cost) AS v FROM order_costs GROUP BY order_id) c USING (order_id)
+        WHERE o.patron_id IN (SELECT patron_id FROM patrons)""").fetchall()
+    by_patron = {}
+    for patron, order, value in items:
+        by_patron.setdefault(patron, []).append((order, value))
+    got = {}
+    for r in atelier.allocate_budget(t["patrons"], t["tailoring_orders"], t["order_costs"], chunk_size=3).collect():
+        got.setdefault(r["patron_id"], []).append(r)
+    assert set(got) == set(by_patron)
+    for patron, pairs in by_patron.items():
+        pairs.sort()
+        units, total = _sequential([v for _, v in pairs], 7)
+        rows = sorted(got[patron], key=lambda r: r["order_id"])
+        assert [r["order_id"] for r in rows] == [o for o, _ in pairs]
+        assert [r["units"] for r in rows] == units
+        assert all(r["total_gain"] == total for r in rows)

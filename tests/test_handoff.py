@@ -100,6 +100,15 @@ def test_vertex_colouring_is_id_order_greedy(spark, seed, n, p):
     assert got == _greedy(n, edges)
 
 
+@pytest.mark.parametrize("blocks", [1, 3, 50])
+def test_vertex_colouring_any_block_count(spark, blocks):
+    n = 40
+    edges = _random_graph(11, n, 0.6)
+    v, e = _frames(spark, n, edges)
+    got = {r.vertex: r.colour for r in ga.greedy_vertex_colouring(v, e, blocks=blocks).collect()}
+    assert got == _greedy(n, edges)
+
+
 def test_vertex_colouring_fixture(spark):
     pairs = "1-2 1-5 1-6 1-7 2-5 2-6 2-8 3-8 3-10 4-6 4-9 5-6 5-7 5-10 7-9 8-9".split()
     edges = [(int(a), int(b), 1) for a, b in (p.split("-") for p in pairs)]

@@ -8,10 +8,12 @@ empty frontier (or no change) and raise at ``max_rounds`` rather than return a p
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import uniform
+from ..functions.ordering import number_rows
 from ..session import cut_lineage
 from .graph import both_directions
 
@@ -283,42 +285,43 @@ def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, tar
 
 # -- colouring ---------------------------------------------------------------------------------
 
-def _mex(used: str) -> F.Column:
-    """Lowest colour from 1 missing from the array column ``used`` (null means empty)."""
-    arr = F.coalesce(F.col(used), F.array().cast("array<int>"))
-    return F.array_min(F.array_except(F.sequence(F.lit(1), F.size(arr) + 1), arr)).cast("int")
-
-
-def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                            blocks: int | None = None) -> DataFrame:
     """Greedy colouring in ascending id: each vertex gets the lowest colour from 1 not used by a
     lower-id neighbour.
 
-    Solved as the fixpoint colour(v) = mex(colours of lower neighbours), updated for all vertices
-    at once each round. The system is triangular in id order, so its fixpoint is unique and equals
-    the sequential greedy result whatever the starting colours; a round with no change proves it
-    has been reached. The start is 1 + the number of lower neighbours, the colour greedy gives
-    when those neighbours all differ: exact on dense parts of the graph, where starting from 1
-    would need about one round per vertex.
+    The colours are the unique solution of colour(v) = mex(colours of lower neighbours), a system
+    that is triangular in id order. It is solved by block Gauss-Seidel sweeps: vertices are cut
+    into ``blocks`` ranges of consecutive ids, and each round every block runs the greedy rule
+    over its own vertices in id order in one task, using this round's colours for lower vertices
+    of the same block and the previous round's for the others. The lowest block that is not yet
+    exact becomes exact in each round, so the rounds are bounded by the number of blocks (and are
+    usually far fewer), whatever the graph's density; a round with no change proves the solution.
+    A task holds only its block's lower edges and one colour per vertex of the block.
     """
+    spark = edges.sparkSession
+    parts = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    g_type = vertices.schema["g"].dataType.simpleString()
     und = _simple_undirected(edges)
-    lower = cut_lineage(und.select("g", F.col("dst").alias("v"), F.col("src").alias("u")))
-    base = vertices.select("g", F.col("id").alias("v"))
+    lower = und.select("g", F.col("dst").alias("v"), F.col("src").alias("u"))
+    base = vertices.select("g", F.col("id").alias("v")).distinct()
     below = lower.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_below"))
-    # vertices with no lower neighbour are colour 1 in every round; only the others are iterated
+    # vertices with no lower neighbour are colour 1 in every round; only the others are swept
     roots = cut_lineage(base.join(below, ["g", "v"], "left_anti").select("g", "v", F.lit(1).alias("colour")))
+    positions = number_rows(base, ["g", "v"], name="_pos")
+    n = max(positions.count(), 1)
+    block = positions.select("g", "v", F.floor((F.col("_pos") - 1) * parts / n).cast("int").alias("_blk"))
+    lower = cut_lineage(lower.join(block, ["g", "v"]))
+    # start at 1 + the number of lower neighbours: exact wherever those neighbours all differ
     colour = cut_lineage(below.select("g", "v", (F.col("_below") + 1).cast("int").alias("colour"))
                          .unionByName(roots))
-    # Each Spark job runs ``per_job`` rounds and checkpoints once; the fixpoint is reached when
-    # the last round of a job changes nothing (extra rounds after it change nothing either).
-    per_job = 4
-    for _ in range(0, max_rounds, per_job):
-        cur = colour
-        for _ in range(per_job):
-            prev = cur
-            used = (lower.join(prev.select("g", F.col("v").alias("u"), F.col("colour").alias("_c")), ["g", "u"])
-                    .groupBy("g", "v").agg(F.collect_set("_c").alias("_used")))
-            cur = used.select("g", "v", _mex("_used").alias("colour")).unionByName(roots)
-        step = cut_lineage(cur.join(prev.select("g", "v", F.col("colour").alias("_old")), ["g", "v"])
+    schema = f"g {g_type}, v bigint, colour int"
+    for _ in range(max_rounds):
+        rows = (lower.join(colour.select("g", F.col("v").alias("u"), F.col("colour").alias("_cu")), ["g", "u"])
+                .repartition(parts, "_blk").sortWithinPartitions("g", "v", "u"))
+        swept = rows.select("g", "v", "u", "_cu").mapInPandas(_greedy_sweep, schema)
+        step = cut_lineage(swept.unionByName(roots)
+                           .join(colour.select("g", "v", F.col("colour").alias("_old")), ["g", "v"])
                            .withColumn("_moved", F.col("colour") != F.col("_old")))
         colour = step.select("g", "v", "colour")
         if step.where(F.col("_moved")).isEmpty():
@@ -329,6 +332,37 @@ def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: i
     return colour.join(counts, "g").select("g", F.col("v").alias("vertex"), "colour", "colours")
 
 
+def _greedy_sweep(batches):
+    """Greedy rule over one block's lower edges, sorted by (g, v, u): a lower neighbour coloured
+    earlier in this sweep counts with that colour, any other with its previous-round colour."""
+    assigned: dict = {}
+    current, used = None, set()
+    for pdf in batches:
+        out_g, out_v, out_c = [], [], []
+        for g, v, u, cu in zip(pdf["g"], pdf["v"], pdf["u"], pdf["_cu"]):
+            key = (g, int(v))
+            if key != current:
+                if current is not None:
+                    c = _mex_of(used)
+                    assigned[current] = c
+                    out_g.append(current[0])
+                    out_v.append(current[1])
+                    out_c.append(c)
+                current, used = key, set()
+            used.add(assigned.get((g, int(u)), int(cu)))
+        if out_v:
+            yield pd.DataFrame({"g": out_g, "v": out_v, "colour": out_c})
+    if current is not None:
+        yield pd.DataFrame({"g": [current[0]], "v": [current[1]], "colour": [_mex_of(used)]})
+
+
+def _mex_of(used: set) -> int:
+    c = 1
+    while c in used:
+        c += 1
+    return c
+
+
 def edge_colouring(edges: DataFrame, seed: int = 7, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Proper edge colouring of the undirected graph with colours 1..k, k <= 2*maxdegree - 1.
 
