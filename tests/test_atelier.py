@@ -21,6 +21,7 @@ CASES = [
     (atelier.master_efficiency_job, atelier.MASTER_EFFICIENCY_SQL, True),
     (atelier.model_popularity_job, atelier.MODEL_POPULARITY_SQL, True),
     (atelier.top_clients_job, atelier.TOP_CLIENTS_SQL, True),
+    (atelier.order_lead_times_job, atelier.ORDER_LEAD_TIMES_SQL, False),
 ]
 
 

@@ -420,3 +420,41 @@ def allocate_budget(patrons: DataFrame, orders: DataFrame, costs: DataFrame, bud
 def allocate_budget_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return allocate_budget(t.patrons, t.tailoring_orders, t.order_costs)
+
+
+# -- lead times from the change feed --------------------------------------------------------
+
+def order_lead_times(orders: DataFrame) -> DataFrame:
+    """Per tailor (of the order's current row): completed orders, and the mean and longest time
+    in hours from an order's first pending row to its first completed row.
+
+    Every order is reduced to one row in a single grouped pass (map-side first), so a tailor
+    with a large share of the orders costs no more than any other key.
+    """
+    status = norm("status")
+    per_order = orders.groupBy("order_id").agg(
+        F.min(F.when(status == "pending", F.col("updated_at"))).alias("_pending"),
+        F.min(F.when(status == "completed", F.col("updated_at"))).alias("_completed"),
+        F.max_by("tailor_id", "updated_at").alias("tailor_id"))
+    hours = (F.unix_micros("_completed") - F.unix_micros("_pending")) / 3.6e9
+    done = per_order.where(F.col("_pending").isNotNull() & F.col("_completed").isNotNull())
+    return (done.groupBy("tailor_id")
+            .agg(F.count(F.lit(1)).alias("completed_orders"), F.avg(hours).alias("mean_lead_hours"),
+                 F.max(hours).alias("max_lead_hours")))
+
+
+def order_lead_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_lead_times(Tables(spark, root).tailoring_orders)
+
+
+ORDER_LEAD_TIMES_SQL = """
+WITH o AS (
+  SELECT order_id,
+         min(CASE WHEN lower(trim(status)) = 'pending' THEN updated_at END) AS p,
+         min(CASE WHEN lower(trim(status)) = 'completed' THEN updated_at END) AS c,
+         arg_max(tailor_id, updated_at) AS tailor_id
+  FROM tailoring_orders GROUP BY order_id
+)
+SELECT tailor_id, count(*), avg((epoch_us(c) - epoch_us(p)) / 3.6e9), max((epoch_us(c) - epoch_us(p)) / 3.6e9)
+FROM o WHERE p IS NOT NULL AND c IS NOT NULL GROUP BY tailor_id
+"""
