@@ -61,10 +61,11 @@ def _tables(spark):
     return patrons, orders, costs
 
 
-@pytest.mark.parametrize("chunk", [1024, 2, 1])
-def test_matches_sequential_fold(spark, chunk):
+@pytest.mark.parametrize("chunk, fan_in", [(1024, 1024), (2, 1024), (1, 1024), (1, 2), (2, 2), (1, 3)])
+def test_matches_sequential_fold(spark, chunk, fan_in):
+    # fan_in 2 or 3 with one- or two-item chunks scans the nine-order patron over several block levels
     patrons, orders, costs = _tables(spark)
-    got = atelier.allocate_budget(patrons, orders, costs, chunk_size=chunk).collect()
+    got = atelier.allocate_budget(patrons, orders, costs, chunk_size=chunk, fan_in=fan_in).collect()
     by_patron = {}
     for r in got:
         by_patron.setdefault(r["patron_id"], []).append(r)
@@ -106,7 +107,8 @@ def test_odd_tables_match_sequential_fold(spark):
     for patron, order, value in items:
         by_patron.setdefault(patron, []).append((order, value))
     got = {}
-    for r in atelier.allocate_budget(t["patrons"], t["tailoring_orders"], t["order_costs"], chunk_size=3).collect():
+    for r in atelier.allocate_budget(t["patrons"], t["tailoring_orders"], t["order_costs"], chunk_size=3,
+                                     fan_in=2).collect():
         got.setdefault(r["patron_id"], []).append(r)
     assert set(got) == set(by_patron)
     for patron, pairs in by_patron.items():

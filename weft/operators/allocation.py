@@ -15,8 +15,13 @@ chunks of consecutive items that are folded in parallel:
 4. per group, the chunks' maps from budget-out to budget-in are composed from the last chunk;
 5. every item takes its share for the budget its chunk receives.
 
+Steps 2 and 4 are scans over associative operations (convolution, map composition). A group
+with more than ``fan_in`` chunks is scanned in blocks of ``fan_in`` chunks, and the blocks'
+results are scanned the same way one level up, so no row or task ever holds more than
+``fan_in`` curves or maps, however large a group grows.
+
 Gains are whole cents (longs), so ties compare exactly. Everything runs as SQL higher-order
-functions over arrays no longer than the chunk size or the chunk count.
+functions over arrays no longer than the chunk size or ``fan_in``.
 """
 
 from __future__ import annotations
@@ -47,13 +52,85 @@ def _let(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _sorted_by_key(df: DataFrame, keys: list[str], key: str, value: str, name: str) -> DataFrame:
+    """One row per ``keys`` with ``name``: its ``(k, value)`` structs in ascending ``key``."""
+    return df.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v")))).alias(name))
+
+
+def _scan_curves(start: str, budget: int) -> str:
+    """Fold ``_cs`` onto ``start``: ``cur`` is the result, ``out`` the curve entering each key."""
+    return (f"aggregate(_cs, named_struct('cur', {start}, "
+            f"'out', CAST(array() AS ARRAY<STRUCT<k: BIGINT, p: ARRAY<BIGINT>>>)), "
+            f"(s, c) -> named_struct('cur', {_conv('s.cur', 'c.v', budget)}, "
+            f"'out', concat(s.out, array(named_struct('k', c.k, 'p', s.cur)))))")
+
+
+def _entering_curves(curves: DataFrame, group: str, budget: int, fan_in: int, top: int,
+                     start: str) -> tuple[DataFrame, DataFrame]:
+    """For ``(group, _key, _h)``: ``(group, _key, _p)``, the group's curves of lower key folded
+    onto ``start``, and ``(group, _total)``, all of its curves folded. ``top`` bounds the keys."""
+    if top < fan_in:
+        folded = (_sorted_by_key(curves, [group], "_key", "_h", "_cs")
+                  .select(group, F.expr(_scan_curves(start, budget)).alias("_s")))
+        entering = (folded.select(group, F.explode("_s.out").alias("_e"))
+                    .select(group, F.col("_e.k").alias("_key"), F.col("_e.p").alias("_p")))
+        return entering, folded.select(group, F.col("_s.cur").alias("_total"))
+    identity = f"array(CAST(0 AS BIGINT){', CAST(%d AS BIGINT)' % NEG * budget})"
+    blocks = cut_lineage(
+        _sorted_by_key(curves.withColumn("_blk", F.floor(F.col("_key") / fan_in).cast("long")),
+                       [group, "_blk"], "_key", "_h", "_cs")
+        .select(group, "_blk", F.expr(_scan_curves(identity, budget)).alias("_s")))
+    outer, total = _entering_curves(blocks.select(group, F.col("_blk").alias("_key"), F.col("_s.cur").alias("_h")),
+                                    group, budget, fan_in, top // fan_in, start)
+    inner = blocks.select(group, "_blk", F.explode("_s.out").alias("_e"))
+    entering = cut_lineage(
+        inner.join(outer.withColumnRenamed("_key", "_blk"), [group, "_blk"])
+        .select(group, F.col("_e.k").alias("_key"), F.expr(_conv("_p", "_e.p", budget)).alias("_p")))
+    return entering, total
+
+
+def _budgets_out(maps: DataFrame, group: str, budget: int, fan_in: int, top: int) -> DataFrame:
+    """For ``(group, _key, _in)``, where ``_in[x]`` is the budget left before a key's items when
+    ``x`` is left after them: ``(group, _key, _bout)``, the budget left after each key's items
+    when the read-back starts at the group's last key with the whole budget."""
+    if top < fan_in:
+        composed = (_sorted_by_key(maps, [group], "_key", "_in", "_ms")
+                    .select(group, F.expr(
+                        f"aggregate(reverse(_ms), named_struct('b', {budget}, "
+                        f"'o', CAST(array() AS ARRAY<STRUCT<k: BIGINT, b: INT>>)), "
+                        f"(s, m) -> named_struct('b', m.v[s.b], 'o', concat(s.o, array(named_struct('k', m.k, 'b', s.b)))))"
+                    ).alias("_comp")))
+        return (composed.select(group, F.explode("_comp.o").alias("_o"))
+                .select(group, F.col("_o.k").alias("_key"), F.col("_o.b").alias("_bout")))
+    # per block, the map from the block's budget-out to each key's budget-out, and the whole
+    # block's map, which is composed one level up
+    blocks = cut_lineage(
+        _sorted_by_key(maps.withColumn("_blk", F.floor(F.col("_key") / fan_in).cast("long")),
+                       [group, "_blk"], "_key", "_in", "_ms")
+        .select(group, "_blk", F.expr(
+            f"aggregate(reverse(_ms), named_struct('s', sequence(0, {budget}), "
+            f"'o', CAST(array() AS ARRAY<STRUCT<k: BIGINT, s: ARRAY<INT>>>)), "
+            f"(a, m) -> named_struct('s', transform(a.s, y -> m.v[y]), "
+            f"'o', concat(a.o, array(named_struct('k', m.k, 's', a.s)))))").alias("_comp")))
+    outer = _budgets_out(blocks.select(group, F.col("_blk").alias("_key"), F.col("_comp.s").alias("_in")),
+                         group, budget, fan_in, top // fan_in)
+    inner = blocks.select(group, "_blk", F.explode("_comp.o").alias("_o"))
+    return cut_lineage(
+        inner.join(outer.withColumnRenamed("_key", "_blk"), [group, "_blk"])
+        .select(group, F.col("_o.k").alias("_key"), F.col("_o.s")[F.col("_bout")].alias("_bout")))
+
+
 def allocate(items: DataFrame, group: str, item: str, gains: str, budget: int,
-             chunk_size: int = 1024) -> DataFrame:
+             chunk_size: int = 1024, fan_in: int = 1024) -> DataFrame:
     """``(group, item, units)`` for every item, plus ``total_cents`` (the group's best total).
 
     ``gains`` is an ``array<bigint>`` column of length ``budget + 1`` (gain in cents of each
-    share); items are folded in ascending ``item`` order.
+    share); items are folded in ascending ``item`` order. A chunk holds ``chunk_size`` items;
+    per-group steps combine at most ``fan_in`` chunks (or blocks) in one row.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     b = budget
     ranked = rank_within_groups(items.select(group, item, gains), [group], [item], rank="_rank", size="_n")
     chunked = ranked.withColumn("_chunk", F.floor((F.col("_rank") - 1) / chunk_size).cast("long"))
@@ -66,17 +143,14 @@ def allocate(items: DataFrame, group: str, item: str, gains: str, budget: int,
         .agg(F.array_sort(F.collect_list(F.struct(F.col("_rank"), F.col(item).alias("id"), F.col(gains).alias("g"))))
              .alias("_items"))
         .withColumn("_h", F.expr(f"aggregate(_items, {identity}, (acc, it) -> {_conv('acc', 'it.g', b)})")))
+    # the largest chunk index of any group sets how many block levels the scans need
+    top = chunks.agg(F.max("_chunk")).first()[0] or 0
 
     # 2. prefix curves per group, over chunk curves only
-    prefix = (chunks.groupBy(group)
-              .agg(F.array_sort(F.collect_list(F.struct("_chunk", "_h"))).alias("_cs"))
-              .select(group, F.expr(
-                  f"aggregate(_cs, named_struct('cur', {zeros}, 'out', CAST(array() AS ARRAY<STRUCT<c: BIGINT, p: ARRAY<BIGINT>>>)), "
-                  f"(s, c) -> named_struct('cur', {_conv('s.cur', 'c._h', b)}, "
-                  f"'out', concat(s.out, array(named_struct('c', c._chunk, 'p', s.cur)))))").alias("_pre")))
-    totals = prefix.select(group, F.col("_pre.cur")[b].alias("total_cents"))
-    entering = prefix.select(group, F.explode("_pre.out").alias("_e")).select(
-        group, F.col("_e.c").alias("_chunk"), F.col("_e.p").alias("_p"))
+    entering, totals = _entering_curves(chunks.select(group, F.col("_chunk").alias("_key"), "_h"),
+                                        group, b, fan_in, top, zeros)
+    totals = totals.select(group, F.col("_total")[b].alias("total_cents"))
+    entering = entering.withColumnRenamed("_key", "_chunk")
 
     # 3. replay each chunk from its entering curve; read shares back for every budget left
     # ``_let(value, name, body)`` evaluates ``value`` once and names it inside ``body``: the
@@ -95,16 +169,9 @@ def allocate(items: DataFrame, group: str, item: str, gains: str, budget: int,
                 F.expr(back).alias("_back")))
 
     # 4. compose budget maps from the last chunk of each group
-    maps = (replayed.groupBy(group)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("_chunk"),
-                                                      F.expr("transform(_back, r -> r.b)").alias("_in"))))
-                 .alias("_ms"))
-            .select(group, F.expr(
-                f"aggregate(reverse(_ms), named_struct('b', {b}, 'o', CAST(array() AS ARRAY<STRUCT<c: BIGINT, b: INT>>)), "
-                f"(s, m) -> named_struct('b', m._in[s.b], 'o', concat(s.o, array(named_struct('c', m._chunk, 'b', s.b)))))"
-            ).alias("_comp")))
-    budgets = maps.select(group, F.explode("_comp.o").alias("_o")).select(
-        group, F.col("_o.c").alias("_chunk"), F.col("_o.b").alias("_bout"))
+    budgets = _budgets_out(replayed.select(group, F.col("_chunk").alias("_key"),
+                                           F.expr("transform(_back, r -> r.b)").alias("_in")),
+                           group, b, fan_in, top).withColumnRenamed("_key", "_chunk")
 
     # 5. each item's share for its chunk's budget
     shares = (replayed.join(budgets, [group, "_chunk"])

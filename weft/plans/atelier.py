@@ -408,11 +408,11 @@ def allocation_items(patrons: DataFrame, orders: DataFrame, costs: DataFrame) ->
 
 
 def allocate_budget(patrons: DataFrame, orders: DataFrame, costs: DataFrame, budget: int = BUDGET_UNITS,
-                    chunk_size: int = 1024) -> DataFrame:
+                    chunk_size: int = 1024, fan_in: int = 1024) -> DataFrame:
     """Per patron, the best split of ``budget`` units among its orders (ascending order id):
     ``units`` per order and the patron's ``total_gain``."""
     items = allocation_items(patrons, orders, costs).withColumn("gains", gain_cents("value", budget))
-    shares = alloc.allocate(items, "patron_id", "order_id", "gains", budget, chunk_size)
+    shares = alloc.allocate(items, "patron_id", "order_id", "gains", budget, chunk_size, fan_in)
     total = (F.col("total_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
     return shares.select("patron_id", "order_id", "units", total.alias("total_gain"))
 
