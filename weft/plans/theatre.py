@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import norm
 from ..operators import relational as rel
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources.tables import Tables
 
 TICKET_COLUMNS = ["ticket_id", "spectator_id", "performance_id", "seat_num", "seat_row", "sector", "pay_date",
@@ -350,7 +350,9 @@ def book_seats(requests: DataFrame, performances: DataFrame, spectators: DataFra
     reason = (F.when(~F.col("_show_ok"), F.lit("show"))
               .when(taken, F.lit("seat"))
               .when(~F.col("_spec_ok"), F.lit("spectator")))
-    decided = decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    # decisions, accepted tickets and the next spectators all read the decided rows: materialise
+    # them once so the replay (dedup, existence joins, seat contest) runs a single time
+    decided = cut_lineage(decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
     decisions = decided.select("ticket_id", "accepted", "reason")
     accepted = decided.where(F.col("accepted")).select(*TICKET_COLUMNS)
     visits = accepted.groupBy("spectator_id").agg(F.count(F.lit(1)).alias("_new_visits"))
