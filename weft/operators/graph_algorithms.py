@@ -186,17 +186,16 @@ def triangles_per_vertex(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("t", F.lit(0)).cast("long").alias("triangles")))
 
 
-def local_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Clustering coefficient 2t/(d(d-1)) per vertex; null below degree 2."""
-    tv = triangles_per_vertex(vertices, edges)
+def local_coefficients(tv: DataFrame) -> DataFrame:
+    """From ``triangles_per_vertex``: the coefficient 2t/(d(d-1)) per vertex; null below degree 2."""
     coef = F.when(F.col("degree") < 2, F.lit(None).cast("double")).otherwise(
         2.0 * F.col("triangles") / (F.col("degree") * (F.col("degree") - 1)))
     return tv.select("g", "vertex", "degree", "triangles", coef.alias("coefficient"))
 
 
-def global_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per graph: triangles, connected triples sum d(d-1)/2, transitivity 3t/triples."""
-    tv = triangles_per_vertex(vertices, edges)
+def transitivity(tv: DataFrame) -> DataFrame:
+    """From ``triangles_per_vertex``, per graph: triangles, connected triples sum d(d-1)/2 and
+    transitivity 3t/triples."""
     agg = tv.groupBy("g").agg((F.sum("triangles") / 3).cast("long").alias("triangles"),
                               F.sum(F.col("degree") * (F.col("degree") - 1) / 2).cast("long").alias("triples"))
     return agg.select("g", "triangles", "triples",
@@ -204,6 +203,16 @@ def global_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                       .otherwise(3.0 * F.col("triangles") / F.col("triples")).alias("transitivity"))
 
 
+def local_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Clustering coefficient 2t/(d(d-1)) per vertex; null below degree 2."""
+    return local_coefficients(triangles_per_vertex(vertices, edges))
+
+
+def global_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per graph: triangles, connected triples sum d(d-1)/2, transitivity 3t/triples."""
+    return transitivity(triangles_per_vertex(vertices, edges))
+
+
 # -- paths -------------------------------------------------------------------------------------
 
 def simple_paths(edges: DataFrame, source: int, target: int, max_hops: int = 3) -> DataFrame:

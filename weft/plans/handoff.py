@@ -268,8 +268,10 @@ def compare_graphs_job(spark: SparkSession, root: str) -> DataFrame:
     comps = ga.connected_components(v, edges)
     comp_stats = (comps.groupBy("g", "component").agg(F.count(F.lit(1)).alias("s"))
                   .groupBy("g").agg(F.count(F.lit(1)).alias("components"), F.max("s").alias("largest_component")))
-    local = ga.local_clustering(v, edges).groupBy("g").agg(F.avg("coefficient").alias("avg_clustering"))
-    glob = ga.global_clustering(v, edges).select("g", "transitivity")
+    # one triangle count serves both clustering metrics
+    tv = cut_lineage(ga.triangles_per_vertex(v, edges))
+    local = ga.local_coefficients(tv).groupBy("g").agg(F.avg("coefficient").alias("avg_clustering"))
+    glob = ga.transitivity(tv).select("g", "transitivity")
     hops = ga.hop_statistics(v, edges).select("g", "diameter")
     wide = (n.join(m, "g", "left").join(comp_stats, "g", "left").join(local, "g", "left")
             .join(glob, "g", "left").join(hops, "g", "left")
