@@ -140,13 +140,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     vertices = cut_lineage(vertices.select("g", "id"))
     e = cut_lineage(_simple_undirected(edges))
+    e_size = e.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        diff = (nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), ["g", "src", "dst"], "full_outer")
-                .where(F.col("_n").isNull() | F.col("_o").isNull()))
-        if diff.isEmpty():
+        # both are sets of distinct edges: the same size and nothing new means no change, and
+        # the join runs only in rounds whose sizes already agree
+        nxt_size = nxt.count()
+        if nxt_size == e_size and nxt.join(e, ["g", "src", "dst"], "left_anti").isEmpty():
             break
-        e = nxt
+        e, e_size = nxt, nxt_size
     else:
         raise NotConverged("connected_components did not finish within max_rounds")
     parent = both_directions(e).groupBy("g", F.col("src").alias("id")).agg(F.min("dst").alias("_p"))
