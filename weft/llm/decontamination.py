@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from ..sources.tables import read_table
 from .frames import written
 
 PASSAGES_AT_ONCE = 2_000
-DIMENSIONS = 96
-WORDS_AT_ONCE = 1 << 15
+DIMENSIONS = 64
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 15, 64
 # ASCII letters and digits, and all bytes of other scripts, belong to words; the rest reads as a space.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 ANSWER = re.compile(r"(?is).*\banswer\s*[:=]\s*(.+)")
@@ -71,32 +72,45 @@ class LatentIndex:
     norms: np.ndarray
     spans: np.ndarray
 
-    def search(self, words: list[bytes], cosine: float, copied: float, paraphrased: float) -> list[tuple[object, float, float]]:
-        """``(passage id, cosine, covered share)`` for every passage that the words leak."""
-        places = np.fromiter(map(self.terms.get, words, [-1] * len(words)), np.int64, len(words))
+    def __post_init__(self):
+        self.groups = [(int(span), np.flatnonzero(self.spans == span)) for span in np.unique(self.spans)]
+
+    def search(self, texts: Sequence[list[bytes]], cosine: float, copied: float,
+               paraphrased: float) -> list[tuple[int, object, float, float]]:
+        """``(number of the text, passage id, cosine, covered share)`` for every passage that a text leaks.
+
+        The texts are laid end to end with gaps longer than any window, and searched in blocks.
+        """
+        gap = [b""] * (3 * int(self.spans.max()) // 2)
+        words = list(chain.from_iterable(chain(text, gap) for text in texts))
+        ends = np.cumsum([len(text) + len(gap) for text in texts]) - len(gap)
+        places = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int32, len(words))
         at = np.flatnonzero(places >= 0)
-        best: dict[int, tuple[float, float]] = {}
-        for span in np.unique(self.spans):
-            group = np.flatnonzero(self.spans == span)
-            for low in range(0, max(len(words) - int(span) // 4, 1), WORDS_AT_ONCE):
-                inside = at[np.searchsorted(at, low):np.searchsorted(at, low + WORDS_AT_ONCE + span)]
-                sums = np.concatenate([np.zeros((1, self.basis.shape[1]), np.float32),
-                                       np.cumsum(self.basis[places[inside]], axis=0)])
-                starts = np.arange(low, min(low + WORDS_AT_ONCE, len(words)), span // 4)
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            high = min(low + WORDS_AT_ONCE, len(words))
+            inside = at[np.searchsorted(at, low):np.searchsorted(at, high + int(self.spans.max()))]
+            sums = np.zeros((len(inside) + 1, self.basis.shape[1]), np.float32)
+            np.cumsum(self.basis[places[inside]], axis=0, out=sums[1:])
+            for span, group in self.groups:
+                starts = np.arange(low, high, span // 4)
                 windows = sums[np.searchsorted(inside, starts + span)] - sums[np.searchsorted(inside, starts)]
-                lengths = np.linalg.norm(windows, axis=1)
-                # a window with little of any passage's vocabulary cannot hold one
-                full = np.flatnonzero(lengths > 0.4 * self.norms[group].min())
-                near = windows[full] @ self.latent[group].T / np.maximum(lengths[full, None], 1e-9)
-                for w, p in zip(*np.nonzero(near >= cosine)):
+                lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+                # a window that holds a passage reaches at least half as far in its direction
+                full = np.flatnonzero(lengths > self.norms[group].min() / 2)
+                reach = windows[full] @ self.latent[group].T
+                near = (reach >= cosine * lengths[full, None]) & (reach >= self.norms[group] / 2)
+                for w, p in zip(*np.nonzero(near)):
                     passage, start = int(group[p]), int(starts[full[w]])
-                    if best.get(passage, (0, 0))[1] == 1:
+                    leak = int(np.searchsorted(ends, start, "right")), passage
+                    if best.get(leak, (0, 0))[1] == 1:
                         continue
-                    around = words[max(0, start - int(span) // 2):start + 3 * int(span) // 2]
+                    around = words[max(0, start - span // 2):start + 3 * span // 2]
                     share = common_length(self.passages[passage], around) / len(self.passages[passage])
                     if share >= copied or share >= paraphrased and self._answered(passage, around):
-                        best[passage] = max(best.get(passage, (0, 0)), (float(near[w, p]), share), key=lambda x: x[::-1])
-        return [(self.ids[p], *found) for p, found in sorted(best.items())]
+                        found = float(reach[w, p] / lengths[full[w]]), share
+                        best[leak] = max(best.get(leak, (0, 0)), found, key=lambda x: x[::-1])
+        return [(text, self.ids[p], *found) for (text, p), found in sorted(best.items())]
 
     def _answered(self, passage: int, around: list[bytes]) -> bool:
         answer = self.answers[passage]
@@ -195,10 +209,12 @@ def _search(docs: DataFrame, index: LatentIndex, schema: str, id_column: str, te
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(key.as_py(), *leak) for key, text in zip(batch.column(0), batch.column(1))
-                    for leak in shared.value.search(words_of(text.as_py()), *limits)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["id", "item", "cosine", "covered"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = [words_of(text.as_py()) for text in part.column(1)]
+                rows = [(part.column(0)[i].as_py(), *leak) for i, *leak in shared.value.search(texts, *limits)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["id", "item", "cosine", "covered"])
 
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(search, schema)
 
