@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ..sources.tables import read_table
 from .frames import bucket_of, text_bytes, written
@@ -228,22 +229,22 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("string").alias("id"),
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                          text_bytes(text_column).alias("text"))
-    types = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    types = [pa.int64(), to_arrow_type(docs.schema[id_column].dataType), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     # Row numbers are only fixed once written, and the parts of a row meet again by them.
-    parts = written(source.mapInArrow(scan, "row long, id string, word binary, n long, n_tokens long, n_known long, "
+    parts = written(source.mapInArrow(scan, f"row long, id {id_type}, word binary, n long, n_tokens long, n_known long, "
                                             "count_log double, class_log double"), "scored-parts")
     tail = (parts.where("word is not null").select("row", "word", "n")
             .join(model.counts.where("trained > 0").select("word", "trained"), "word", "left"))
     trained = F.coalesce("trained", F.lit(0))
-    tail = tail.select("row", F.lit(None).cast("string").alias("id"), F.lit(0).cast("long").alias("n_tokens"),
+    tail = tail.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"),
                        F.when(trained > 0, F.col("n")).otherwise(0).alias("n_known"),
                        (F.col("n") * F.log10(trained + SMOOTHING)).alias("count_log"), F.lit(0.0).alias("class_log"))
     whole = parts.where("word is null").select(*tail.columns).unionByName(tail).groupBy("row").agg(
         F.max("id").alias("id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "count_log", "class_log")])
     unigram = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
-    return whole.select(F.col("id").cast(id_type).alias(id_column), "n_tokens", "n_known",
+    return whole.select(F.col("id").alias(id_column), "n_tokens", "n_known",
                         (F.col("count_log") - F.col("n_tokens") * unigram).alias("base_score"),
                         (F.col("count_log") + F.col("class_log")).alias("score"))
 

@@ -114,7 +114,7 @@ def judge_urls(pages: DataFrame, judge: UrlJudge, id_column: str = "page_id", ur
             rules, actions = judge.judge(hosts.tolist(), paths.tolist())
             yield pd.DataFrame({"rule": pd.Series(rules, dtype=object), "verdict": pd.Series(actions, dtype=object)})
 
-    verdict = F.pandas_udf(verdicts, "rule string, verdict string", F.PandasUDFType.SCALAR_ITER)
+    verdict = F.pandas_udf(verdicts, "rule string, verdict string")
     split = pages.select(id_column, host.alias("host"), F.regexp_extract(url, parts, 2).alias("path"))
     return split.withColumn("v", verdict("host", "path")).select(id_column, "host", "path", "v.rule", "v.verdict")
 
