@@ -22,6 +22,9 @@ CASES = [
     (atelier.model_popularity_job, atelier.MODEL_POPULARITY_SQL, True),
     (atelier.top_clients_job, atelier.TOP_CLIENTS_SQL, True),
     (atelier.order_lead_times_job, atelier.ORDER_LEAD_TIMES_SQL, False),
+    (atelier.receivables_ageing_job, atelier.RECEIVABLES_AGEING_SQL, True),
+    (atelier.fabric_requirements_job, atelier.FABRIC_REQUIREMENTS_SQL, True),
+    (atelier.order_history_job, atelier.ORDER_HISTORY_SQL, False),
 ]
 
 

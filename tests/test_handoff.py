@@ -167,7 +167,7 @@ def test_simple_and_rainbow_paths(spark):
     colours = gr.keyed(spark.createDataFrame([(a, b, i + 1) for i, (a, b, _) in enumerate(und)],
                                              "src long, dst long, colour int"))
     ue = gr.keyed(spark.createDataFrame(und, "src long, dst long, weight long"))
-    r = ga.shortest_rainbow_path(ue, colours, 0, 4, max_hops=6).collect()[0]
+    r = ga.shortest_rainbow_path(ue, colours, 0, 4).collect()[0]
     assert (list(r.path), r.length) == ([0, 5, 2, 4], 7)
     # one colour everywhere: only single edges are rainbow, and 0-4 has none
     mono = gr.keyed(spark.createDataFrame([(a, b, 1) for a, b, _ in und], "src long, dst long, colour int"))

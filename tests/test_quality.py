@@ -40,7 +40,7 @@ def test_profile_counts(spark, scale):
 
 def test_constraints_count_every_repeat(spark):
     df = spark.createDataFrame([Row(k=1, s="wn"), Row(k=1, s="wn"), Row(k=1, s="xx"), Row(k=None, s=None), Row(k=2, s=" wn")])
-    out = rows_of(ig.constraint_violations("t", df, [ig.not_null("k"), ig.allowed("s", ["wn"])], "k"))
+    out = rows_of(ig.constraint_violations("t", ig.violating_rows(df, [ig.not_null("k"), ig.allowed("s", ["wn"])], "k"), "k"))
     assert sorted(out, key=str) == sorted([("t", "unique", "k", 1)] * 3 + [("t", "not_null", "k", None),
                                           ("t", "allowed_values", "s", 1), ("t", "allowed_values", "s", 2)], key=str)
 

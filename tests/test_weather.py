@@ -26,6 +26,7 @@ CASES = [
     (w.roc_auc_job, w.ROC_AUC_SQL),
     (w.log_loss_job, w.LOG_LOSS_SQL),
     (w.daily_city_weather_job, w.DAILY_CITY_WEATHER_SQL),
+    (w.monthly_climate_job, w.MONTHLY_CLIMATE_SQL),
     (w.lag_windows_job, w.LAG_WINDOWS_SQL),
     (w.regression_metrics_job, w.REGRESSION_METRICS_SQL),
     (w.landing_delay_job, w.LANDING_DELAY_SQL),

@@ -3,11 +3,14 @@
 Every algorithm keys its tables by a graph id ``g`` (see ``graph.keyed``) so many graphs run in
 one pass. Each round is one distributed step; the state is checkpointed in the shared checkpoint
 folder every round, so plans stay small and a lost executor costs one round. Loops stop on an
-empty frontier (or no change) and raise at ``max_rounds`` rather than return a partial answer.
+empty frontier or when nothing changes, which every finite graph reaches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +20,6 @@ from ..functions.ordering import number_rows
 from ..session import cut_lineage
 from .graph import both_directions
 
-MAX_ROUNDS = 10_000
-
-
-class NotConverged(RuntimeError):
-    pass
 
 
 def _simple_undirected(edges: DataFrame) -> DataFrame:
@@ -32,7 +30,7 @@ def _simple_undirected(edges: DataFrame) -> DataFrame:
 
 # -- reachability and distances --------------------------------------------------------------
 
-def closure(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def closure(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Reflexive transitive closure from each source: ``(g, src, dst)`` for every reachable dst.
 
     Semi-naive: only pairs found in the last round are extended, and pairs already seen are
@@ -41,7 +39,7 @@ def closure(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS)
     step = cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")).distinct())
     reach = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         nxt = (frontier.join(step.withColumnRenamed("_at", "dst"), ["g", "dst"])
                .select("g", "src", F.col("_to").alias("dst")).distinct())
         new = cut_lineage(nxt.join(reach, ["g", "src", "dst"], "left_anti"))
@@ -49,10 +47,9 @@ def closure(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS)
             return reach
         reach = cut_lineage(reach.unionByName(new))
         frontier = new
-    raise NotConverged("closure did not finish within max_rounds")
 
 
-def distances(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Least total weight from each source to every reachable vertex: ``(g, src, dst, distance)``.
 
     Bellman-Ford rounds that extend only the pairs improved in the last round; weights must be
@@ -66,7 +63,7 @@ def distances(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS
     dist = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst"),
                                       F.lit(0).cast("long").alias("distance")).distinct())
     changed = dist
-    for _ in range(max_rounds):
+    while True:
         cand = (changed.join(step.withColumnRenamed("_at", "dst"), ["g", "dst"])
                 .select("g", "src", F.col("_to").alias("dst"), (F.col("distance") + F.col("_w")).alias("distance"))
                 .groupBy("g", "src", "dst").agg(F.min("distance").alias("distance")))
@@ -79,34 +76,36 @@ def distances(edges: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS
         dist = cut_lineage(dist.join(improved.select("g", "src", "dst"), ["g", "src", "dst"], "left_anti")
                            .unionByName(improved))
         changed = improved
-    raise NotConverged("distances did not finish within max_rounds")
 
 
-def hop_statistics(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def hop_statistics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per graph, over unordered pairs of distinct connected vertices of the undirected graph:
     ``diameter`` (longest shortest path in hops), ``mean_length`` and ``pairs``.
 
-    Breadth-first search from every vertex at once; only the newest layer is extended.
+    Breadth-first search from every vertex at once. A new layer can only meet the two before it,
+    so those are all that is kept, beside one count of pairs per distance.
     """
     adj = cut_lineage(both_directions(_simple_undirected(edges))
                       .select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")))
     starts = adj.select("g", F.col("_at").alias("src")).distinct()
-    seen = cut_lineage(starts.select("g", "src", F.col("src").alias("dst"), F.lit(0).alias("d")))
-    frontier = seen
-    for _ in range(max_rounds):
-        nxt = (frontier.join(adj.withColumnRenamed("_at", "dst"), ["g", "dst"])
-               .select("g", "src", F.col("_to").alias("dst"), (F.col("d") + 1).alias("d")).distinct())
-        new = cut_lineage(nxt.join(seen, ["g", "src", "dst"], "left_anti"))
-        if new.isEmpty():
+    layer = cut_lineage(starts.select("g", "src", F.col("src").alias("dst")))
+    previous, layers = layer, []
+    for hops in count(1):
+        nxt = (layer.join(adj.withColumnRenamed("_at", "dst"), ["g", "dst"])
+               .select("g", "src", F.col("_to").alias("dst")).distinct())
+        near = layer.unionByName(previous)
+        previous, layer = layer, cut_lineage(nxt.join(near, ["g", "src", "dst"], "left_anti"))
+        if layer.isEmpty():
             break
-        seen = cut_lineage(seen.unionByName(new))
-        frontier = new
-    else:
-        raise NotConverged("hop_statistics did not finish within max_rounds")
-    pairs = seen.where(F.col("src") < F.col("dst"))
-    stats = pairs.groupBy("g").agg(F.max("d").cast("long").alias("diameter"), F.avg("d").alias("mean_length"),
-                                   F.count(F.lit(1)).alias("pairs"))
+        layers.append(cut_lineage(layer.where(F.col("src") < F.col("dst")).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+                                  .withColumn("d", F.lit(hops))))
     graphs = vertices.select("g").distinct()
+    if not layers:
+        return graphs.select("g", F.lit(None).cast("long").alias("diameter"), F.lit(None).cast("double").alias("mean_length"),
+                             F.lit(0).cast("long").alias("pairs"))
+    stats = reduce(DataFrame.unionByName, layers).groupBy("g").agg(
+        F.max("d").cast("long").alias("diameter"), (F.sum(F.col("d") * F.col("n")) / F.sum("n")).alias("mean_length"),
+        F.sum("n").alias("pairs"))
     return (graphs.join(stats, "g", "left")
             .select("g", "diameter", "mean_length", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")))
 
@@ -132,7 +131,7 @@ def _small_star(e: DataFrame) -> DataFrame:
             .select("g", F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of each vertex, labelled by its lowest id, with the component size.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
@@ -141,7 +140,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     vertices = cut_lineage(vertices.select("g", "id"))
     e = cut_lineage(_simple_undirected(edges))
     e_size = e.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_small_star(_large_star(e)))
         # both are sets of distinct edges: the same size and nothing new means no change, and
         # the join runs only in rounds whose sizes already agree
@@ -149,8 +148,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         if nxt_size == e_size and nxt.join(e, ["g", "src", "dst"], "left_anti").isEmpty():
             break
         e, e_size = nxt, nxt_size
-    else:
-        raise NotConverged("connected_components did not finish within max_rounds")
     parent = both_directions(e).groupBy("g", F.col("src").alias("id")).agg(F.min("dst").alias("_p"))
     labelled = (vertices.select("g", "id").join(parent, ["g", "id"], "left")
                 .select("g", F.col("id").alias("vertex"), F.least("id", F.coalesce("_p", "id")).alias("component")))
@@ -249,14 +246,14 @@ def simple_paths(edges: DataFrame, source: int, target: int, max_hops: int = 3)
     return found.select("g", "path", F.col("hops").cast("int"), F.col("length").cast("long"))
 
 
-def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, target: int,
-                          max_hops: int = 3) -> DataFrame:
+def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, target: int) -> DataFrame:
     """Shortest path (least total weight) from source to target along undirected coloured edges
-    whose colours all differ, with at most ``max_hops`` edges; ties go to the smallest path.
+    whose colours all differ; ties go to the smallest path.
 
     Partial paths at the same vertex with the same colour set are dominated by the shorter
-    (then lexicographically smaller) one, and any partial path no shorter than the best full
-    path found is pruned. No path gives no row.
+    (then lexicographically smaller) one. A partial path is dropped when even the plain shortest way
+    on to the target would make it longer than the best full path found, or when there is no way on.
+    The search ends when no partial path is left. No path gives no row.
     """
     col_sym = both_directions(colours.select("g", "src", "dst", "colour"))
     w_sym = both_directions(edges.select("g", "src", "dst", "weight"))
@@ -270,20 +267,21 @@ def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, tar
                                          F.lit(0).cast("long").alias("length")))
     if source == target:
         return frontier.select("g", "path", F.lit(0).alias("hops"), "length", "cols")
+    onward = distances(both_directions(edges.select("g", "src", "dst", "weight")), graphs.select("g", F.lit(target).cast("long").alias("id")))
+    onward = onward.select("g", F.col("dst").alias("last"), F.col("distance").alias("_onward"))
     best = None
-    for _ in range(max_hops):
+    while True:
         ext = (frontier.join(step, ["g", "last"])
                .where(~F.array_contains("path", F.col("_to")) & ~F.array_contains("cols", F.col("_c")))
                .select("g", F.concat("path", F.array("_to")).alias("path"), F.col("_to").alias("last"),
                        F.array_sort(F.concat("cols", F.array("_c"))).alias("cols"),
                        (F.col("length") + F.col("_w")).alias("length")))
         kept = (ext.groupBy("g", "last", "cols").agg(F.min(F.struct("length", "path")).alias("_b"))
-                .select("g", "_b.path", "last", "cols", "_b.length"))
+                .select("g", "_b.path", "last", "cols", "_b.length").join(onward, ["g", "last"]))
         if best is not None:
             bound = best.select("g", F.col("length").alias("_bound"))
-            kept = kept.join(bound, "g", "left").where(F.col("_bound").isNull() | (F.col("length") < F.col("_bound"))) \
-                .drop("_bound")
-        kept = cut_lineage(kept)
+            kept = kept.join(bound, "g", "left").where(F.col("_bound").isNull() | (F.col("length") + F.col("_onward") <= F.col("_bound")))
+        kept = cut_lineage(kept.select("g", "path", "last", "cols", "length"))
         arrived = kept.where(F.col("last") == target)
         cand = arrived if best is None else best.unionByName(arrived)
         best = cut_lineage(cand.groupBy("g").agg(F.min(F.struct("length", "path", "cols")).alias("_b"))
@@ -296,7 +294,7 @@ def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, tar
 
 # -- colouring ---------------------------------------------------------------------------------
 
-def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame,
                             blocks: int | None = None) -> DataFrame:
     """Greedy colouring in ascending id: each vertex gets the lowest colour from 1 not used by a
     lower-id neighbour.
@@ -327,7 +325,7 @@ def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: i
     colour = cut_lineage(below.select("g", "v", (F.col("_below") + 1).cast("int").alias("colour"))
                          .unionByName(roots))
     schema = f"g {g_type}, v bigint, colour int"
-    for _ in range(max_rounds):
+    while True:
         rows = (lower.join(colour.select("g", F.col("v").alias("u"), F.col("colour").alias("_cu")), ["g", "u"])
                 .repartition(parts, "_blk").sortWithinPartitions("g", "v", "u"))
         swept = rows.select("g", "v", "u", "_cu").mapInPandas(_greedy_sweep, schema)
@@ -337,8 +335,6 @@ def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, max_rounds: i
         colour = step.select("g", "v", "colour")
         if step.where(F.col("_moved")).isEmpty():
             break
-    else:
-        raise NotConverged("greedy_vertex_colouring did not finish within max_rounds")
     counts = colour.groupBy("g").agg(F.countDistinct("colour").cast("int").alias("colours"))
     return colour.join(counts, "g").select("g", F.col("v").alias("vertex"), "colour", "colours")
 
@@ -374,7 +370,7 @@ def _mex_of(used: set) -> int:
     return c
 
 
-def edge_colouring(edges: DataFrame, seed: int = 7, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def edge_colouring(edges: DataFrame, seed: int = 7) -> DataFrame:
     """Proper edge colouring of the undirected graph with colours 1..k, k <= 2*maxdegree - 1.
 
     Each round every uncoloured edge proposes a seeded random colour that is free at both ends;
@@ -386,7 +382,7 @@ def edge_colouring(edges: DataFrame, seed: int = 7, max_rounds: int = MAX_ROUNDS
     palette = deg.groupBy("g").agg((2 * F.max("d") - 1).cast("int").alias("_p"))
     todo = cut_lineage(und.join(palette, "g").withColumn("_rank", uniform(seed, "g", "src", "dst")))
     done = None
-    for rnd in range(max_rounds):
+    for rnd in count():
         if done is None:
             used_src = used_dst = None
         else:
@@ -414,8 +410,6 @@ def edge_colouring(edges: DataFrame, seed: int = 7, max_rounds: int = MAX_ROUNDS
         todo = cut_lineage(todo.join(won, ["g", "src", "dst"], "left_anti"))
         if todo.isEmpty():
             break
-    else:
-        raise NotConverged("edge_colouring did not finish within max_rounds")
     if done is None:
         return und.select("g", "src", "dst", F.lit(1).alias("colour")).limit(0)
     present = done.select("g", "colour").distinct()

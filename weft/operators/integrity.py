@@ -66,29 +66,28 @@ def in_range(column: str, low: int, high: int) -> Rule:
     return Rule("range", column, F.coalesce((F.col(column) < low) | (F.col(column) > high), F.lit(False)))
 
 
-def constraint_violations(table_name: str, df: DataFrame, rules: Sequence[Rule], unique_key: str | None) -> DataFrame:
-    """Rows breaking ``rules`` (one scan) plus, for ``unique_key``, every row of a repeated key.
+def violating_rows(df: DataFrame, rules: Sequence[Rule], unique_key: str | None) -> DataFrame:
+    """The full rows that break ``rules`` (one scan) plus, for ``unique_key``, every row of a repeated
+    key, each with the ``rule`` and ``column_name`` it breaks.
 
     A key repeated n times gives n ``unique`` rows. Repeated keys are found by an aggregate and
     matched back with a semi join, so one very frequent key does not land in a single window.
     """
-    key = unique_key or df.columns[0]
     hits = F.filter(F.array(*[F.when(r.check, F.struct(F.lit(r.name).alias("rule"), F.lit(r.column).alias("column_name")))
                               for r in rules]), lambda x: x.isNotNull())
-    row_rules = (df.select(F.col(key).cast("long").alias("row_key"), F.explode(hits).alias("_v"))
-                 .select(F.lit(table_name).alias("table_name"), "_v.rule", "_v.column_name", "row_key"))
-    out = row_rules
+    out = df.select("*", F.explode(hits).alias("_v")).select(*df.columns, "_v.rule", "_v.column_name")
     if unique_key:
-        repeated = (df.groupBy(unique_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                    .select(unique_key))
-        dup_rows = (df.select(unique_key).where(F.col(unique_key).isNotNull())
-                    .join(repeated, unique_key, "left_semi")
-                    .select(F.lit(table_name).alias("table_name"), F.lit("unique").alias("rule"),
-                            F.lit(unique_key).alias("column_name"), F.col(unique_key).cast("long").alias("row_key")))
-        out = out.unionByName(dup_rows)
+        repeated = df.where(F.col(unique_key).isNotNull()).groupBy(unique_key).count().where("count > 1").select(unique_key)
+        again = df.join(repeated, unique_key, "left_semi").select(*df.columns)
+        out = out.unionByName(again.withColumns({"rule": F.lit("unique"), "column_name": F.lit(unique_key)}))
     return out
 
 
+def constraint_violations(table_name: str, violating: DataFrame, key: str) -> DataFrame:
+    """The report lines for ``violating_rows``: table, rule, column and row key."""
+    return violating.select(F.lit(table_name).alias("table_name"), "rule", "column_name", F.col(key).cast("long").alias("row_key"))
+
+
 def profile(table_name: str, df: DataFrame) -> DataFrame:
     """Row count, Spark SQL type and non-null count per column, and duplicate rows of the table.
 

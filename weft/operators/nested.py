@@ -59,10 +59,11 @@ class Conformed:
     rejects: DataFrame
 
 
-def conform(df: DataFrame, target: Sequence[tuple[str, str]]) -> Conformed:
-    """Cast ``df`` to the ``(name, type)`` target. Decimals are rounded half-up to their scale.
+def conform(df: DataFrame, target: Sequence[tuple[str, str]], rounded: Sequence[str] = ()) -> Conformed:
+    """Cast ``df`` to the ``(name, type)`` target. Decimals named in ``rounded`` are rounded half-up to
+    their scale; others must fit it exactly.
 
-    A non-null value that does not fit its type (overflow, unparsable text) sends the row to
+    A non-null value that does not fit its type (overflow, unparsable text, more decimals) sends the row to
     ``rejects`` with the first failing column instead of the output; nothing fails the job.
     """
     casts, checks = [], []
@@ -74,6 +75,8 @@ def conform(df: DataFrame, target: Sequence[tuple[str, str]]) -> Conformed:
             exact = src.try_cast("decimal(38,12)")
             value = F.round(exact, dt.scale).try_cast(type_str)
             bad = src.isNotNull() & (exact.isNull() | value.isNull())
+            if name not in rounded:
+                bad = bad | (value != exact)
         else:
             value = src.try_cast(type_str)
             bad = src.isNotNull() & value.isNull()

@@ -18,24 +18,22 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], version: str) -> Data
     """One row per key: the row with the greatest ``version``.
 
     Rows equal in key and version must be copies of each other. The aggregate runs map-side
-    first, so each key's versions are combined before the shuffle.
+    first, so each key's versions are combined before the shuffle, and columns that the caller does
+    not go on to use are neither read nor aggregated.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys and c != version]
-    best = F.max(F.struct(F.col(version).alias(version), *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy(*keys).agg(best)
-            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [version, *others]])
-            .select(*df.columns))
+    newest = [(F.max(version) if c == version else F.max_by(c, version)).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*newest).select(*df.columns)
 
 
 def first_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the row that sorts first by ``order`` (ascending)."""
+    """One row per key: the row that sorts first by ``order`` (ascending).
+
+    Rows equal in key and ``order`` must be copies of each other.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys and c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy(*keys).agg(best)
-            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others]])
-            .select(*df.columns))
+    first = [F.min_by(c, F.struct(*order)).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*first).select(*df.columns)
 
 
 def upsert_latest(target: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
@@ -86,30 +84,17 @@ def append_rows(table: DataFrame, batch: DataFrame, defaults: dict[str, Column]
 def update_by_key(table: DataFrame, patch: DataFrame, key: str) -> DataFrame:
     """Set, for rows whose key is in ``patch``, every column the patch carries (null included).
 
-    Patch keys missing from the table are ignored. A key repeated in the patch is an error,
-    raised when the result is computed.
+    Patch keys missing from the table are ignored. A key repeated in the patch is an error, raised
+    at once: a check inside the result could be optimised away with the columns it guards.
     """
+    repeated = patch.groupBy(key).count().where("count > 1").select(key).take(1)
+    if repeated:
+        raise ValueError(f"repeated patch key {repeated[0][0]}")
     patched = [c for c in patch.columns if c != key and c in table.columns]
-    counted = patch.withColumn("_n", F.count(F.lit(1)).over(_by(key)))
-    checked = counted.select(
-        key,
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("repeated patch key "), F.col(key).cast("string"))))
-         .otherwise(F.lit(True)).alias("_hit"),
-        *[F.col(c).alias(f"_new_{c}") for c in patched])
-    joined = table.join(checked, key, "left")
-    out = []
-    for c in table.columns:
-        if c in patched:
-            out.append(F.when(F.col("_hit").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c))
-                       .cast(table.schema[c].dataType).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
-
-
-def _by(key: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(key)
+    new = patch.select(key, F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in patched])
+    joined = table.join(new, key, "left")
+    return joined.select(*[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).cast(table.schema[c].dataType).alias(c)
+                           if c in patched else F.col(c) for c in table.columns])
 
 
 def assign_ids(batch: DataFrame, existing_ids: DataFrame, id_column: str, order_by: Sequence[str],

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, exact_sum, norm, round_half_up
+from ..functions.columns import MONEY, exact_sum, money, norm, round_half_up
 from ..operators import allocation as alloc
 from ..operators import relational as rel
+from ..session import work_dir
 from ..sources.tables import Tables
 
 ORDER_COLUMNS = ["order_id", "status", "start_date", "end_date", "patron_id", "tailor_id", "model_id", "updated_at"]
@@ -162,12 +163,11 @@ def client_payment_summary(orders: DataFrame, patrons: DataFrame, costs: DataFra
     An order with two cost rows counts twice. Largest payer first, nulls last, then id.
     """
     cur = current_orders(orders).select("order_id", "patron_id")
-    joined = (cur.join(costs.select("order_id", "paid_amount", "total_cost"), "order_id")
-              .join(patrons.select("patron_id", "full_name"), "patron_id"))
-    return (joined.groupBy("patron_id", "full_name")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 exact_sum("paid_amount").alias("paid_total"),
-                 F.avg("total_cost").alias("avg_total_cost"))
+    totals = (cur.join(costs.select("order_id", "paid_amount", "total_cost"), "order_id").groupBy("patron_id")
+              .agg(F.count(F.lit(1)).alias("order_count"), exact_sum("paid_amount").alias("paid_total"),
+                   F.avg("total_cost").alias("avg_total_cost")))
+    return (totals.join(patrons.select("patron_id", "full_name"), "patron_id")
+            .select("patron_id", "full_name", "order_count", "paid_total", "avg_total_cost")
             .orderBy(F.col("paid_total").desc_nulls_last(), "patron_id"))
 
 
@@ -364,11 +364,12 @@ GROUP BY 1, 2 ORDER BY 1, 3 DESC, 2
 def top_clients(orders: DataFrame, patrons: DataFrame, costs: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` client names (namesakes merged) with the largest total order cost."""
     cur = current_orders(orders).select("order_id", "patron_id")
-    joined = (cur.join(patrons.select("patron_id", "full_name"), "patron_id")
-              .join(costs.select("order_id", "total_cost"), "order_id"))
-    return (joined.groupBy("full_name")
-            .agg(F.sum("total_cost").alias("total_cost"), F.count(F.lit(1)).alias("order_count"),
-                 F.avg("total_cost").alias("avg_cost"))
+    per_patron = (cur.join(costs.select("order_id", "total_cost"), "order_id").groupBy("patron_id")
+                  .agg(F.sum("total_cost").alias("total_cost"), F.count(F.lit(1)).alias("order_count"),
+                       F.count("total_cost").alias("_priced")))
+    return (per_patron.join(patrons.select("patron_id", "full_name"), "patron_id").groupBy("full_name")
+            .agg(F.sum("total_cost").alias("total_cost"), F.sum("order_count").alias("order_count"),
+                 (F.sum("total_cost") / F.sum("_priced")).alias("avg_cost"))
             .orderBy(F.col("total_cost").desc(), "full_name").limit(k))
 
 
@@ -385,6 +386,105 @@ GROUP BY p.full_name ORDER BY total_cost DESC, p.full_name COLLATE "C" LIMIT 5
 """
 
 
+# -- money and material owed -----------------------------------------------------------------
+
+def receivables_ageing(orders: DataFrame, patrons: DataFrame, costs: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
+    """What each patron still owes on ``as_of``, split by the age of the order; largest debtor first.
+
+    A cost row owes its total less what was paid; an overpayment does not lower another row's debt.
+    Orders that start after ``as_of`` count as new.
+    """
+    debt = F.greatest(money("total_cost") - F.coalesce(money("paid_amount"), F.lit(0)), F.lit(0)).cast(MONEY)
+    age = F.datediff(F.lit(as_of).cast("date"), "start_date")
+    parts = {"owed": F.lit(True), "days_0_30": age <= 30, "days_31_60": age.between(31, 60), "days_61_90": age.between(61, 90),
+             "days_over_90": age > 90}
+    rows = current_orders(orders).select("order_id", "patron_id", "start_date").join(
+        costs.select("order_id", "total_cost", "paid_amount"), "order_id")
+    owed = rows.groupBy("patron_id").agg(*[F.sum(F.when(part, debt).otherwise(0)).cast(MONEY).alias(n) for n, part in parts.items()])
+    return (owed.where("owed > 0").join(patrons.select("patron_id", "full_name"), "patron_id")
+            .select("patron_id", "full_name", *parts).orderBy(F.desc("owed"), "patron_id"))
+
+
+def receivables_ageing_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return receivables_ageing(t.tailoring_orders, t.patrons, t.order_costs)
+
+
+RECEIVABLES_AGEING_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, debts AS (
+  SELECT p.patron_id, p.full_name, DATE '2025-12-31' - c.start_date AS age,
+         greatest(CAST(total_cost AS DECIMAL(18,2)) - coalesce(CAST(paid_amount AS DECIMAL(18,2)), 0), 0) AS owed
+  FROM cur c JOIN order_costs USING (order_id) JOIN patrons p ON p.patron_id = c.patron_id
+)
+SELECT patron_id, full_name, sum(owed) AS total, coalesce(sum(owed) FILTER (age <= 30), 0),
+       coalesce(sum(owed) FILTER (age BETWEEN 31 AND 60), 0), coalesce(sum(owed) FILTER (age BETWEEN 61 AND 90), 0),
+       coalesce(sum(owed) FILTER (age > 90), 0)
+FROM debts GROUP BY ALL HAVING sum(owed) > 0 ORDER BY total DESC, patron_id
+"""
+
+
+def fabric_requirements(orders: DataFrame, uses: DataFrame, fabrics: DataFrame) -> DataFrame:
+    """Purchase list: metres of each fabric that unfinished orders still need against stock, largest
+    shortage first. Fabric that the client brings is left out; fabrics nobody needs show 0."""
+    open_orders = current_orders(orders).where("status != 'completed'").select("order_id")
+    needs = (uses.where("client_fabric_data IS NULL AND fabric_id IS NOT NULL").join(open_orders, "order_id").groupBy("fabric_id")
+             .agg(F.sum(F.coalesce("fabric_consume", F.lit(0.0))).alias("_needed"), F.countDistinct("order_id").alias("_orders")))
+    needed = F.coalesce("_needed", F.lit(0.0))
+    return (fabrics.select("fabric_id", "name", "amount").join(needs, "fabric_id", "left")
+            .select("fabric_id", "name", needed.alias("needed"), F.coalesce("_orders", F.lit(0)).cast("long").alias("order_count"),
+                    F.col("amount").alias("stock"), F.greatest(needed - F.col("amount"), F.lit(0.0)).alias("shortage"))
+            .orderBy(F.desc("shortage"), "fabric_id"))
+
+
+def fabric_requirements_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fabric_requirements(t.tailoring_orders, t.material_uses, t.fabrics)
+
+
+FABRIC_REQUIREMENTS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, needs AS (
+  SELECT fabric_id, sum(coalesce(fabric_consume, 0)) AS needed, count(DISTINCT order_id) AS orders
+  FROM material_uses JOIN cur USING (order_id) WHERE status <> 'completed' AND client_fabric_data IS NULL GROUP BY 1
+)
+SELECT fabric_id, name, coalesce(needed, 0) AS needed, coalesce(orders, 0), amount,
+       greatest(coalesce(needed, 0) - amount, 0) AS shortage
+FROM fabrics LEFT JOIN needs USING (fabric_id) ORDER BY shortage DESC, fabric_id
+"""
+
+
+def order_history(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """Merge a batch of the order feed into the history table: one row per version of an order, with
+    the time it held from and to.
+
+    The periods are derived from all versions anew, so late rows take their place, and applying
+    batches in any order or twice gives the same table.
+    """
+    versions = feed.select(*ORDER_COLUMNS).withColumn("status", norm("status")).withColumnRenamed("updated_at", "valid_from")
+    if stored is not None:
+        versions = stored.select(*versions.columns).unionByName(versions)
+    versions = versions.dropDuplicates(["order_id", "valid_from"])
+    until = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", until).select(
+        "order_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "status", "start_date", "end_date",
+        "patron_id", "tailor_id", "model_id")
+
+
+def order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the whole feed's history in a new table and return it. A later batch is merged by passing
+    the stored table to ``order_history`` and writing the result beside it."""
+    folder = work_dir(spark, "order-history")
+    order_history(None, Tables(spark, root).tailoring_orders).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+ORDER_HISTORY_SQL = """
+SELECT order_id, updated_at, lead(updated_at) OVER w, lead(updated_at) OVER w IS NULL, lower(trim(status)), start_date, end_date,
+       patron_id, tailor_id, model_id
+FROM (SELECT DISTINCT ON (order_id, updated_at) * FROM tailoring_orders)
+WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)
+"""
+
+
 # -- budget allocation ---------------------------------------------------------------------
 
 BUDGET_UNITS = 7

@@ -235,8 +235,8 @@ def colour_edges_job(spark: SparkSession, root: str) -> DataFrame:
     return ga.edge_colouring(gr.keyed(h.edges)).select("src", "dst", "colour")
 
 
-def shortest_rainbow_path_job(spark: SparkSession, root: str, source: int | None = None, target: int | None = None,
-                              max_hops: int = 3) -> DataFrame:
+def shortest_rainbow_path_job(spark: SparkSession, root: str, source: int | None = None,
+                              target: int | None = None) -> DataFrame:
     """Shortest path of the undirected handoff graph, coloured by ``colour_edges``, whose edge
     colours all differ; from the smallest to the largest tailor id by default."""
     h = Handoff(spark, root)
@@ -244,7 +244,7 @@ def shortest_rainbow_path_job(spark: SparkSession, root: str, source: int | None
     target = h.largest_id() if target is None else target
     und = cut_lineage(gr.keyed(gr.undirected(h.edges)))  # read by the colouring and the search
     colours = ga.edge_colouring(und)
-    return (ga.shortest_rainbow_path(und, colours, source, target, max_hops)
+    return (ga.shortest_rainbow_path(und, colours, source, target)
             .select(F.lit(source).cast("long").alias("source"), F.lit(target).cast("long").alias("target"),
                     "path", "hops", "length", "colours"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import integrity as ig
+from ..session import work_dir
 from ..sources.tables import Tables
 
 REFERENCES = [
@@ -53,10 +54,17 @@ def constraint_rules(t: Tables) -> list[tuple[str, DataFrame, list[ig.Rule]]]:
     ]
 
 
-def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine list: one row per violating row and rule of the atelier and theatre tables."""
-    parts = [ig.constraint_violations(name, df, rules, df.columns[0])
-             for name, df, rules in constraint_rules(Tables(spark, root))]
+def check_constraints_job(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """One line per violating row and rule of the atelier and theatre tables.
+
+    The full rows go with the rule they break to one folder per table under ``quarantine``, by
+    default a new one in the work folder; the report is read from there.
+    """
+    folder, parts = quarantine or work_dir(spark, "quarantine"), []
+    for name, df, rules in constraint_rules(Tables(spark, root)):
+        rows = ig.violating_rows(df, rules, df.columns[0])
+        rows.write.parquet(f"{folder}/{name}")
+        parts.append(ig.constraint_violations(name, spark.read.schema(rows.schema).parquet(f"{folder}/{name}"), df.columns[0]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

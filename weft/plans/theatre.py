@@ -425,3 +425,32 @@ WITH t AS (SELECT DISTINCT ticket_id, performance_id, coalesce(sector, 1) AS sec
 SELECT performance_id, sector, seat_row, seat_num, count(*), min(ticket_id), max(ticket_id)
 FROM t GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
 """
+
+
+# -- returning spectators ------------------------------------------------------------------------
+
+def spectator_retention(tickets: DataFrame) -> DataFrame:
+    """Of the spectators who first bought a ticket in a month, how many bought again in each later month.
+
+    Tickets without a payment date are left out. Months without buyers have no row.
+    """
+    months = (tickets.where("pay_date IS NOT NULL")
+              .select("spectator_id", F.trunc("pay_date", "month").alias("month")).distinct())
+    cohorts = months.groupBy("spectator_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = (F.months_between("month", "cohort_month")).cast("int")
+    return (months.join(cohorts, "spectator_id").groupBy("cohort_month", since.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("buyers")).join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("share")))
+
+
+def spectator_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return spectator_retention(Tables(spark, root).tickets)
+
+
+SPECTATOR_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT spectator_id, CAST(date_trunc('month', pay_date) AS DATE) AS month FROM tickets WHERE pay_date IS NOT NULL),
+f AS (SELECT spectator_id, min(month) AS cohort FROM m GROUP BY 1), s AS (SELECT cohort, count(*) AS size FROM f GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER), size, count(*), count(*) / size
+FROM m JOIN f USING (spectator_id) JOIN s USING (cohort) GROUP BY 1, 2, 3
+"""

@@ -43,6 +43,8 @@ TARGET = [
     ("sys_sunrise", "bigint"), ("sys_sunset", "bigint"), ("weather_id", "int"), ("weather_main", "string"),
     ("weather_description", "string"), ("weather_icon", "string"),
 ]
+# Measured values are rounded to their type; coordinates and codes must fit it exactly.
+ROUNDED = ["main_temp", "main_feels_like", "main_temp_min", "main_temp_max", "wind_speed"]
 
 
 # -- ETL steps -------------------------------------------------------------------------------
@@ -122,11 +124,15 @@ def flat_readings(obs: DataFrame) -> DataFrame:
 
 def conform_readings(obs: DataFrame) -> nested.Conformed:
     """The 29 typed target columns; rows that do not fit go to rejects with the failing column."""
-    return nested.conform(flat_readings(obs), TARGET)
+    return nested.conform(flat_readings(obs), TARGET, ROUNDED)
 
 
-def observation_conform_job(spark: SparkSession, root: str) -> DataFrame:
-    return conform_readings(Tables(spark, root).observations).rows
+def observation_conform_job(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The conforming readings; the others are written with their failing column to the folder
+    ``rejects``, by default a new one in the work folder."""
+    conformed = conform_readings(Tables(spark, root).observations)
+    conformed.rejects.write.parquet(rejects or work_dir(spark, "rejected-readings"))
+    return conformed.rows
 
 
 def _target_select(prefix: str = "") -> str:
@@ -284,9 +290,15 @@ SELECT doc_id, label, CAST(dense_rank() OVER (ORDER BY label COLLATE "C") - 1 AS
 """
 
 
-def map_labels(rd: DataFrame) -> DataFrame:
-    """Readings per precipitation class (1, 0 and null)."""
-    return rd.groupBy(precipitation(F.col("label")).alias("precip")).agg(F.count(F.lit(1)).alias("readings"))
+def map_labels(rd: DataFrame, mapping: dict[str, int] | None = None) -> DataFrame:
+    """Readings per class that ``mapping`` gives their condition, null for conditions it does not name.
+
+    By default rain, drizzle, snow and thunderstorm are 1, clear and clouds 0.
+    """
+    mapping = dict.fromkeys(PRECIPITATION, 1) | dict.fromkeys(DRY, 0) if mapping is None else mapping
+    pairs = [F.lit(x) for pair in mapping.items() for x in pair]
+    label = F.create_map(*pairs)[F.col("label")] if pairs else F.lit(None)
+    return rd.groupBy(label.cast("int").alias("precip")).agg(F.count(F.lit(1)).alias("readings"))
 
 
 def map_labels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -569,7 +581,8 @@ def daily_city_weather(rd: DataFrame) -> DataFrame:
     """Daily mean Celsius temperature per city, every day from its first to its last day with a
     value; missing days filled linearly. The series per city is bounded by the calendar span,
     so the per-city windows stay small whatever the reading volume."""
-    day = F.to_date(F.timestamp_seconds(F.col("dt") + F.col("timezone")))
+    # counted from the epoch, so the session's time zone plays no part
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor((F.col("dt") + F.col("timezone")) / 86400).cast("int"))
     daily = (rd.select("id", day.alias("day"), "temp_c").groupBy("id", "day")
              .agg(F.avg("temp_c").alias("temp_c")))
     spans = (daily.where(F.col("temp_c").isNotNull()).groupBy("id")
@@ -719,7 +732,7 @@ def observation_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     land_documents(Tables(spark, root).observations, f"{folder}/landing")
     ingest = ObservationIngest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/checkpoint",
-                               table=f"{database}.weather_data", max_files_per_trigger=4)
+                               table=f"{database}.weather_data")
     ingest.run()
     return ingest.rows()
 
@@ -783,3 +796,33 @@ WITH d AS (SELECT DISTINCT doc_id, id, name, dt, landed_at FROM observations),
 h AS (SELECT id, name, (epoch_us(landed_at) / 1e6 - dt) / 3600.0 AS hrs FROM d)
 SELECT id, name, count(*), count_if(hrs > 24.0), avg(hrs), max(hrs) FROM h GROUP BY 1, 2
 """
+
+
+# -- climate -------------------------------------------------------------------------------------
+
+def monthly_climate(rd: DataFrame) -> DataFrame:
+    """Temperature of each city and month, and how far its mean lies from the city's mean for that calendar month.
+
+    Months follow the city's own clock. Each year counts equally in the norm, whatever its readings.
+    """
+    local_day = F.date_add(F.lit("1970-01-01").cast("date"),
+                           F.floor((F.col("dt") + F.coalesce("timezone", F.lit(0))) / 86400).cast("int"))
+    months = (rd.where("temp_c IS NOT NULL").groupBy("id", F.trunc(local_day, "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("readings"), F.avg("temp_c").alias("mean_c"), F.min("temp_c").alias("min_c"),
+                   F.max("temp_c").alias("max_c")))
+    normal_c = F.avg("mean_c").over(Window.partitionBy("id", F.month("month")))  # one row per year
+    return months.withColumn("normal_c", normal_c).withColumn("anomaly_c", F.col("mean_c") - F.col("normal_c"))
+
+
+def monthly_climate_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_climate(readings(Tables(spark, root).observations))
+
+
+MONTHLY_CLIMATE_SQL = f"""
+WITH {READINGS_CTE}, m AS (
+  SELECT id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor((dt + coalesce(timezone, 0)) / 86400) AS INTEGER)) AS DATE) AS month,
+         count(*) AS readings, avg(temp_c) AS mean_c, min(temp_c) AS min_c, max(temp_c) AS max_c
+  FROM rd WHERE temp_c IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, avg(mean_c) OVER w, mean_c - avg(mean_c) OVER w FROM m WINDOW w AS (PARTITION BY id, month(month))
+"""

@@ -54,7 +54,7 @@ def _caller(make_transport: Callable[[], Transport], retries: int):
             for rid, method, url, body in zip(pdf["request_id"], pdf["method"], pdf["url"], pdf["body"]):
                 body = None if body is None or (isinstance(body, float) and pd.isna(body)) else body
                 status, text, attempt = 0, "", 0
-                while attempt <= retries:
+                while attempt <= (retries if method == "GET" else 0):  # a repeated POST could act twice
                     attempt += 1
                     status, text = transport(method, url, body)
                     if status == 200:
@@ -70,7 +70,7 @@ def _caller(make_transport: Callable[[], Transport], retries: int):
 def fetch_json(requests: DataFrame, body_schema: StructType | DataType | str | None = None,
                make_transport: Callable[[], Transport] = http_transport, retries: int = 1) -> DataFrame:
     """Each request row with ``status``, ``response`` (the raw body) and, given ``body_schema``,
-    ``data`` (the body parsed from JSON). Failed calls are retried ``retries`` times.
+    ``data`` (the body parsed from JSON). Failed GET calls are retried ``retries`` times; others are sent once.
 
     ``make_transport`` is called once per task to build the transport; it must be picklable.
     """

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import nested
-from ..plans.weather import OBSERVATION_SCHEMA, TARGET, flat_readings
+from ..plans.weather import OBSERVATION_SCHEMA, ROUNDED, TARGET, flat_readings
 from ..sources.files import JSON_TIME
 
 FLAT_COLUMNS = [("doc_id", "bigint"), ("weather_pos", "int"), *TARGET]
@@ -37,7 +37,7 @@ def land_documents(obs: DataFrame, landing: str) -> None:
 def flat_rows(docs: DataFrame) -> nested.Conformed:
     """Documents with cod 200 as typed flat rows: one per weather element (one with null
     element fields when the array is empty or null), key ``(doc_id, weather_pos)``."""
-    return nested.conform(flat_readings(docs), FLAT_COLUMNS)
+    return nested.conform(flat_readings(docs), FLAT_COLUMNS, ROUNDED)
 
 
 class ObservationIngest:
@@ -119,7 +119,9 @@ class ObservationIngest:
         names = [n for n, _ in FLAT_COLUMNS]
         try:
             return self.spark.read.parquet(self.rows_path).select(*names)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             schema = ", ".join(f"`{n}` {t}" for n, t in FLAT_COLUMNS)
             return self.spark.createDataFrame([], schema)
 
