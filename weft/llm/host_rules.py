@@ -71,12 +71,11 @@ def host_rates(rows: DataFrame, host_column: str, failed: Column) -> DataFrame:
     hosts = rows.groupBy(F.col(host_column).alias("host")).agg(
         F.count(F.lit(1)).alias("documents"), F.count_if(failed).alias("failures"))
     rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg((F.sum("failures") / F.sum("documents")).alias("mean"),
-                      F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("spread"))
-    weight = F.greatest(F.lit(2.0), F.col("mean") * (1 - F.col("mean")) / F.greatest("spread", F.lit(1e-6)) - 1)
-    return hosts.join(F.broadcast(prior)).select(  # the prior is a single row
-        "host", "documents", "failures",
-        ((F.col("failures") + F.col("mean") * weight) / (F.col("documents") + weight)).alias("failure_rate"))
+    prior = hosts.agg((F.sum("failures") / F.sum("documents")).alias("mean"), F.var_pop(rate).alias("spread")).first()
+    mean, spread = prior["mean"] or 0.0, prior["spread"] or 0.0
+    weight = max(2.0, mean * (1 - mean) / max(spread, 1e-6) - 1)
+    shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
+    return hosts.select("host", "documents", "failures", shrunk.alias("failure_rate"))
 
 
 def judge(measured: DataFrame, host_column: str = "source", highest_rate: float = 0.5, least_words: int = 50,
