@@ -171,7 +171,7 @@ def test_simple_and_rainbow_paths(spark):
     assert (list(r.path), r.length) == ([0, 5, 2, 4], 7)
     # one colour everywhere: only single edges are rainbow, and 0-4 has none
     mono = gr.keyed(spark.createDataFrame([(a, b, 1) for a, b, _ in und], "src long, dst long, colour int"))
-    assert ga.shortest_rainbow_path(ue, mono, 0, 4, max_hops=6).count() == 0
+    assert ga.shortest_rainbow_path(ue, mono, 0, 4).count() == 0
 
 
 def test_triangles_match_brute_force(spark):
