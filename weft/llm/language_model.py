@@ -11,51 +11,67 @@ words are looked up inside the scan, the long tail by a join on the word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from ..sources.tables import read_table
 from .frames import bucket_of, text_bytes, written
 
 CLUSTERED_WORDS, ENDINGS, CLASSES = 800, 200, 48
 LOOKED_UP_WORDS = 100_000
-COUNTED_AT_ONCE = 200_000
+WORDS_AT_ONCE, BYTES_AT_ONCE = 1 << 21, 4 << 20
 SMOOTHING = 0.1
 END = CLUSTERED_WORDS + ENDINGS  # the item of the end token, which also precedes the first word
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of a few MB of text, the last column, so that memory does not depend on the batch size."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            limit = BYTES_AT_ONCE + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def tokens_of(texts: pa.Array) -> pa.ListArray:
+    """Per UTF-8 text its words, with A-Z lower-cased, then an empty word: the text's end."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.view(pa.string())), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """``(word, trained, held)``: occurrences in training and in other texts, from ``(text, training)``."""
+    """``(word, trained, held)``: occurrences in training and in other texts, from ``(training, text)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: tuple[Counter, Counter] = (Counter(), Counter())
-
-        def flush() -> pa.RecordBatch:
-            trained, held = counters
-            words = list(trained.keys() | held.keys())
-            batch = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *(
-                pa.array(map(c.get, words, repeat(0)), pa.int64()) for c in (trained, held))], ["word", "trained", "held"])
-            trained.clear()
-            held.clear()
-            return batch
-
-        for batch in batches:
-            for text, training in zip(batch.column(0), batch.column(1)):
-                counters[not training.as_py()].update(text.as_py().lower().split())
-                if len(counters[0]) + len(counters[1]) > COUNTED_AT_ONCE:
-                    yield flush()
-        yield flush()
-
-    return (texts.mapInArrow(count, "word binary, trained long, held long")
+        waiting: dict[bool, list[pa.Array]] = {True: [], False: []}
+
+        def flush(training: bool) -> pa.RecordBatch:
+            words, counts = pc.value_counts(pa.chunked_array(waiting[training], pa.string())).flatten()
+            waiting[training] = []
+            none = pa.array(np.zeros(len(words), np.int64))
+            return pa.RecordBatch.from_arrays([words.view(pa.binary()), *((counts, none) if training else (none, counts))],
+                                              ["word", "trained", "held"])
+
+        for part in in_parts(batches):
+            for training in waiting:
+                chosen = part.column(0) if training else pc.invert(part.column(0))
+                waiting[training].append(tokens_of(part.column(1).filter(chosen)).flatten())
+                if sum(map(len, waiting[training])) > WORDS_AT_ONCE:
+                    yield flush(training)
+        yield from map(flush, waiting)
+
+    return (texts.select("training", "text").mapInArrow(count, "word binary, trained long, held long")
+            .where(F.octet_length("word") > 0)
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("held").alias("held")))
 
 
@@ -63,18 +79,20 @@ class Lexicon:
     """The looked-up words: for each its training count; the first ``CLUSTERED_WORDS`` are items of their own."""
 
     def __init__(self, words: list[bytes], counts: list[int]):
-        self.place = {word: i for i, word in enumerate(words)}
+        self.words = pa.array([*words, b""], pa.binary()).view(pa.string())
         self.counts = np.array(counts, np.int64)
         items = [i if i < CLUSTERED_WORDS else CLUSTERED_WORDS + crc32(w[-2:]) % ENDINGS for i, w in enumerate(words)]
-        # after the words: one place per ending for words that are not looked up, then the end token
-        self.item = np.array([*items, *range(CLUSTERED_WORDS, END), END], np.int32)
+        # after the words: the end token, then one place per ending for words that are not looked up
+        self.item = np.array([*items, END, *range(CLUSTERED_WORDS, END)], np.int32)
 
-    def places(self, words: list[bytes]) -> np.ndarray:
-        """Each word's place, with the end token's added."""
-        found, known = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words)), len(self.counts)
-        for i in np.flatnonzero(found < 0).tolist():
-            found[i] = known + crc32(words[i][-2:]) % ENDINGS
-        return np.append(found, np.int32(len(self.item) - 1))
+    def places(self, tokens: pa.Array) -> np.ndarray:
+        """The place of each of ``tokens``, as ``tokens_of`` gives them."""
+        found = pc.fill_null(pc.index_in(tokens, value_set=self.words), -1).to_numpy().copy()
+        other = found < 0
+        endings = pc.binary_slice(tokens.filter(pa.array(other)).view(pa.binary()), -2).dictionary_encode()
+        numbers = np.array([crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], np.int32)
+        found[other] = len(self.words) + numbers[endings.indices.to_numpy()]
+        return found
 
 
 def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
@@ -146,17 +164,10 @@ def count_pairs(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, lexicon = np.zeros(size * size, np.int64), shared.value
-        waiting, held = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                items = lexicon.item[lexicon.places(text.as_py().lower().split())]
-                waiting.append(np.r_[np.int32(END), items[:-1]] * size + items)
-                held += len(items)
-                if held > 1 << 20:
-                    total += np.bincount(np.concatenate(waiting), minlength=size * size)
-                    waiting, held = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=size * size)
+        for part in in_parts(batches):
+            items = lexicon.item[lexicon.places(tokens_of(part.column(0)).flatten())]
+            # every text ends with the end token, so that token also precedes the next text
+            total += np.bincount(np.r_[np.int32(END), items[:-1]] * size + items, minlength=size * size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["pair", "n"])
 
@@ -167,7 +178,7 @@ def count_pairs(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def train(texts: DataFrame) -> ClassModel:
-    """Learn the model from the rows of ``(text, training)`` whose ``training`` is true."""
+    """Learn the model from the rows of ``(training, text)`` whose ``training`` is true."""
     counts = written(count_words(texts), "word-counts")
     top = (counts.orderBy((F.col("trained") + F.col("held")).desc(), "word").limit(LOOKED_UP_WORDS)
            .select("word", "trained").toArrow())
@@ -181,7 +192,7 @@ def train(texts: DataFrame) -> ClassModel:
     distinct = np.zeros(END + 1)
     for row in known:
         distinct[CLUSTERED_WORDS + row["ending"]] = row["count"]
-    for word, place in list(lexicon.place.items())[:CLUSTERED_WORDS]:
+    for place, word in enumerate(top.column("word").to_pylist()[:CLUSTERED_WORDS]):
         if lexicon.counts[place]:
             distinct[place] = 1
             distinct[CLUSTERED_WORDS + crc32(word[-2:]) % ENDINGS] -= 1
@@ -206,41 +217,40 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.lexicon, model.members[model.lexicon.item], model.transition, model.divisor, model.ends))
-    names = ["row", "id", "word", "n", "n_tokens", "n_known", "count_log", "class_log"]
+    names = ["row", "id", "word", "n_tokens", "n_known", "count_log", "class_log"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, classes, transition, divisor, ends = shared.value
-        counts = np.r_[lexicon.counts, np.zeros(ENDINGS, np.int64), ends]
-        looked_up = np.r_[np.ones(len(lexicon.counts), bool), np.zeros(ENDINGS, bool), True]
-        logs, seen = np.where(looked_up, np.log10(counts + SMOOTHING), 0.0), counts > 0
-        end = classes[-1]
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part, rows = batch.slice(start, 256), []
-                for row, key, text in zip(*(part.column(i) for i in range(3))):
-                    row, words = row.as_py(), text.as_py().lower().split()
-                    places = lexicon.places(words)
-                    in_class = classes[places]
-                    class_log = transition[np.r_[end, in_class[:-1]], in_class].sum() - divisor[in_class].sum()
-                    rows.append((row, key.as_py(), None, 0, len(places), int(seen[places].sum()),
-                                 float(logs[places].sum()), float(class_log)))
-                    rare = Counter(words[i] for i in np.flatnonzero(~looked_up[places]).tolist())
-                    rows += [(row, None, word, n, 0, 0, 0.0, 0.0) for word, n in rare.items()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        counts = np.r_[lexicon.counts, ends, np.zeros(ENDINGS, np.int64)]
+        looked_up = np.arange(len(counts)) < len(lexicon.words)
+        logs, end = np.where(looked_up, np.log10(counts + SMOOTHING), 0.0), classes[len(lexicon.counts)]
+        for part in in_parts(batches):
+            row, key, text = part.columns
+            tokens = tokens_of(text)
+            lengths, words = pc.list_value_length(tokens).to_numpy(), tokens.flatten()
+            places, starts = lexicon.places(words), np.cumsum(lengths) - lengths
+            in_class = classes[places]
+            class_log = transition[np.r_[end, in_class[:-1]], in_class] - divisor[in_class]
+            sums = [np.add.reduceat(x, starts) for x in ((counts > 0)[places].astype(np.int64), logs[places], class_log)]
+            none = pa.nulls(len(row), pa.binary())
+            yield pa.RecordBatch.from_arrays([row, key, none, pa.array(lengths, pa.int64()), *map(pa.array, sums)], names)
+            rare = ~looked_up[places]
+            rows, words = np.repeat(row.to_numpy(), lengths)[rare], words.filter(pa.array(rare)).view(pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.nulls(len(rows), key.type), words, *(
+                pa.nulls(len(rows), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
 
     id_type = docs.schema[id_column].dataType.simpleString()
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                          text_bytes(text_column).alias("text"))
-    types = [pa.int64(), to_arrow_type(docs.schema[id_column].dataType), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     # Row numbers are only fixed once written, and the parts of a row meet again by them.
-    parts = written(source.mapInArrow(scan, f"row long, id {id_type}, word binary, n long, n_tokens long, n_known long, "
+    parts = written(source.mapInArrow(scan, f"row long, id {id_type}, word binary, n_tokens long, n_known long, "
                                             "count_log double, class_log double"), "scored-parts")
-    tail = (parts.where("word is not null").select("row", "word", "n")
+    tail = (parts.where("word is not null").select("row", "word")
             .join(model.counts.where("trained > 0").select("word", "trained"), "word", "left"))
     trained = F.coalesce("trained", F.lit(0))
     tail = tail.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"),
-                       F.when(trained > 0, F.col("n")).otherwise(0).alias("n_known"),
-                       (F.col("n") * F.log10(trained + SMOOTHING)).alias("count_log"), F.lit(0.0).alias("class_log"))
+                       (trained > 0).cast("long").alias("n_known"),
+                       F.log10(trained + SMOOTHING).alias("count_log"), F.lit(0.0).alias("class_log"))
     whole = parts.where("word is null").select(*tail.columns).unionByName(tail).groupBy("row").agg(
         F.max("id").alias("id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "count_log", "class_log")])
     unigram = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
