@@ -8,6 +8,8 @@ position), so the edges never depend on how the rows are partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from ..functions.columns import uniform
 from ..functions.ordering import number_rows
 from ..session import cut_lineage
 
+EDGES_AT_ONCE = 100_000
+
 
 class NotConverged(RuntimeError):
     pass
@@ -44,15 +48,17 @@ def erdos_renyi(positions: DataFrame, n: int, p: float, seed: int) -> DataFrame:
     skips of position i come from a generator seeded by ``(seed, i)``.
     """
     def generate(batches):
+        found, held = [], 0
         for pdf in batches:
-            src, dst = [], []
             for i in pdf["pos"].to_numpy():
-                found = _geometric_walk(int(i), n, p, seed)
-                if found.size:
-                    src.append(np.full(found.size, i, dtype=np.int64))
-                    dst.append(found)
-            if src:
-                yield pd.DataFrame({"a": np.concatenate(src), "b": np.concatenate(dst)})
+                for ends in _geometric_walk(int(i), n, p, seed):
+                    found.append((np.full(ends.size, i, dtype=np.int64), ends))
+                    held += ends.size
+                    if held >= EDGES_AT_ONCE:
+                        yield pd.DataFrame(dict(zip("ab", map(np.concatenate, zip(*found)))))
+                        found, held = [], 0
+        if found:
+            yield pd.DataFrame(dict(zip("ab", map(np.concatenate, zip(*found)))))
 
     if p <= 0 or n < 2:
         return positions.sparkSession.createDataFrame([], "src long, dst long")
@@ -62,21 +68,16 @@ def erdos_renyi(positions: DataFrame, n: int, p: float, seed: int) -> DataFrame:
     return _to_ids(pairs, positions)
 
 
-def _geometric_walk(i: int, n: int, p: float, seed: int) -> np.ndarray:
-    """Positions j in (i, n) chosen with probability p each, by summing geometric gaps."""
-    last = n - 1
-    if p >= 1:
-        return np.arange(i + 1, n, dtype=np.int64)
-    rng = np.random.default_rng([seed, i])
-    expected = (last - i) * p
-    chunk = int(expected + 4 * np.sqrt(expected + 1) + 8)
-    out, at = [], i
-    while at < last:
-        steps = at + np.cumsum(rng.geometric(p, size=chunk))
-        keep = steps[steps <= last]
-        out.append(keep)
+def _geometric_walk(i: int, n: int, p: float, seed: int) -> Iterator[np.ndarray]:
+    """Positions j in (i, n) chosen with probability p each, by summing geometric gaps, in slices
+    of at most ``EDGES_AT_ONCE``."""
+    rng, at = np.random.default_rng([seed, i]), i
+    while at < n - 1:
+        expected = (n - 1 - at) * p
+        size = min(EDGES_AT_ONCE, int(expected + 4 * np.sqrt(expected + 1) + 8))
+        steps = at + np.cumsum(rng.geometric(p, size=size))
+        yield steps[steps < n]
         at = int(steps[-1])
-    return np.concatenate(out).astype(np.int64) if out else np.empty(0, dtype=np.int64)
 
 
 def watts_strogatz(positions: DataFrame, n: int, k: int, p: float, seed: int) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import uniform
-from ..functions.ordering import number_rows
+from ..functions.ordering import number_rows, rank_within_groups
 from ..session import cut_lineage
 from .graph import both_directions
 
 
-
 def _simple_undirected(edges: DataFrame) -> DataFrame:
     """``(g, src, dst)`` with src < dst, one row per neighbour pair; weights and loops ignored."""
     return (edges.where(F.col("src") != F.col("dst"))
@@ -114,7 +113,7 @@ def hop_statistics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     sym = both_directions(e)
-    m = sym.groupBy("g", "src").agg(F.min("dst").alias("_m"))
+    m = cut_lineage(sym.groupBy("g", "src").agg(F.min("dst").alias("_m")))
     out = (sym.join(m, ["g", "src"]).where(F.col("dst") > F.col("src"))
            .select("g", F.col("dst").alias("a"), F.least("src", "_m").alias("b")))
     return out.select("g", F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
@@ -123,7 +122,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     sym = both_directions(e)
     down = sym.where(F.col("dst") < F.col("src"))
-    m = down.groupBy("g", "src").agg(F.min("dst").alias("_m"))
+    m = cut_lineage(down.groupBy("g", "src").agg(F.min("dst").alias("_m")))
     j = down.join(m, ["g", "src"])
     out = (j.select("g", F.col("dst").alias("a"), F.col("_m").alias("b"))
            .unionByName(m.select("g", F.col("src").alias("a"), F.col("_m").alias("b"))))
@@ -136,6 +135,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
     into a star around its lowest id in O(log^2 n) rounds without gathering a component anywhere.
+    The minimum per vertex is materialised before edges are joined to it: the join then shuffles both
+    sides itself, and adaptive execution can split the centre of a giant star over many tasks.
     """
     vertices = cut_lineage(vertices.select("g", "id"))
     e = cut_lineage(_simple_undirected(edges))
@@ -373,46 +374,33 @@ def _mex_of(used: set) -> int:
 def edge_colouring(edges: DataFrame, seed: int = 7) -> DataFrame:
     """Proper edge colouring of the undirected graph with colours 1..k, k <= 2*maxdegree - 1.
 
-    Each round every uncoloured edge proposes a seeded random colour that is free at both ends;
-    at each end the lowest-ranked proposal of a colour wins, and an edge keeps its colour when it
-    wins at both ends. Colours are finally renumbered densely so they run from 1 without gaps.
+    Each round every uncoloured edge draws a few seeded random colours and proposes the first that
+    is free at both ends; at each end the lowest-ranked proposal of a colour wins, and an edge keeps
+    its colour when it wins at both ends. The draws double from round to round while the open edges
+    dwindle. All joins are keyed by vertex and colour, so the edges of a hub spread over the tasks.
+    Colours are finally renumbered densely so they run from 1 without gaps.
     """
     und = cut_lineage(_simple_undirected(edges))
     deg = both_directions(und).groupBy("g", "src").agg(F.count(F.lit(1)).alias("d"))
-    palette = deg.groupBy("g").agg((2 * F.max("d") - 1).cast("int").alias("_p"))
+    palette = deg.groupBy("g").agg((2 * F.max("d") - 1).alias("_p"))
     todo = cut_lineage(und.join(palette, "g").withColumn("_rank", uniform(seed, "g", "src", "dst")))
-    done = None
+    done = und.select("g", "src", "dst", F.lit(1).alias("colour")).limit(0)
     for rnd in count():
-        if done is None:
-            used_src = used_dst = None
-        else:
-            ends = both_directions(done.select("g", "src", "dst", "colour"))
-            per_vertex = ends.groupBy("g", "src").agg(F.collect_set("colour").alias("_u"))
-            used_src = per_vertex.select("g", "src", F.col("_u").alias("_us"))
-            used_dst = per_vertex.select("g", F.col("src").alias("dst"), F.col("_u").alias("_ud"))
-        cand = todo
-        empty = F.array().cast("array<int>")
-        if used_src is not None:
-            cand = cand.join(used_src, ["g", "src"], "left").join(used_dst, ["g", "dst"], "left")
-            taken = F.array_union(F.coalesce("_us", empty), F.coalesce("_ud", empty))
-        else:
-            taken = empty
-        free = F.array_except(F.sequence(F.lit(1), F.col("_p")), taken)
-        pick = F.element_at(free, (F.floor(uniform(f"{seed}:{rnd}", "g", "src", "dst") * F.size(free)) + 1).cast("int"))
-        prop = cut_lineage(cand.select("g", "src", "dst", "_p", "_rank", pick.alias("colour")))
-        at = (prop.select("g", F.col("src").alias("x"), "colour", "_rank", "src", "dst")
-              .unionByName(prop.select("g", F.col("dst").alias("x"), "colour", "_rank", "src", "dst")))
-        win = at.groupBy("g", "x", "colour").agg(F.min(F.struct("_rank", "src", "dst")).alias("_w"))
-        wins = (win.select("g", F.col("_w.src").alias("src"), F.col("_w.dst").alias("dst"))
-                .groupBy("g", "src", "dst").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 2))
-        won = prop.join(wins, ["g", "src", "dst"], "left_semi").select("g", "src", "dst", "colour")
-        done = cut_lineage(won if done is None else done.unionByName(won))
-        todo = cut_lineage(todo.join(won, ["g", "src", "dst"], "left_anti"))
         if todo.isEmpty():
             break
-    if done is None:
-        return und.select("g", "src", "dst", F.lit(1).alias("colour")).limit(0)
-    present = done.select("g", "colour").distinct()
-    from ..functions.ordering import rank_within_groups
-    dense = rank_within_groups(present, ["g"], ["colour"], rank="_new").select("g", "colour", "_new")
+        draws = todo.withColumn("_draw", F.explode(F.sequence(F.lit(1), F.lit(2 ** min(rnd, 6)))))
+        free = draws.withColumn("colour", (F.floor(uniform(f"{seed}:{rnd}", "g", "src", "dst", "_draw") * F.col("_p")) + 1).cast("int"))
+        if rnd:
+            used = both_directions(done).select("g", "src", "colour")
+            free = (free.join(used, ["g", "src", "colour"], "left_anti")
+                    .join(used.withColumnRenamed("src", "dst"), ["g", "dst", "colour"], "left_anti"))
+        proposed = cut_lineage(free.groupBy("g", "src", "dst", "_rank").agg(F.min_by("colour", "_draw").alias("colour")))
+        ends = proposed.withColumn("_end", F.explode(F.array("src", "dst")))
+        won = (ends.groupBy("g", "_end", "colour").agg(F.min(F.struct("_rank", "src", "dst")).alias("_w"))
+               .groupBy("g", "_w.src", "_w.dst", "colour").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 2)
+               .select("g", "src", "dst", "colour"))
+        won = cut_lineage(won)
+        done = cut_lineage(done.unionByName(won))
+        todo = cut_lineage(todo.join(won, ["g", "src", "dst"], "left_anti"))
+    dense = rank_within_groups(done.select("g", "colour").distinct(), ["g"], ["colour"], rank="_new").select("g", "colour", "_new")
     return done.join(dense, ["g", "colour"]).select("g", "src", "dst", F.col("_new").cast("int").alias("colour"))
