@@ -37,8 +37,23 @@ def test_scores(spark, monkeypatch, looked_up):
         assert rows[i]["base_score"] == pytest.approx(base)
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(words), sum(counts[w] > 0 for w in words))
     unseen = [rows[i] for i in range(0, 500, 5)]
-    if looked_up > 30:  # with few words clustered, endings alone say little about these topics
-        assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
+    assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
+
+
+def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CLUSTERED_WORDS", 20)
+    monkeypatch.setattr(language_model, "END", 20 + language_model.ENDINGS)
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(draw.choice(TOPICS), k=40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    other = docs.withColumn("text", F.when(F.col("doc_id") < 250, F.col("text")).otherwise(F.repeat(F.lit("unseen bam "), F.lit(2_000))))
+    scores = []
+    for looked_up, source in ((100_000, docs), (30, docs), (100_000, other)):
+        monkeypatch.setattr(language_model, "LOOKED_UP_WORDS", looked_up)
+        found = language_model.score(docs, model_of(source, F.col("doc_id") < 250)).collect()
+        scores.append([r["score"] for r in sorted(found, key=lambda r: r["doc_id"])])
+    # neither how a word is looked up nor the texts outside training change what was learned
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
 
 
 def test_odd_documents(odd_documents, no_documents):

@@ -4,9 +4,11 @@ Words are grouped into classes by exchange: each word moves to the class where n
 classes predict each other best, until no word moves. A token's probability is the probability of
 its class after the previous token's class, times that of the word within its class.
 
-The most frequent words are clustered one by one, all others in groups that share their last two
-letters. Word counts cover the whole training text, however many different words it has: frequent
-words are looked up inside the scan, the long tail by a join on the word.
+The most frequent words are exchanged one by one, all others first in groups that share their last
+two letters. Then every other training word moves to the class that fits its own neighbours best.
+Counts and classes cover every word of the training text, however many it has: frequent words are
+looked up inside the scan, the long tail by a join on the word. A word that training never saw
+takes the class of its ending.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -75,13 +77,20 @@ def count_words(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("held").alias("held")))
 
 
+def endings_of(words: pa.Array) -> np.ndarray:
+    """The number of each word's ending."""
+    endings = pc.binary_slice(words.view(pa.binary()), -2).dictionary_encode()
+    return np.array([crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], np.int32)[endings.indices.to_numpy()]
+
+
 class Lexicon:
-    """The looked-up words: for each its training count; the first ``CLUSTERED_WORDS`` are items of their own."""
+    """The looked-up words by falling training count; the first ``CLUSTERED_WORDS`` in training are items of their own."""
 
     def __init__(self, words: list[bytes], counts: list[int]):
         self.words = pa.array([*words, b""], pa.binary()).view(pa.string())
         self.counts = np.array(counts, np.int64)
-        items = [i if i < CLUSTERED_WORDS else CLUSTERED_WORDS + crc32(w[-2:]) % ENDINGS for i, w in enumerate(words)]
+        self.clustered = int((self.counts[:CLUSTERED_WORDS] > 0).sum())
+        items = [i if i < self.clustered else CLUSTERED_WORDS + crc32(w[-2:]) % ENDINGS for i, w in enumerate(words)]
         # after the words: the end token, then one place per ending for words that are not looked up
         self.item = np.array([*items, END, *range(CLUSTERED_WORDS, END)], np.int32)
 
@@ -89,12 +98,14 @@ class Lexicon:
         """The place of each of ``tokens``, as ``tokens_of`` gives them."""
         found = pc.fill_null(pc.index_in(tokens, value_set=self.words), -1).to_numpy().copy()
         other = found < 0
-        endings = pc.binary_slice(tokens.filter(pa.array(other)).view(pa.binary()), -2).dictionary_encode()
-        numbers = np.array([crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], np.int32)
-        found[other] = len(self.words) + numbers[endings.indices.to_numpy()]
+        found[other] = len(self.words) + endings_of(tokens.filter(pa.array(other)))
         return found
 
 
+def spread(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
 def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     """Class of each item, given how often item i precedes item j.
 
@@ -102,9 +113,6 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     move one at a time to the class that gives the neighbouring classes the most information about
     each other; the sweeps stop when nothing moves.
     """
-    def spread(x):
-        return x * np.log(np.maximum(x, 1))
-
     own = classes - 1
     members = np.arange(len(pairs)) % own
     members[-1] = own
@@ -141,21 +149,44 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     return members
 
 
+def best_classes(before: np.ndarray, after: np.ndarray, home: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class where each word tells most about its neighbours, with all other words staying where they are.
+
+    ``before`` and ``after`` count each word's neighbours by class, and ``table`` the pairs of classes
+    with the word still in ``home``. No word joins the last class, the end token's.
+    """
+    words, gain = np.arange(len(home)), np.zeros((len(home), len(table)))
+    for near, pairs in ((after, table), (before, table.T)):
+        word, other = np.nonzero(near)
+        n = near[word, other]
+        without = pairs[:, other].T.copy()
+        without[np.arange(len(word)), home[word]] -= n
+        np.add.at(gain, word, spread(without + n[:, None]) - spread(without))
+        more, total = near.sum(axis=1), np.tile(pairs.sum(axis=1), (len(home), 1))
+        total[words, home] -= more
+        gain -= spread(total + more[:, None]) - spread(total)
+    gain[:, -1] = -np.inf
+    gain[words, home] += 1e-6
+    return gain.argmax(axis=1)
+
+
 @dataclass
 class ClassModel:
     """Base-10 logarithms: of a class after a class, and of the divisor of word counts within each class.
 
-    ``tokens`` and ``distinct`` count the training tokens, text ends included, and ``ends`` those.
+    ``classes`` has the class of each place of the lexicon, and ``words`` the count and class of every
+    training word that was not clustered one by one. ``tokens`` and ``distinct`` count the training
+    tokens, text ends included, and ``ends`` those.
     """
 
     lexicon: Lexicon
-    members: np.ndarray
+    classes: np.ndarray
     transition: np.ndarray
     divisor: np.ndarray
     tokens: int
     distinct: int
     ends: int
-    counts: DataFrame | None = None
+    words: DataFrame
 
 
 def count_pairs(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -177,35 +208,127 @@ def count_pairs(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
+def place_words(texts: DataFrame, lexicon: Lexicon, members: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``(word, trained, class)`` of every word in ``texts`` that was not clustered one by one.
+
+    ``members`` has the class of each item and ``table`` the counts of pairs of classes.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, members[lexicon.item]))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, classes = shared.value
+        for part in in_parts(batches):
+            tokens = tokens_of(part.column(0)).flatten()
+            places = lexicon.places(tokens)
+            in_class = classes[places].astype(np.int64)
+            near = np.r_[CLASSES - 1, in_class[:-1]] * CLASSES + np.r_[in_class[1:], CLASSES - 1]
+            chosen = lexicon.item[places] >= CLUSTERED_WORDS
+            chosen &= places != len(lexicon.counts)
+            words = tokens.filter(pa.array(chosen)).dictionary_encode()
+            seen, counts = np.unique(words.indices.to_numpy() * np.int64(CLASSES ** 2) + near[chosen], return_counts=True)
+            yield pa.RecordBatch.from_arrays([words.dictionary.take(pa.array(seen // CLASSES ** 2)).view(pa.binary()),
+                                              pa.array(seen % CLASSES ** 2, pa.int32()), pa.array(counts, pa.int64())],
+                                             ["word", "near", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = shared.value[1][-ENDINGS:]
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                part = batch.slice(start, 1_000)
+                lists, size = part.column(1), (part.num_rows, CLASSES)
+                word = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+                near, n = (x.to_numpy() for x in lists.flatten().flatten())
+                before, after = (np.bincount(word * CLASSES + side, n, size[0] * CLASSES).reshape(size)
+                                 for side in (near // CLASSES, near % CLASSES))
+                chosen = best_classes(before, after, classes[endings_of(part.column(0))], table)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(after.sum(axis=1).astype(np.int64)),
+                                                  pa.array(chosen, pa.int32())], ["word", "trained", "class"])
+
+    # More than CLUSTERED_WORDS words are as frequent as any of these, so no word outweighs its task.
+    found = (texts.select("text").mapInArrow(neighbours, "word binary, near int, n long").repartition("word")
+             .groupBy("word", "near").agg(F.sum("n").alias("n"))
+             .groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near")))
+    return written(found.mapInArrow(choose, "word binary, trained long, class int"), "word-classes")
+
+
+TAIL = "row long, at int, word binary, ending int, before int, after int"
+
+
+def tail_of(rows: np.ndarray, tokens: pa.Array, rare: np.ndarray, in_class: np.ndarray) -> list[pa.Array]:
+    """The columns of ``TAIL``: tokens that are not looked up, with their neighbours' classes, -1 for such a token."""
+    known, end = np.where(rare, -1, in_class), CLASSES - 1
+    return [pa.array(rows[rare], pa.int64()), pa.array(np.flatnonzero(rare), pa.int32()),
+            tokens.filter(pa.array(rare)).view(pa.binary()),
+            *(pa.array(x[rare], pa.int32()) for x in (in_class, np.r_[end, known[:-1]], np.r_[known[1:], end]))]
+
+
+def with_classes(tail: DataFrame, words: DataFrame) -> DataFrame:
+    """``(row, trained, before, class, after)`` of the tokens in ``tail``; ``after`` is -1 where the next row has the pair."""
+    found = tail.join(words, "word", "left").select(
+        "row", "at", F.coalesce("trained", F.lit(0)).alias("trained"), "before", F.coalesce("class", "ending").alias("class"), "after")
+    previous = F.lag("class").over(Window.partitionBy("row").orderBy("at"))
+    return found.select("row", "trained", F.when(F.col("before") < 0, previous).otherwise(F.col("before")).alias("before"),
+                        "class", "after")
+
+
+def count_class_pairs(texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, words: DataFrame) -> np.ndarray:
+    """How often each class precedes each other in ``texts``, with every word in its own class."""
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon, classes))
+
+    def known_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, (lexicon, classes) = np.zeros(CLASSES ** 2, np.int64), shared.value
+        for part in in_parts(batches):
+            places = lexicon.places(tokens_of(part.column(0)).flatten())
+            in_class, known = classes[places].astype(np.int64), places < len(lexicon.words)
+            pairs = np.r_[CLASSES - 1, in_class[:-1]] * CLASSES + in_class
+            total += np.bincount(pairs[known & np.r_[True, known[:-1]]], minlength=CLASSES ** 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES ** 2), pa.int64()), pa.array(total)], ["pair", "n"])
+
+    def tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, classes = shared.value
+        for part in in_parts(batches):
+            tokens = tokens_of(part.column(1))
+            rows, words = np.repeat(part.column(0).to_numpy(), pc.list_value_length(tokens).to_numpy()), tokens.flatten()
+            places = lexicon.places(words)
+            yield pa.RecordBatch.from_arrays(tail_of(rows, words, places >= len(lexicon.words), classes[places]),
+                                             ["row", "at", "word", "ending", "before", "after"])
+
+    rare = with_classes(texts.select(F.monotonically_increasing_id().alias("row"), "text").mapInArrow(tail, TAIL), words)
+    pair = lambda a, b: F.when(F.col(b) >= 0, F.col(a) * CLASSES + F.col(b)).cast("long")
+    rare = rare.select(F.explode(F.array(pair("before", "class"), pair("class", "after"))).alias("pair")).where("pair is not null")
+    found = np.zeros(CLASSES ** 2)
+    for part in (texts.select("text").mapInArrow(known_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")),
+                 rare.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))):
+        table = part.toArrow()
+        found[table.column("pair").to_numpy()] += table.column("n").to_numpy()
+    return found.reshape(CLASSES, CLASSES)
+
+
 def train(texts: DataFrame) -> ClassModel:
     """Learn the model from the rows of ``(training, text)`` whose ``training`` is true."""
-    counts = written(count_words(texts), "word-counts")
-    top = (counts.orderBy((F.col("trained") + F.col("held")).desc(), "word").limit(LOOKED_UP_WORDS)
-           .select("word", "trained").toArrow())
-    lexicon = Lexicon(top.column("word").to_pylist(), top.column("trained").to_pylist())
-    pairs = count_pairs(texts.where("training"), lexicon)
+    top = count_words(texts).orderBy(F.desc("trained"), "word").limit(LOOKED_UP_WORDS).select("word", "trained").toArrow()
+    lexicon, training = Lexicon(top.column("word").to_pylist(), top.column("trained").to_pylist()), texts.where("training")
+    pairs = count_pairs(training, lexicon)
     members = exchange(pairs, CLASSES)
+    one_hot = np.eye(CLASSES)[members]
+    words = place_words(training, lexicon, members, one_hot.T @ pairs @ one_hot)
 
-    # Per ending: how many different training words it has, without those clustered one by one.
-    ending = F.crc32(F.col("word").substr(F.greatest(F.octet_length("word") - 1, F.lit(1)), F.lit(2))) % ENDINGS
-    known = counts.where("trained > 0").groupBy(ending.alias("ending")).count().collect()
-    distinct = np.zeros(END + 1)
-    for row in known:
-        distinct[CLUSTERED_WORDS + row["ending"]] = row["count"]
-    for place, word in enumerate(top.column("word").to_pylist()[:CLUSTERED_WORDS]):
-        if lexicon.counts[place]:
-            distinct[place] = 1
-            distinct[CLUSTERED_WORDS + crc32(word[-2:]) % ENDINGS] -= 1
-    ends = int(pairs[:, END].sum())
-    distinct[END] = ends > 0
+    classes = members[lexicon.item]
+    frequent = words.orderBy(F.desc("trained"), "word").limit(LOOKED_UP_WORDS).select("word", "class").toArrow().combine_chunks()
+    places = pc.index_in(frequent.column("word"), value_set=lexicon.words.view(pa.binary()))
+    found = places.is_valid()
+    classes[places.filter(found).to_numpy()] = frequent.column("class").filter(found).to_numpy()
+    table = count_class_pairs(training, lexicon, classes, words)
 
-    one_hot = np.eye(CLASSES)[members]
-    table = one_hot.T @ pairs @ one_hot
+    ends = int(pairs[:, END].sum())
+    distinct = np.bincount(classes[:lexicon.clustered], minlength=CLASSES)
+    distinct[CLASSES - 1] += ends > 0
+    for row in words.groupBy("class").count().collect():
+        distinct[row["class"]] += row["count"]
     share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     transition = (table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5)
-    in_class = table.sum(axis=0) + SMOOTHING * (one_hot.T @ distinct + 1)
-    return ClassModel(lexicon, members, np.log10(transition), np.log10(in_class), int(pairs.sum()), int(distinct.sum()),
-                      ends, counts)
+    in_class = table.sum(axis=0) + SMOOTHING * (distinct + 1)
+    return ClassModel(lexicon, classes, np.log10(transition), np.log10(in_class), int(table.sum()), int(distinct.sum()), ends, words)
 
 
 def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -215,44 +338,45 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
     both to base 10 and with the text's end as one token. A null text counts as empty, so it is
     just its end. Repeated rows stay repeated; null ids pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.lexicon, model.members[model.lexicon.item], model.transition, model.divisor, model.ends))
-    names = ["row", "id", "word", "n_tokens", "n_known", "count_log", "class_log"]
+    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.classes, model.transition, model.divisor, model.ends))
+    sums = ["n_tokens", "n_known", "count_log", "class_log"]
+    names = ["row", "at", "word", "ending", "before", "after", "id", *sums]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, classes, transition, divisor, ends = shared.value
         counts = np.r_[lexicon.counts, ends, np.zeros(ENDINGS, np.int64)]
-        looked_up = np.arange(len(counts)) < len(lexicon.words)
-        logs, end = np.where(looked_up, np.log10(counts + SMOOTHING), 0.0), classes[len(lexicon.counts)]
+        logs = np.log10(counts + SMOOTHING)
         for part in in_parts(batches):
             row, key, text = part.columns
             tokens = tokens_of(text)
             lengths, words = pc.list_value_length(tokens).to_numpy(), tokens.flatten()
             places, starts = lexicon.places(words), np.cumsum(lengths) - lengths
-            in_class = classes[places]
-            class_log = transition[np.r_[end, in_class[:-1]], in_class] - divisor[in_class]
-            sums = [np.add.reduceat(x, starts) for x in ((counts > 0)[places].astype(np.int64), logs[places], class_log)]
-            none = pa.nulls(len(row), pa.binary())
-            yield pa.RecordBatch.from_arrays([row, key, none, pa.array(lengths, pa.int64()), *map(pa.array, sums)], names)
-            rare = ~looked_up[places]
-            rows, words = np.repeat(row.to_numpy(), lengths)[rare], words.filter(pa.array(rare)).view(pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.nulls(len(rows), key.type), words, *(
-                pa.nulls(len(rows), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
+            in_class, rare = classes[places], places >= len(lexicon.words)
+            before = np.r_[CLASSES - 1, in_class[:-1]]
+            # what involves a word that is not looked up is added once its class is known
+            class_log = np.where(rare | np.r_[False, rare[:-1]], 0, transition[before, in_class]) - np.where(rare, 0, divisor[in_class])
+            totals = [np.add.reduceat(x, starts) for x in (
+                (counts > 0)[places].astype(np.int64), np.where(rare, 0, logs[places]), class_log)]
+            none = [pa.nulls(len(row), t) for t in (pa.int32(), pa.binary(), pa.int32(), pa.int32(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([row, *none, key, pa.array(lengths, pa.int64()), *map(pa.array, totals)], names)
+            tail = tail_of(np.repeat(row.to_numpy(), lengths), words, rare, in_class)
+            yield pa.RecordBatch.from_arrays([*tail, *(
+                pa.nulls(len(tail[0]), t) for t in (key.type, pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
 
     id_type = docs.schema[id_column].dataType.simpleString()
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                          text_bytes(text_column).alias("text"))
     # Row numbers are only fixed once written, and the parts of a row meet again by them.
-    parts = written(source.mapInArrow(scan, f"row long, id {id_type}, word binary, n_tokens long, n_known long, "
+    parts = written(source.mapInArrow(scan, f"{TAIL}, id {id_type}, n_tokens long, n_known long, "
                                             "count_log double, class_log double"), "scored-parts")
-    tail = (parts.where("word is not null").select("row", "word")
-            .join(model.counts.where("trained > 0").select("word", "trained"), "word", "left"))
-    trained = F.coalesce("trained", F.lit(0))
+    tail = with_classes(parts.where("word is not null").select(*names[:6]), model.words)
+    listed = lambda numbers: F.expr(f"array({','.join(f'{float(x)!r}D' for x in numbers.ravel())})")
+    step = lambda a, b: F.when(F.col(b) >= 0, F.get(listed(model.transition), F.col(a) * CLASSES + F.col(b))).otherwise(0.0)
     tail = tail.select("row", F.lit(None).cast(id_type).alias("id"), F.lit(0).cast("long").alias("n_tokens"),
-                       (trained > 0).cast("long").alias("n_known"),
-                       F.log10(trained + SMOOTHING).alias("count_log"), F.lit(0.0).alias("class_log"))
+                       (F.col("trained") > 0).cast("long").alias("n_known"), F.log10(F.col("trained") + SMOOTHING).alias("count_log"),
+                       (step("before", "class") + step("class", "after") - F.get(listed(model.divisor), F.col("class"))).alias("class_log"))
     whole = parts.where("word is null").select(*tail.columns).unionByName(tail).groupBy("row").agg(
-        F.max("id").alias("id"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "count_log", "class_log")])
+        F.max("id").alias("id"), *[F.sum(c).alias(c) for c in sums])
     unigram = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
     return whole.select(F.col("id").alias(id_column), "n_tokens", "n_known",
                         (F.col("count_log") - F.col("n_tokens") * unigram).alias("base_score"),
