@@ -32,6 +32,17 @@ def test_viterbi_finds_the_best_sequence():
         assert score(tagger.tag(rows)) == max(map(score, itertools.product(range(3), repeat=length)))
 
 
+def test_settled_tokens_are_outside_in_the_best_sequence():
+    draw = np.random.default_rng(2)
+    for _ in range(200):
+        tagger = secrets.SecretTagger(draw.normal(size=(len(secrets.FEATURES), 3)) + [0, 0, 0.7], draw.normal(size=(3, 3)))
+        rows = draw.integers(len(secrets.FEATURES), size=(30, 4))
+        tags = [secrets.OUTSIDE] * 30
+        for low, high in tagger.open_runs(rows):
+            tags[low:high] = tagger.tag(rows[low:high])
+        assert tags == tagger.tag(rows)
+
+
 def test_model_adds_what_the_patterns_miss(spark):
     draw = random.Random(7)
     code = lambda letters, n: "".join(draw.choices(letters, k=n))
@@ -43,12 +54,26 @@ def test_model_adds_what_the_patterns_miss(spark):
         rows.append((i, " ".join(words)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     tagger = secrets.learn_tagger(docs)
-    assert tagger.plain_is_outside()
     unseen = "the boat ASIA" + "Q7" * 8 + " came at 10 from 10.0.0.1 into harbour"
     assert [(secrets.KINDS[k], unseen[a:b]) for a, k, b in tagger.spans(unseen)] == [("model", "ASIA" + "Q7" * 8)]
     assert secrets.redact(f"at password={HASH} night", tagger) == "at [secret] night"
 
 
+def test_model_finds_secrets_of_letters_alone(spark):
+    draw = random.Random(8)
+    code = lambda: "".join(draw.choice("abcdefghijklmnop") + draw.choice("ABCDEFGHIJKLMNOP") for _ in range(draw.randrange(6, 18)))
+    rows = []
+    for i in range(400):
+        words = draw.choices("the boat came into harbour at night with McGregor and extraordinarily heavy credentials".split(), k=30)
+        words.insert(draw.randrange(30), [f"password: {code()}", f"secret: {code()}", "room 12", "late"][i % 4])
+        rows.append((i, " ".join(words)))
+    tagger = secrets.learn_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    for unseen in ("credential: AbcdEfghIjklMnop", "passphrase CorrectHorseBatteryStaple"):
+        assert "".join(secrets.redact(f"the boat came {unseen} into harbour", tagger).split("[secret]")) == "the boat came  into harbour"
+    clean = "the extraordinarily heavy boat of McGregor came into harbour"
+    assert secrets.redact(clean, tagger) == clean
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     tagger = secrets.learn_tagger(odd_documents)
     found = secrets.find_secrets(odd_documents, tagger).collect()

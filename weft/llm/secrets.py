@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import uniform
 from ..sources.tables import read_table
+from .frames import BoundedCache
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -31,14 +32,14 @@ CODED = re.compile(r"[0-9=]").search
 TOKEN = re.compile(r"\S+")
 # The first shape whose pattern fits a token without its surrounding punctuation.
 SHAPES = [(name, re.compile(pattern).fullmatch) for name, pattern in (
-    ("plain", r"[^0-9=]*"), ("pair", r"[^=]+=[^=]{12,}=*"), ("digits", r"\d+"), ("hex", r"[0-9a-f]+"),
+    ("keyword", rf"(?i:{KEYWORD.pattern})s?"), ("cased", r"[A-Za-z]*[a-z][A-Z][A-Za-z]*"), ("plain", r"[^0-9=]*"), ("pair", r"[^=]+=[^=]{12,}=*"), ("digits", r"\d+"), ("hex", r"[0-9a-f]+"),
     ("capitals", r"[A-Z0-9]+"), ("dotted", r"[\d.,:/+-]+"), ("mail", r".*@.*"), ("mixed", r"[\w+/=-]+"), ("other", r".*"))]
 ROLES = ("keyword", "sign", "coded", "plain", "edge")
 FEATURES = {name: i for i, name in enumerate([
     *(f"{shape}{size}" for shape, _ in SHAPES for size in range(5)),
     *(f"{side}-{role}" for side in ("before", "after") for role in ROLES), "few-coded", "many-coded"])}
 BEGIN, INSIDE, OUTSIDE = range(3)
-CONTEXT = 2
+PIECE = 4  # tokens that training looks at together, or more where a secret goes on
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -49,38 +50,29 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _role(token: str) -> str:
-    if KEYWORD.search(token):
-        return "keyword"
-    return "sign" if token in ("=", ":", "=>", ":=") else "coded" if CODED(token) else "plain"
+def _shape_and_role(token: str) -> int:
+    """Feature number of the token's shape and size, times 8, plus the number of its role for its neighbours."""
+    core = token.strip("\"'.,;:!?()[]{}<>")
+    shape = next(name for name, fits in SHAPES if fits(core))
+    size = sum(len(core) >= bound for bound in (12, 16, 20, 32))
+    role = ("keyword" if KEYWORD.search(token) else "sign" if token in ("=", ":", "=>", ":=")
+            else "coded" if CODED(token) else "plain")
+    return FEATURES[f"{shape}{size}"] * 8 + ROLES.index(role)
 
 
-def segments(text: str) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
-    """Stretches of tokens around those with a digit or an equals sign: token spans and feature numbers.
+_known = BoundedCache(_shape_and_role, 1 << 17)
 
-    Other tokens lie outside every secret by the model's own weights (see ``SecretTagger``), so the
-    best tag sequence of the whole text is that of its stretches.
-    """
-    if not CODED(text):
-        return
-    spans = [m.span() for m in TOKEN.finditer(text)]
-    coded = [i for i, (a, b) in enumerate(spans) if CODED(text, a, b)]
-    density = FEATURES["many-coded" if 10 * len(coded) > len(spans) else "few-coded"]
-    at = 0
-    while at < len(coded):
-        start = coded[at]
-        while at + 1 < len(coded) and coded[at + 1] - coded[at] <= 2 * CONTEXT:
-            at += 1
-        low, high = max(0, start - CONTEXT), min(len(spans), coded[at] + CONTEXT + 1)
-        around = ["edge" if not 0 <= i < len(spans) else _role(text[slice(*spans[i])]) for i in range(low - 1, high + 1)]
-        rows = []
-        for n, (a, b) in enumerate(spans[low:high]):
-            core = text[a:b].strip("\"'.,;:!?()[]{}<>")
-            shape = next(name for name, fits in SHAPES if fits(core))
-            size = sum(len(core) >= bound for bound in (12, 16, 20, 32))
-            rows.append((FEATURES[f"{shape}{size}"], FEATURES[f"before-{around[n]}"], FEATURES[f"after-{around[n + 2]}"], density))
-        yield spans[low:high], np.array(rows)
-        at += 1
+
+def features_of(text: str) -> np.ndarray:
+    """Four feature numbers per token: its shape and size, the roles before and after it, and how coded the text is."""
+    tokens = TOKEN.findall(text)
+    both = np.fromiter((_known[t] for t in tokens), np.int64, len(tokens))
+    edge = ROLES.index("edge")
+    roles = np.r_[edge, both & 7, edge]
+    coded = int((roles == ROLES.index("coded")).sum())
+    density = FEATURES["many-coded" if 10 * coded > len(tokens) else "few-coded"]
+    return np.stack([both >> 3, FEATURES["before-keyword"] + roles[:-2], FEATURES["after-keyword"] + roles[2:],
+                     np.full(len(tokens), density)], axis=1)
 
 
 @dataclass
@@ -106,20 +98,31 @@ class SecretTagger:
             tags.append(int(back[tags[-1]]))
         return tags[:0:-1]
 
-    def plain_is_outside(self) -> bool:
-        """Whether no neighbours or steps can make a token without digit or equals sign part of a secret."""
-        lead = self.weights[:, [OUTSIDE]] - self.weights[:, :2]
-        group = lambda start: min(lead[i].min() for name, i in FEATURES.items() if name.startswith(start))
-        steps = self.steps[self.steps > -1e3]
-        return group("plain") + group("before") + group("after") + min(
-            group("few"), group("many")) > 2 * (steps.max() - steps.min())
+    def open_runs(self, rows: np.ndarray) -> list[tuple[int, int]]:
+        """Runs of tokens that may be part of a secret; the best tag sequence has all others outside.
+
+        A secret is only worth tagging if its tokens together gain more over outside than its first and
+        last step lose, so a token is settled when no stretch around it can gain that much.
+        """
+        scores, steps = self.weights[rows].sum(axis=1), self.steps
+        within = steps[:OUTSIDE, :OUTSIDE].max() - steps[OUTSIDE, OUTSIDE]
+        loss = steps[OUTSIDE, OUTSIDE] + within - steps[OUTSIDE, BEGIN] - steps[:OUTSIDE, OUTSIDE].max() + steps[OUTSIDE, OUTSIDE]
+        gain = scores[:, :OUTSIDE].max(axis=1) - scores[:, OUTSIDE] + within
+        total = np.r_[0.0, np.cumsum(gain)]
+        most = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+        may_be = np.r_[False, most >= loss - 1e-6, False]
+        edges = np.flatnonzero(may_be[1:] != may_be[:-1]).tolist()
+        return list(zip(edges[::2], edges[1::2]))
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """The patterns' spans and those that the model adds where no pattern matched."""
         found = pattern_spans(text)
         taken, added = list(found), []
-        for spans, rows in segments(text):
-            for (a, b), tag in zip(spans, self.tag(rows)):
+        rows = features_of(text)
+        runs = self.open_runs(rows)
+        places = [m.span() for m in TOKEN.finditer(text)] if runs else []
+        for low, high in runs:
+            for (a, b), tag in zip(places[low:high], self.tag(rows[low:high])):
                 if tag == INSIDE and added and added[-1][2] < a and not text[added[-1][2]:a].strip():
                     added[-1] = (added[-1][0], 3, b)
                 elif tag != OUTSIDE:
@@ -130,22 +133,23 @@ class SecretTagger:
         return sorted(found)
 
 
-def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, penalty: float = 1e-3) -> SecretTagger:
-    """Maximum likelihood by the forward-backward algorithm over all segments at once.
-
-    Plain tokens are held outside: their weight for the other tags falls until ``plain_is_outside``.
-    """
+def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 200, penalty: float = 1e-3) -> SecretTagger:
+    """Maximum likelihood by the forward-backward algorithm over all pieces at once, each with its count."""
     tagger = SecretTagger()
-    if examples:
-        count, longest = len(examples), max(len(tags) for _, tags in examples)
+    if not examples:
+        tagger.weights[:, OUTSIDE] = 1
+    else:
+        count, longest = len(examples), max(len(tags) for _, tags, _ in examples)
         rows, tags = np.zeros((count, longest, 4), int), np.full((count, longest), OUTSIDE)
         real = np.zeros((count, longest), bool)
-        for i, (r, t) in enumerate(examples):
+        for i, (r, t, _) in enumerate(examples):
             rows[i, :len(t)], tags[i, :len(t)], real[i, :len(t)] = r, t, True
+        times = np.array([n for *_, n in examples], float)[:, None]
+        each = (times * real)[real][:, None]
         shown, flat = np.eye(3)[tags] * real[..., None], rows[real]
         before = np.concatenate([np.full((count, 1), OUTSIDE), tags[:, :-1]], axis=1)
         used = np.zeros((3, 3))
-        np.add.at(used, (before[real], tags[real]), 1)
+        np.add.at(used, (before[real], tags[real]), each[:, 0])
         for step in range(steps):
             local = np.exp(tagger.weights[rows].sum(axis=2).clip(-30, 30))
             move = np.exp(tagger.steps.clip(-50, 30))
@@ -162,43 +166,51 @@ def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray]], steps: int = 200,
             arrive = local * backward * real[..., None]
             leave = np.concatenate([np.tile(np.eye(3)[OUTSIDE], (count, 1, 1)), forward[:, :-1]], axis=1)
             both = leave[..., :, None] * move * arrive[..., None, :]
-            both = (both / np.maximum(both.sum(axis=(2, 3), keepdims=True), 1e-300)).sum(axis=(0, 1))
+            both = (both / np.maximum(both.sum(axis=(2, 3), keepdims=True), 1e-300) * times[..., None, None]).sum(axis=(0, 1))
             gradient = np.zeros_like(tagger.weights)
-            surprise = (shown - belief)[real]
+            surprise = (shown - belief)[real] * each
             for column in flat.T:
-                np.add.at(gradient, column, surprise)
+                for tag in range(3):
+                    gradient[:, tag] += np.bincount(column, surprise[:, tag], len(gradient))
             rate = 4 / (1 + step / 50)
-            tagger.weights += rate * (gradient / real.sum() - penalty * tagger.weights)
-            tagger.steps += rate * ((used - both) / real.sum() - penalty * tagger.steps)
+            tagger.weights += rate * (gradient / each.sum() - penalty * tagger.weights)
+            tagger.steps += rate * ((used - both) / each.sum() - penalty * tagger.steps)
             tagger.__post_init__()
-    plain = [i for name, i in FEATURES.items() if name.startswith("plain")]
-    while not tagger.plain_is_outside():
-        tagger.weights[plain, :2] -= 1
     return tagger
 
 
 def learn_tagger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rows: int = 3_000) -> SecretTagger:
-    """Train on about ``rows`` of the texts with a digit or equals sign, drawn by a hash of the id."""
-    coded = docs.where(F.col(text_column).rlike("[0-9=]"))
-    share = rows / max(coded.count(), 1)
+    """Train on about ``rows`` texts, drawn by a hash of the id."""
+    share = rows / max(docs.count(), 1)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {"features": [], "tags": []}
             for text in batch.column(0).to_pylist():
-                secrets = pattern_spans(text)
-                for spans, rows in segments(text):
-                    hits = [next((s for s in secrets if s[0] < b and a < s[2]), None) for a, b in spans]
-                    out["features"].append(rows.ravel().tolist())
-                    out["tags"].append([OUTSIDE if h is None else INSIDE if i and h == hits[i - 1] else BEGIN
-                                        for i, h in enumerate(hits)])
+                secrets = pattern_spans(text or "")
+                rows, tags, at, last = features_of(text or ""), [], 0, None
+                for a, b in (m.span() for m in TOKEN.finditer(text or "")):
+                    while at < len(secrets) and secrets[at][2] <= a:
+                        at += 1
+                    hit = at if at < len(secrets) and secrets[at][0] < b else None
+                    tags.append(OUTSIDE if hit is None else INSIDE if hit == last else BEGIN)
+                    last = hit
+                start = 0
+                for end in range(1, len(tags) + 1):
+                    # the model takes what surrounds a piece as outside, so a piece ends between two such tokens,
+                    # or between two secrets where they follow each other without end
+                    if end == len(tags) or end - start >= PIECE and tags[end - 1] == tags[end] == OUTSIDE or (
+                            end - start >= 10 * PIECE and tags[end] != INSIDE):
+                        out["features"].append(rows[start:end].ravel().tolist())
+                        out["tags"].append(tags[start:end])
+                        start = end
             yield pa.RecordBatch.from_pydict(out, pa.schema({"features": pa.list_(pa.int32()), "tags": pa.list_(pa.int32())}))
 
-    table = (coded.where(uniform("secrets", id_column) < share).select(text_column)
+    table = (docs.where(uniform("secrets", id_column) < share).select(text_column)
              .mapInArrow(examples, "features array<int>, tags array<int>")
-             .groupBy("features", "tags").agg(F.count(F.lit(1)).alias("n")).where(F.size("tags") <= 40)
-             .orderBy(F.desc("n"), "features", "tags").limit(5_000).collect())
-    return fit_tagger([(np.array(r["features"]).reshape(-1, 4), np.array(r["tags"])) for r in table])
+             .groupBy("features", "tags").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.desc("n"), "features", "tags").collect())
+    return fit_tagger([(np.array(r["features"]).reshape(-1, 4), np.array(r["tags"]), r["n"]) for r in table])
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
