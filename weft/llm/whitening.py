@@ -58,7 +58,8 @@ class Moments:
     scatter: list[list[int]]
 
     def covariance(self) -> np.ndarray:
-        return np.array([[float(Fraction(v, self.n ** 2)) for v in row] for row in self.scatter]).reshape(len(self.sums), -1)
+        size = len(self.sums)
+        return np.array([[float(Fraction(v, self.n ** 2)) for v in row] for row in self.scatter]).reshape(size, size)
 
 
 def moments(vectors: DataFrame) -> Moments:
