@@ -72,4 +72,4 @@ def test_odd_documents(spark, odd_documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
     kept = simhash.deduplicate_stage(spark, odd_documents, "")
     assert kept.columns == odd_documents.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 6, 7]
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [1, 2, 6, 7, None]

@@ -64,12 +64,16 @@ class LanguageModel:
     codes: np.ndarray
     weights: np.ndarray
 
+    def losses(self, text: str) -> np.ndarray:
+        """What each language's codeword loses against the classifiers' margins."""
+        margins = np.append(profile(text), np.float32(1)) @ self.weights
+        return np.logaddexp(0, -self.codes * margins).sum(axis=1)
+
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """``(language, score, ambiguous)``; ``und`` with score 0 for a text without letters."""
         if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, False
-        margins = np.append(profile(text), np.float32(1)) @ self.weights
-        losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)
+        losses = self.losses(text)
         shares = np.exp(losses.min() - losses)
         shares /= shares.sum()
         best = int(np.argmax(shares))
@@ -89,18 +93,19 @@ def _fit_bits(x: np.ndarray, y: np.ndarray, steps: int = 150, penalty: float = 1
     return weights
 
 
-def fit(labelled: DataFrame, rows_per_language: int = 400, text_column: str = "text", language_column: str = "lang",
+def fit(labelled: DataFrame, rows_per_language: int = 400, rows: int = 4_000, text_column: str = "text", language_column: str = "lang",
         id_column: str = "doc_id") -> LanguageModel:
     """Learn from about ``rows_per_language`` rows of each language, drawn by a hash of the id.
 
-    Rows with a null text, language or id are not used. Only n-gram profiles of fixed size reach the driver.
+    With many languages each gives fewer, so that about ``rows`` are drawn at most. Rows with a null text, language or id are not used. Only n-gram profiles of fixed size reach the driver.
     """
     usable = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull() & F.col(id_column).isNotNull())
     counts = {r[0]: r[1] for r in usable.groupBy(language_column).count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS + 1, 0)))
-    share = F.create_map(*[F.lit(v) for k in languages for v in (k, rows_per_language / counts[k])])[F.col(language_column)]
+    wanted = min(rows_per_language, rows / len(languages))
+    share = F.create_map(*[F.lit(v) for k in languages for v in (k, wanted / counts[k])])[F.col(language_column)]
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,13 +153,23 @@ def identify_languages_job(spark: SparkSession, root: str) -> DataFrame:
     return identify(docs, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def identified_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents whose text is in a language that can be told; those without any letters go."""
+def identified_stage(spark: SparkSession, docs: DataFrame, root: str, doubt: float = 0.001) -> DataFrame:
+    """The documents whose text is in one of the languages that ``lang`` names.
+
+    Texts without letters go, and so do those that fit every codeword worse than all but the share ``doubt`` of the
+    documents with a ``lang``. Where nothing can be learned, for want of a ``lang``, every text with letters stays;
+    with a single language there is nothing to tell apart, and they stay as well.
+    """
     model = fit(docs.where(~_held_out()))
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def told(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.predict(t)[0] != UNDETERMINED).astype(bool)
+    @F.pandas_udf("double")
+    def least_loss(texts: pd.Series) -> pd.Series:
+        several = len(shared.value.languages) > 1
+        return texts.map(lambda t: (float(shared.value.losses(t).min()) if several else 0.0) if t and has_letter(t) else None).astype(float)
 
-    return docs.where(told("text"))
+    loss = least_loss("text")
+    limit = None
+    if len(model.languages) > 1:
+        limit = docs.where("lang is not null").agg(F.percentile_approx(loss, 1 - doubt, 100_000)).first()[0]
+    return docs.where(loss.isNotNull() if limit is None else loss <= limit)

@@ -169,7 +169,7 @@ def connect(links: DataFrame) -> DataFrame:
     """``(id, root)`` for every id in ``links`` (a, b): the lowest id reachable from it.
 
     Each round points every id at its lowest neighbour, follows the pointers to their ends, and
-    keeps only the links between different ends. Every component at least halves in a round.
+    keeps only the links between different ends, until none is left.
     Each step is written out, so the joins on much-linked ids can be split at run time.
     """
     rounds = []
@@ -225,6 +225,11 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicate_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with one of each near-duplicate group kept: the one with the lowest id."""
+    """The documents with one of each near-duplicate group kept: the one with the lowest id.
+
+    Ids name documents: of rows that share an id one is kept, whatever their texts. Documents
+    without an id can't be named in a group, so all of them stay.
+    """
     kept = near_duplicates(docs).where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(written(kept, "kept-documents"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    named = docs.join(written(kept, "kept-documents"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return named.unionByName(docs.where("doc_id is null"))
