@@ -16,6 +16,7 @@ from ..functions.columns import MONEY, exact_sum, money, norm, round_half_up
 from ..operators import allocation as alloc
 from ..operators import relational as rel
 from ..session import work_dir
+from ..sources.keyed import KeyedTable
 from ..sources.tables import Tables
 
 ORDER_COLUMNS = ["order_id", "status", "start_date", "end_date", "patron_id", "tailor_id", "model_id", "updated_at"]
@@ -41,8 +42,10 @@ def order_current_state(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
     return rel.upsert_latest(stored.select(*ORDER_COLUMNS), feed, "order_id", "updated_at")
 
 
-def order_current_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return order_current_state(None, Tables(spark, root).tailoring_orders)
+def order_current_state_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the feed into the current-state table stored at ``path`` (without one, in a new work folder)."""
+    table = KeyedTable(spark, path or work_dir(spark, "current-orders"), "order_id")
+    return table.merge(Tables(spark, root).tailoring_orders, order_current_state)
 
 
 ORDER_CURRENT_STATE_SQL = """
@@ -426,7 +429,7 @@ FROM debts GROUP BY ALL HAVING sum(owed) > 0 ORDER BY total DESC, patron_id
 def fabric_requirements(orders: DataFrame, uses: DataFrame, fabrics: DataFrame) -> DataFrame:
     """Purchase list: metres of each fabric that unfinished orders still need against stock, largest
     shortage first. Fabric that the client brings is left out; fabrics nobody needs show 0."""
-    open_orders = current_orders(orders).where("status != 'completed'").select("order_id")
+    open_orders = current_orders(orders).where("NOT status <=> 'completed'").select("order_id")
     needs = (uses.where("client_fabric_data IS NULL AND fabric_id IS NOT NULL").join(open_orders, "order_id").groupBy("fabric_id")
              .agg(F.sum(F.coalesce("fabric_consume", F.lit(0.0))).alias("_needed"), F.countDistinct("order_id").alias("_orders")))
     needed = F.coalesce("_needed", F.lit(0.0))
@@ -444,7 +447,7 @@ def fabric_requirements_job(spark: SparkSession, root: str) -> DataFrame:
 FABRIC_REQUIREMENTS_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, needs AS (
   SELECT fabric_id, sum(coalesce(fabric_consume, 0)) AS needed, count(DISTINCT order_id) AS orders
-  FROM material_uses JOIN cur USING (order_id) WHERE status <> 'completed' AND client_fabric_data IS NULL GROUP BY 1
+  FROM material_uses JOIN cur USING (order_id) WHERE status IS DISTINCT FROM 'completed' AND client_fabric_data IS NULL GROUP BY 1
 )
 SELECT fabric_id, name, coalesce(needed, 0) AS needed, coalesce(orders, 0), amount,
        greatest(coalesce(needed, 0) - amount, 0) AS shortage
@@ -469,12 +472,10 @@ def order_history(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
         "patron_id", "tailor_id", "model_id")
 
 
-def order_history_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the whole feed's history in a new table and return it. A later batch is merged by passing
-    the stored table to ``order_history`` and writing the result beside it."""
-    folder = work_dir(spark, "order-history")
-    order_history(None, Tables(spark, root).tailoring_orders).write.parquet(folder)
-    return spark.read.parquet(folder)
+def order_history_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the feed into the history table stored at ``path`` (without one, in a new work folder)."""
+    table = KeyedTable(spark, path or work_dir(spark, "order-history"), "order_id")
+    return table.merge(Tables(spark, root).tailoring_orders, order_history)
 
 
 ORDER_HISTORY_SQL = """
