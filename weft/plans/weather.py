@@ -692,8 +692,10 @@ FROM ({LAG_WINDOWS_SQL})
 # -- condition classifier ----------------------------------------------------------------------
 
 def classifier_rows(rd: DataFrame) -> tuple[DataFrame, int]:
-    """Readings with all five features and a label: scaled features (fitted on training rows),
-    the encoded label and the holdout flag. Returns the rows and the class count."""
+    """Readings with all five features and a label: ``doc_id``, scaled features (fitted on training rows),
+    the encoded label and the holdout flag. Returns the rows and the class count.
+
+    Features are rounded to nine decimals: the last bits of their means depend on the order of summation."""
     complete = rd.where(F.col("label").isNotNull())
     for c in FEATURES:
         complete = complete.where(F.col(c).isNotNull())
@@ -704,15 +706,14 @@ def classifier_rows(rd: DataFrame) -> tuple[DataFrame, int]:
     n_classes = codes.agg(F.max("label_index")).first()[0] + 1
     rows = (z.join(codes.select("doc_id", F.col("label_index").alias("label")), "doc_id")
             .join(split.select("doc_id", (F.col("split") == "train").alias("is_train")), "doc_id")
-            .select(F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"), "label", "is_train"))
+            .select("doc_id", F.array(*[F.round(F.col(c).cast("double"), 9) for c in FEATURES]).alias("features"), "label", "is_train"))
     return rows, n_classes
 
 
-def train_classifier_job(spark: SparkSession, root: str) -> DataFrame:
+def train_classifier_job(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Loss and validation accuracy per epoch of the condition classifier under three optimisers."""
-
     rows, n_classes = classifier_rows(readings(Tables(spark, root).observations))
-    return training.train_classifier(rows, len(FEATURES), n_classes)
+    return training.train_classifier(rows, len(FEATURES), n_classes, seed=seed, key="doc_id")
 
 
 def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
