@@ -29,23 +29,46 @@ def _simple_undirected(edges: DataFrame) -> DataFrame:
 
 # -- reachability and distances --------------------------------------------------------------
 
+def _with_shortcuts(step: DataFrame, growth: float = 4.0) -> DataFrame:
+    """Steps ``(g, _at, _to, _w)`` and, beside them, the lightest walks of 2, 4, 8... steps.
+
+    With them a search crosses a long thin graph (a chain, a ring, a route network) in a number of rounds that
+    grows with the logarithm of its length. Walks are only doubled while joining them gives at most ``growth``
+    times as many rows as there are steps, so a well-connected graph, which needs few rounds, gets none.
+    """
+    steps = step.count()
+    found, power, length = [step], step, 1
+    vertices = step.select("g", "_at").unionByName(step.select("g", F.col("_to").alias("_at"))).distinct().count()
+    while 2 * length < vertices:
+        out = power.groupBy("g", F.col("_at").alias("_v")).agg(F.count(F.lit(1)).alias("_out"))
+        into = power.groupBy("g", F.col("_to").alias("_v")).agg(F.count(F.lit(1)).alias("_in"))
+        walks = out.join(into, ["g", "_v"]).agg(F.sum(F.col("_out") * F.col("_in"))).first()[0]
+        if not walks or walks > growth * steps:
+            break
+        onward = power.select("g", F.col("_at").alias("_via"), F.col("_to").alias("_end"), F.col("_w").alias("_more"))
+        power = cut_lineage(power.withColumnRenamed("_to", "_via").join(onward, ["g", "_via"])
+                            .groupBy("g", "_at", F.col("_end").alias("_to")).agg(F.min(F.col("_w") + F.col("_more")).alias("_w")))
+        found.append(power)
+        length *= 2
+    return reduce(DataFrame.unionByName, found)
+
+
 def closure(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Reflexive transitive closure from each source: ``(g, src, dst)`` for every reachable dst.
 
     Semi-naive: only pairs found in the last round are extended, and pairs already seen are
-    removed with an anti join, so cycles end the loop.
+    removed with an anti join, so cycles end the loop. Each round writes its new pairs alone.
     """
-    step = cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")).distinct())
-    reach = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
-    frontier = reach
+    step = _with_shortcuts(cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to"), F.lit(1).alias("_w"))
+                                       .distinct())).select("g", F.col("_at").alias("dst"), "_to")
+    frontier = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
+    reach = frontier
     while True:
-        nxt = (frontier.join(step.withColumnRenamed("_at", "dst"), ["g", "dst"])
-               .select("g", "src", F.col("_to").alias("dst")).distinct())
-        new = cut_lineage(nxt.join(reach, ["g", "src", "dst"], "left_anti"))
-        if new.isEmpty():
+        nxt = frontier.join(step, ["g", "dst"]).select("g", "src", F.col("_to").alias("dst")).distinct()
+        frontier = cut_lineage(nxt.join(reach, ["g", "src", "dst"], "left_anti"))
+        if frontier.isEmpty():
             return reach
-        reach = cut_lineage(reach.unionByName(new))
-        frontier = new
+        reach = reach.unionByName(frontier)
 
 
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -57,13 +80,13 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     lowest = edges.agg(F.min("weight")).first()[0]
     if lowest is not None and lowest < 0:
         raise ValueError("negative edge weight")
-    step = cut_lineage(edges.groupBy("g", F.col("src").alias("_at"), F.col("dst").alias("_to"))
-                       .agg(F.min("weight").alias("_w")))
+    step = _with_shortcuts(cut_lineage(edges.groupBy("g", F.col("src").alias("_at"), F.col("dst").alias("_to"))
+                                       .agg(F.min("weight").alias("_w")))).withColumnRenamed("_at", "dst")
     dist = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst"),
                                       F.lit(0).cast("long").alias("distance")).distinct())
     changed = dist
     while True:
-        cand = (changed.join(step.withColumnRenamed("_at", "dst"), ["g", "dst"])
+        cand = (changed.join(step, ["g", "dst"])
                 .select("g", "src", F.col("_to").alias("dst"), (F.col("distance") + F.col("_w")).alias("distance"))
                 .groupBy("g", "src", "dst").agg(F.min("distance").alias("distance")))
         old = dist.select("g", "src", "dst", F.col("distance").alias("_old"))
@@ -77,34 +100,42 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
         changed = improved
 
 
-def hop_statistics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def hop_statistics(vertices: DataFrame, edges: DataFrame, blocks_at_once: int = 1024) -> DataFrame:
     """Per graph, over unordered pairs of distinct connected vertices of the undirected graph:
     ``diameter`` (longest shortest path in hops), ``mean_length`` and ``pairs``.
 
-    Breadth-first search from every vertex at once. A new layer can only meet the two before it,
-    so those are all that is kept, beside one count of pairs per distance.
+    Breadth-first search from 64 sources at a time: each vertex keeps one bit per source in a long, and
+    neighbours' bits are merged by OR, so no pair of vertices is ever a row. A new layer can only meet the two
+    before it, which are all that is kept. ``blocks_at_once`` blocks of 64 sources share a pass; this bounds
+    what a round writes to that number of rows per vertex.
     """
-    adj = cut_lineage(both_directions(_simple_undirected(edges))
-                      .select("g", F.col("src").alias("_at"), F.col("dst").alias("_to")))
-    starts = adj.select("g", F.col("_at").alias("src")).distinct()
-    layer = cut_lineage(starts.select("g", "src", F.col("src").alias("dst")))
-    previous, layers = layer, []
-    for hops in count(1):
-        nxt = (layer.join(adj.withColumnRenamed("_at", "dst"), ["g", "dst"])
-               .select("g", "src", F.col("_to").alias("dst")).distinct())
-        near = layer.unionByName(previous)
-        previous, layer = layer, cut_lineage(nxt.join(near, ["g", "src", "dst"], "left_anti"))
-        if layer.isEmpty():
-            break
-        layers.append(cut_lineage(layer.where(F.col("src") < F.col("dst")).groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-                                  .withColumn("d", F.lit(hops))))
+    adj = cut_lineage(both_directions(_simple_undirected(edges)).select("g", F.col("src").alias("v"), F.col("dst").alias("_to")))
+    place = F.col("_pos") - 1
+    starts = cut_lineage(number_rows(adj.select("g", "v").distinct(), ["g", "v"], name="_pos")
+                         .select("g", "v", F.floor(place / 64).alias("block"), (place % 64).cast("int").alias("_bit"))
+                         .select("g", "v", "block", F.expr("shiftleft(1L, _bit)").alias("bits")))
+    layers = []
+    for first in range(0, (starts.agg(F.max("block")).first()[0] or 0) + 1, blocks_at_once):
+        layer = starts.where(F.col("block").between(first, first + blocks_at_once - 1))
+        seen = layer
+        for hops in count(1):
+            spread = (layer.join(adj, ["g", "v"]).groupBy("g", "block", F.col("_to").alias("v")).agg(F.bit_or("bits").alias("bits")))
+            met = F.bit_or(F.when(F.col("_new"), F.lit(0)).otherwise(F.col("bits")))
+            merged = (spread.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False)))
+                      .groupBy("g", "block", "v").agg(F.bit_or(F.when(F.col("_new"), F.col("bits")).otherwise(0))
+                                                      .bitwiseAND(F.bitwise_not(met)).alias("bits")))
+            previous, layer = layer, cut_lineage(merged.where("bits != 0").select("g", "v", "block", "bits"))
+            if layer.isEmpty():
+                break
+            seen = layer.unionByName(previous)
+            layers.append(cut_lineage(layer.groupBy("g").agg(F.sum(F.bit_count("bits")).alias("n")).withColumn("d", F.lit(hops))))
     graphs = vertices.select("g").distinct()
     if not layers:
         return graphs.select("g", F.lit(None).cast("long").alias("diameter"), F.lit(None).cast("double").alias("mean_length"),
                              F.lit(0).cast("long").alias("pairs"))
     stats = reduce(DataFrame.unionByName, layers).groupBy("g").agg(
         F.max("d").cast("long").alias("diameter"), (F.sum(F.col("d") * F.col("n")) / F.sum("n")).alias("mean_length"),
-        F.sum("n").alias("pairs"))
+        (F.sum("n") / 2).cast("long").alias("pairs"))  # either end of a pair is once a source
     return (graphs.join(stats, "g", "left")
             .select("g", "diameter", "mean_length", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")))
 

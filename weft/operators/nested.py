@@ -76,7 +76,9 @@ def conform(df: DataFrame, target: Sequence[tuple[str, str]], rounded: Sequence[
             value = F.round(exact, dt.scale).try_cast(type_str)
             bad = src.isNotNull() & (exact.isNull() | value.isNull())
             if name not in rounded:
-                bad = bad | (value != exact)
+                # a double with more than twelve decimals is told by casting back
+                number = df.schema[name].dataType.typeName() in ("float", "double", "decimal")
+                bad = bad | ((value.cast(df.schema[name].dataType) != src) if number else (value != exact))
         else:
             value = src.try_cast(type_str)
             bad = src.isNotNull() & value.isNull()
