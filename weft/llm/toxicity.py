@@ -204,7 +204,9 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 1_000, id_column: str
     marked = labels.where(F.col(label_column).isin(0, 1)).select(id_column, (F.col(label_column) == 1).alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     shares = {kind: min(1.0, wanted / max(sizes.get(kind, 0), 1)) for kind, wanted in ((True, rows), (False, 2 * rows))}
-    drawn = marked.where(uniform("toxicity", id_column) < F.when(F.col("toxic"), shares[True]).otherwise(shares[False]))
+    # stored first, so that its size is known and the texts are not shuffled for it
+    drawn = written(marked.where(uniform("toxicity", id_column) < F.when(F.col("toxic"), shares[True]).otherwise(shares[False])),
+                    "toxicity-labels")
     sample = written(docs.select(id_column, _lowered(text_column).alias("text")).join(drawn, id_column)
                      .select("text", "toxic"), "toxicity-sample")
     dictionaries = train_dictionaries(sample)
