@@ -14,7 +14,7 @@ import pytest
 from weft.session import build_session
 
 TABLES = ["patrons", "tailors", "garment_models", "fabrics", "tailoring_orders", "order_costs", "material_uses",
-          "performances", "cast_roles", "spectators", "tickets", "observations", "customer", "nation", "region",
+          "performances", "cast_roles", "spectators", "tickets", "observations", "http_exchanges", "customer", "nation", "region",
           "supplier", "part", "orders", "lineitem", "events", "embeddings", "labels"]
 
 

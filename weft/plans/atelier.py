@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, exact_sum, money, norm, round_half_up
 from ..operators import allocation as alloc
 from ..operators import relational as rel
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources.keyed import KeyedTable
 from ..sources.tables import Tables
 
@@ -486,6 +486,71 @@ WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)
 """
 
 
+def person_ids(patrons: DataFrame) -> DataFrame:
+    """``(patron_id, person_id)``: the lowest id of the patrons with the same name and phone.
+
+    Case and spare spaces in names don't count; of phones only digits do, and a leading 8 equals a leading 7. A
+    patron without a name or without digits in the phone is a person alone.
+    """
+    name = F.lower(F.trim(F.regexp_replace("full_name", " +", " ")))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    keys = patrons.select("patron_id", name.alias("_name"), F.regexp_replace(digits, "^8", "7").alias("_phone"))
+    known = keys.where("_phone <> '' AND _name IS NOT NULL")
+    lowest = known.groupBy("_name", "_phone").agg(F.min("patron_id").alias("_lowest"))
+    return (keys.join(lowest, ["_name", "_phone"], "left")
+            .select("patron_id", F.coalesce("_lowest", "patron_id").alias("person_id")))
+
+
+def merge_patrons(patrons: DataFrame, orders: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per person of ``people`` (see ``person_ids``), with the ids merged into it and its orders.
+
+    Name and phone are those of the lowest id; address, email and registration date come from the lowest id that
+    has them. Orders count at their latest row.
+    """
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("patron_id"))).alias(c)
+    merged = patrons.join(people, "patron_id").groupBy("person_id").agg(
+        F.min_by("full_name", "patron_id").alias("full_name"), F.min_by("phone", "patron_id").alias("phone"),
+        first("address"), first("email"), first("registered_on"),
+        F.array_sort(F.collect_list(F.when(F.col("patron_id") != F.col("person_id"), F.col("patron_id")))).alias("merged_ids"))
+    # orders are added up per patron first, so one patron with a large share of them is no hot key
+    counts = (current_orders(orders).groupBy("patron_id").agg(F.count(F.lit(1)).alias("_n")).join(people, "patron_id")
+              .groupBy("person_id").agg(F.sum("_n").alias("_orders")))
+    return merged.join(counts, "person_id", "left").select(
+        F.col("person_id").alias("patron_id"), "full_name", "phone", "address", "email", "registered_on", "merged_ids",
+        F.coalesce("_orders", F.lit(0)).cast("long").alias("order_count"))
+
+
+def move_orders(orders: DataFrame, people: DataFrame) -> DataFrame:
+    """The order feed with merged patron ids replaced; orders of unknown patrons stay as they are."""
+    moved = people.where("patron_id <> person_id")
+    return (orders.join(moved, "patron_id", "left").withColumn("patron_id", F.coalesce("person_id", "patron_id"))
+            .select(*orders.columns))
+
+
+def merge_patrons_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the merged ``patrons`` and the order feed that names them to ``folder`` (without one, a new work
+    folder), and return the merged patrons."""
+    t, folder = Tables(spark, root), folder or work_dir(spark, "merged-patrons")
+    people = cut_lineage(person_ids(t.patrons))
+    merge_patrons(t.patrons, t.tailoring_orders, people).write.parquet(f"{folder}/patrons.parquet")
+    move_orders(t.tailoring_orders, people).write.parquet(f"{folder}/tailoring_orders.parquet")
+    return spark.read.parquet(f"{folder}/patrons.parquet")
+
+
+MERGE_PATRONS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, keyed AS (
+  SELECT *, lower(trim(regexp_replace(full_name, ' +', ' ', 'g'))) AS n,
+         regexp_replace(nullif(regexp_replace(phone, '[^0-9]', '', 'g'), ''), '^8', '7') AS p FROM patrons
+), people AS (
+  SELECT *, CASE WHEN n IS NULL OR p IS NULL THEN patron_id ELSE min(patron_id) OVER (PARTITION BY n, p) END AS person FROM keyed
+), placed AS (SELECT person, count(*) AS orders FROM cur JOIN people USING (patron_id) GROUP BY person)
+SELECT person, arg_min(full_name, patron_id), arg_min_null(phone, patron_id), arg_min(address, patron_id), arg_min(email, patron_id),
+       arg_min(registered_on, patron_id), coalesce(list(patron_id ORDER BY patron_id) FILTER (patron_id <> person), []),
+       coalesce(any_value(orders), 0)
+FROM people LEFT JOIN placed USING (person) GROUP BY person
+"""
+
+
 # -- budget allocation ---------------------------------------------------------------------
 
 BUDGET_UNITS = 7

@@ -827,3 +827,61 @@ WITH {READINGS_CTE}, m AS (
 )
 SELECT *, avg(mean_c) OVER w, mean_c - avg(mean_c) OVER w FROM m WINDOW w AS (PARTITION BY id, month(month))
 """
+
+
+# -- transfer quotes ---------------------------------------------------------------------------
+
+def transfer_quotes(answers: DataFrame) -> DataFrame:
+    """Flat route quotes from answered transfer requests (``request_id``, ``status``, ``response``).
+
+    One row per element of the answer's top-level list ``routes``; answers with another status than 200, that aren't
+    valid JSON or have no such list give none. A field that is absent, null or of another JSON type is null. ``cheapest``
+    marks the lowest price of a request for a destination, ties included; quotes without a destination compare
+    with each other.
+    """
+    answer = F.try_parse_json("response")
+    routes = F.try_variant_get(answer, "$.routes", "array<variant>")
+    is_list = F.schema_of_variant(F.try_variant_get(answer, "$.routes", "variant")).startswith("ARRAY")
+    # a number is not text, and text is not a number
+    of_kind = lambda v, path, type_, kinds: F.when(
+        F.regexp_like(F.schema_of_variant(F.try_variant_get(v, path, "variant")), F.lit(f"^({kinds})")),
+        F.try_variant_get(v, path, type_))
+    numbers = "BIGINT|DECIMAL|DOUBLE"
+    quotes = (answers.where("status = 200").select("request_id", answer.alias("answer"), F.when(is_list, routes).alias("routes"))
+              .select("request_id", "answer", F.posexplode("routes").alias("position", "route"))
+              .select("request_id", "position", of_kind("answer", "$.dispatchDate", "string", "STRING").try_cast("date").alias("dispatch_date"),
+                      of_kind("route", "$.destinationId", "bigint", "BIGINT").alias("destination_id"),
+                      of_kind("route", "$.carrier", "string", "STRING").alias("carrier"),
+                      of_kind("route", "$.days", "int", "BIGINT").alias("days"),
+                      of_kind("route", "$.price", "double", numbers).alias("price"),
+                      of_kind("answer", "$.currency", "string", "STRING").alias("currency")))
+    lowest = F.min("price").over(Window.partitionBy("request_id", "destination_id"))
+    return quotes.withColumn("cheapest", F.coalesce(F.col("price") == lowest, F.lit(False)))
+
+
+def transfer_quotes_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the quotes as Parquet at ``path`` (without one, in a new work folder) and return them."""
+    path = path or work_dir(spark, "transfer-quotes")
+    transfer_quotes(Tables(spark, root).http_exchanges).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+TRANSFER_QUOTES_SQL = """
+WITH answers AS (
+  SELECT request_id, json(response) AS a FROM http_exchanges
+  WHERE status = 200 AND json_valid(response) AND json_type(json(response), '$.routes') = 'ARRAY'
+), quotes AS (
+  SELECT request_id, CAST(i AS INTEGER) AS position, json_extract(a, '$.routes[' || i || ']') AS r, a
+  FROM answers, LATERAL (SELECT unnest(range(CAST(json_array_length(a, '$.routes') AS BIGINT))) AS i)
+), flat AS (
+  SELECT request_id, position,
+    CASE WHEN json_type(a, '$.dispatchDate') = 'VARCHAR' THEN TRY_CAST(a->>'$.dispatchDate' AS DATE) END AS dispatch_date,
+    CASE WHEN json_type(r, '$.destinationId') LIKE '%BIGINT' THEN CAST(r->>'$.destinationId' AS BIGINT) END AS destination_id,
+    CASE WHEN json_type(r, '$.carrier') = 'VARCHAR' THEN r->>'$.carrier' END AS carrier,
+    CASE WHEN json_type(r, '$.days') LIKE '%BIGINT' THEN CAST(r->>'$.days' AS INTEGER) END AS days,
+    CASE WHEN json_type(r, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(r->>'$.price' AS DOUBLE) END AS price,
+    CASE WHEN json_type(a, '$.currency') = 'VARCHAR' THEN a->>'$.currency' END AS currency
+  FROM quotes
+)
+SELECT *, coalesce(price = min(price) OVER (PARTITION BY request_id, destination_id), false) FROM flat
+"""
