@@ -226,6 +226,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
                 if decode:
                     columns.append(pa.array(map(encoder.decode, ids), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        for cache in (encoder.compatible, encoder.piece_ids, encoder.chunk_bytes):
+            cache.clear()  # a worker goes on to other jobs, which need the memory
 
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
