@@ -174,6 +174,22 @@ def test_simple_and_rainbow_paths(spark):
     assert ga.shortest_rainbow_path(ue, mono, 0, 4).count() == 0
 
 
+@pytest.mark.parametrize("limit", [0, 1, 2, 3, 4, 7])
+def test_paths_match_brute_force(spark, limit):
+    edges = _random_graph(limit, 7, 0.4)
+    weight = {(a, b): w for a, b, w in edges}
+    expected = set()
+    for inner in range(limit):
+        for middle in itertools.permutations(range(1, 6), inner):
+            path = (0, *middle, 6)
+            if all(step in weight for step in itertools.pairwise(path)):
+                expected.add((path, len(path) - 1, sum(weight[step] for step in itertools.pairwise(path))))
+    e = _frames(spark, 7, edges)[1]
+    found = [(tuple(r["path"]), r["hops"], r["length"]) for r in ga.simple_paths(e, 0, 6, limit).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert [tuple(r)[1:] for r in ga.simple_paths(e, 2, 2, limit).collect()] == [([2], 0, 0)]
+
+
 def test_triangles_match_brute_force(spark):
     edges = _random_graph(11, 14, 0.35)
     v, e = _frames(spark, 14, edges)

@@ -249,33 +249,53 @@ def global_clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def simple_paths(edges: DataFrame, source: int, target: int, max_hops: int = 3) -> DataFrame:
     """Every directed path from source to target repeating no vertex, with at most ``max_hops`` edges.
 
-    Returns ``(g, path, hops, length)``, length being the total weight. Paths are extended one
-    edge per round and stop at the target.
+    Returns ``(g, path, hops, length)``, length being the total weight. Half-paths grow from both ends and are joined
+    where they meet, so none is longer than half the limit. A half-path is only kept while the fewest edges on to
+    the other end still fit into the limit.
     """
-    spark = edges.sparkSession
     graphs = edges.select("g").distinct()
-    start = graphs.select("g", F.array(F.lit(source).cast("long")).alias("path"), F.lit(source).cast("long").alias("last"),
-                          F.lit(0).alias("hops"), F.lit(0).cast("long").alias("length"))
-    if source == target:
-        return start.select("g", "path", "hops", "length")
-    step = cut_lineage(edges.select("g", F.col("src").alias("last"), F.col("dst").alias("_to"),
-                                    F.col("weight").alias("_w")))
-    frontier = cut_lineage(start)
-    found = None
-    for _ in range(max_hops):
-        nxt = (frontier.join(step, ["g", "last"])
-               .where(~F.array_contains("path", F.col("_to")))
-               .select("g", F.concat("path", F.array("_to")).alias("path"), F.col("_to").alias("last"),
-                       (F.col("hops") + 1).alias("hops"), (F.col("length") + F.col("_w")).alias("length")))
-        nxt = cut_lineage(nxt)
-        done = nxt.where(F.col("last") == target)
-        found = done if found is None else found.unionByName(done)
-        frontier = nxt.where(F.col("last") != target)
+    if source == target or max_hops < 1:
+        alone = graphs if source == target else graphs.where("false")
+        return alone.select("g", F.array(F.lit(source).cast("long")).alias("path"), F.lit(0).alias("hops"), F.lit(0).cast("long").alias("length"))
+    onward = cut_lineage(edges.select("g", F.col("src").alias("last"), F.col("dst").alias("_to"), F.col("weight").alias("_w")))
+    backward = onward.select("g", F.col("_to").alias("last"), F.col("last").alias("_to"), "_w")
+    to_target = _fewest_edges(graphs, backward, target, max_hops - 1)
+    from_source = _fewest_edges(graphs, onward, source, max_hops - 1)
+    heads = _half_paths(graphs, onward, source, to_target, (max_hops + 1) // 2, max_hops)
+    tails = _half_paths(graphs, backward, target, from_source, max_hops // 2, max_hops)
+    # a path is cut once: in the middle, or one edge beyond it
+    tails = tails.select("g", "last", F.col("path").alias("_tail"), F.col("length").alias("_rest"))
+    halves, rest = F.size("path") - F.size("_tail"), F.slice(F.reverse("_tail"), 2, F.greatest(F.size("_tail") - 1, F.lit(0)))
+    return (heads.join(tails, ["g", "last"])
+            .where(halves.isin(0, 1) & ~F.arrays_overlap("path", rest))
+            .select("g", F.concat("path", rest).alias("path"), (F.col("length") + F.col("_rest")).cast("long").alias("length"))
+            .select("g", "path", (F.size("path") - 1).alias("hops"), "length"))
+
+
+def _fewest_edges(graphs: DataFrame, step: DataFrame, start: int, limit: int) -> DataFrame:
+    """``(g, last, away)``: the fewest steps from ``start`` to every vertex within ``limit`` steps."""
+    seen = frontier = graphs.select("g", F.lit(start).cast("long").alias("last"), F.lit(0).alias("away"))
+    for away in range(1, limit + 1):
+        frontier = cut_lineage(frontier.join(step, ["g", "last"]).select("g", F.col("_to").alias("last")).distinct()
+                               .join(seen, ["g", "last"], "left_anti").withColumn("away", F.lit(away)))
         if frontier.isEmpty():
             break
-    if found is None:
-        found = spark.createDataFrame([], "g int, path array<bigint>, last bigint, hops int, length bigint")
-    return found.select("g", "path", F.col("hops").cast("int"), F.col("length").cast("long"))
+        seen = seen.unionByName(frontier)
+    return seen
+
+
+def _half_paths(graphs: DataFrame, step: DataFrame, start: int, away: DataFrame, longest: int, limit: int) -> DataFrame:
+    """Loop-free ``(g, path, last, length)`` of up to ``longest`` steps from ``start`` that can reach the other end within ``limit``."""
+    found = paths = graphs.select("g", F.array(F.lit(start).cast("long")).alias("path"), F.lit(start).cast("long").alias("last"),
+                                  F.lit(0).cast("long").alias("length"))
+    for hops in range(1, longest + 1):
+        near = away.where(F.col("away") <= limit - hops).select("g", F.col("last").alias("_to"))
+        paths = cut_lineage(paths.join(step.join(near, ["g", "_to"], "left_semi"), ["g", "last"])
+                            .where(~F.array_contains("path", F.col("_to")))
+                            .select("g", F.concat("path", F.array("_to")).alias("path"), F.col("_to").alias("last"),
+                                    (F.col("length") + F.col("_w")).alias("length")))
+        found = found.unionByName(paths)
+    return found
 
 
 def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, target: int) -> DataFrame:
