@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from weft.plans import weather
+from weft.sources.keyed import KeyedTable
 from weft.streaming.observations import ObservationIngest, land_documents
 
 from .conftest import assert_same, compare_with_sql, data_root, rows_of
@@ -53,3 +54,18 @@ def test_restart_and_late_landings(spark):
     assert_same(rows_of(ingest.table_rows().select(*cols)), rows_of(ingest.rows().select(*cols)))
     bad = obs.where(F.col("cod").isNull() | (F.col("cod") != 200)).select("doc_id").distinct().count()
     assert spark.read.parquet(ingest.quarantine_path).select("doc_id").distinct().count() == bad
+
+
+def test_runs_keep_no_state_and_replays_add_nothing(spark):
+    documents = spark.read.parquet(f"{data_root('odd')}/observations.parquet")
+    ingest = _pipeline(spark)
+    for part in range(3):
+        land_documents(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) <= part), ingest.landing)
+        ingest.run(timeout_seconds=300)
+    assert not os.path.exists(os.path.join(ingest.checkpoint, "state"))
+    before = rows_of(ingest.rows())
+    assert ingest.rows().select("doc_id", "weather_pos").distinct().count() == len(before)
+    last = max(int(name.split("=")[1]) for name in os.listdir(ingest.rows_path) if name.startswith("batch="))
+    own = KeyedTable(spark, f"{ingest.output}/seen", "doc_id").rows().where(F.col("batch") == last)
+    ingest._write_batch(documents.join(own, "doc_id", "left_semi").select(*documents.columns), last)  # as after a failure
+    assert_same(rows_of(ingest.rows()), before)

@@ -63,6 +63,15 @@ class KeyedTable:
         """The table's rows, or None while it has none."""
         return self._read(self.ranges())
 
+    def rows_near(self, batch: DataFrame) -> DataFrame | None:
+        """The stored rows of the ranges that hold keys of ``batch``, or None while the table has no rows."""
+        present = self.ranges()
+        if not present:
+            return None
+        touched = [r[0] for r in batch.select(self._range().alias("range")).distinct().collect()]
+        rows = self._read({n: present[n] for n in touched if n in present})
+        return self._read(dict(list(present.items())[:1])).where("false") if rows is None else rows
+
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
         """Merge ``batch`` and return the table's rows.
 
@@ -70,13 +79,7 @@ class KeyedTable:
         has no rows) and the batch. It must treat every key by itself. Ranges whose rows come out equal are not written, so
         merging the same batch twice changes no file.
         """
-        present, in_range = self.ranges(), self._range()
-        stored = None
-        if present:
-            touched = [r[0] for r in batch.select(in_range.alias("range")).distinct().collect()]
-            stored = self._read({n: present[n] for n in touched if n in present})
-            if stored is None:
-                stored = self._read(dict(list(present.items())[:1])).where("false")
+        stored, in_range = self.rows_near(batch), self._range()
         merged = combine(stored, batch).withColumn("range", in_range)
         changed = None  # without stored rows every range is new
         if stored is not None:

@@ -1,8 +1,9 @@
 """Incremental ingestion of landed weather documents with Structured Streaming.
 
-Landed documents (JSON lines) are read as a file stream with the fixed nested schema. A
-stateful ``dropDuplicates`` on ``doc_id`` (kept in the checkpoint) makes every document count
-once, however often it is re-landed and across stops and restarts. Each micro-batch then
+Landed documents (JSON lines) are read as a file stream with the fixed nested schema. The ids of
+processed documents are kept in a stored table, in ranges of ids, so every document counts once, however
+often it is re-landed and across stops and restarts. A micro-batch reads only the ranges that its own
+ids fall into; the stream itself keeps no state that would grow with the feed. Each micro-batch then
 
 * sends documents whose ``cod`` is not 200 to the quarantine folder,
 * flattens, explodes, converts and conforms the rest to the typed flat rows (the same steps as
@@ -12,7 +13,8 @@ once, however often it is re-landed and across stops and restarts. Each micro-ba
 
 ``foreachBatch`` may replay a micro-batch after a failure, so every write of batch N goes to
 places owned by batch N only (folder ``batch=N`` and table partition ``ingest_batch = N``) and
-overwrites them: a replay rewrites the same rows instead of adding copies.
+overwrites them: a replay rewrites the same rows instead of adding copies. Each id is stored with the
+batch that brought it, so a replay takes its own documents for new again.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 from ..operators import nested
 from ..plans.weather import OBSERVATION_SCHEMA, ROUNDED, TARGET, flat_readings
 from ..sources.files import JSON_TIME
+from ..sources.keyed import KeyedTable
 
 FLAT_COLUMNS = [("doc_id", "bigint"), ("weather_pos", "int"), *TARGET]
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def land_documents(obs: DataFrame, landing: str) -> None:
@@ -75,16 +77,11 @@ class ObservationIngest:
 
     def run(self, timeout_seconds: float | None = None) -> None:
         """Process every document landed since the last run, then stop."""
-        conf = self.spark.conf
-        if conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-            # the seen doc_ids grow with the feed; RocksDB keeps them on local disk, not the heap
-            conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         self.create_table()
         reader = self.spark.readStream.schema(OBSERVATION_SCHEMA).option("timestampFormat", JSON_TIME)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        fresh = reader.json(self.landing).dropDuplicates(["doc_id"])
-        query = (fresh.writeStream.foreachBatch(self._write_batch)
+        query = (reader.json(self.landing).writeStream.foreachBatch(self._write_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         if timeout_seconds is None:
@@ -97,7 +94,8 @@ class ObservationIngest:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        docs = batch.persist()
+        seen = KeyedTable(spark, f"{self.output}/seen", "doc_id")
+        docs = self._unseen(batch, seen.rows_near(batch), batch_id).persist()
         try:
             bad = docs.where(F.col("cod").isNull() | (F.col("cod") != 200))
             bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
@@ -111,9 +109,21 @@ class ObservationIngest:
             spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (ingest_batch = {int(batch_id)}) "
                       f"SELECT {cols} FROM {view}")
             spark.catalog.dropTempView(view)
+            ids = docs.select("doc_id", F.lit(batch_id).cast("long").alias("batch"))
+            seen.merge(ids, lambda stored, new: new if stored is None else
+                       stored.unionByName(new).groupBy("doc_id").agg(F.min("batch").alias("batch")))
         finally:
             docs.unpersist()
 
+    @staticmethod
+    def _unseen(batch: DataFrame, seen: DataFrame | None, batch_id: int) -> DataFrame:
+        """One row per document of the batch that no earlier batch brought; documents without an id count as one."""
+        docs = batch.dropDuplicates(["doc_id"])
+        if seen is None:
+            return docs
+        earlier = seen.where(F.col("batch") < batch_id).select(F.col("doc_id").alias("_seen"))
+        return docs.join(earlier, F.col("doc_id").eqNullSafe(F.col("_seen")), "left_anti")
+
     def rows(self) -> DataFrame:
         """The flat rows written so far, ``doc_id, weather_pos`` and the 29 typed columns."""
         names = [n for n, _ in FLAT_COLUMNS]
