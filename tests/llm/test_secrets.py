@@ -1,7 +1,9 @@
 """Secret spans; all credentials here are made up for the test."""
 
 import itertools
+import os
 import random
+import string
 
 import numpy as np
 
@@ -23,7 +25,7 @@ def test_viterbi_finds_the_best_sequence():
     draw = np.random.default_rng(1)
     tagger = secrets.SecretTagger(draw.normal(size=(len(secrets.FEATURES), 3)), draw.normal(size=(3, 3)))
     for length in (1, 2, 5):
-        rows = draw.integers(len(secrets.FEATURES), size=(length, 4))
+        rows = draw.integers(len(secrets.FEATURES), size=(length, secrets.WIDTH))
 
         def score(tags):
             path = [secrets.OUTSIDE, *tags, secrets.OUTSIDE]
@@ -36,7 +38,7 @@ def test_settled_tokens_are_outside_in_the_best_sequence():
     draw = np.random.default_rng(2)
     for _ in range(200):
         tagger = secrets.SecretTagger(draw.normal(size=(len(secrets.FEATURES), 3)) + [0, 0, 0.7], draw.normal(size=(3, 3)))
-        rows = draw.integers(len(secrets.FEATURES), size=(30, 4))
+        rows = draw.integers(len(secrets.FEATURES), size=(30, secrets.WIDTH))
         tags = [secrets.OUTSIDE] * 30
         for low, high in tagger.open_runs(rows):
             tags[low:high] = tagger.tag(rows[low:high])
@@ -74,6 +76,27 @@ def test_model_finds_secrets_of_letters_alone(spark):
     assert secrets.redact(clean, tagger) == clean
 
 
+def test_made_up_keys_in_real_documents(spark):
+    """Ten kinds of keys that no fixed pattern matches, all made up, put into documents; and documents without any."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    tagger = secrets.learn_tagger(docs)
+    draw, known = random.Random(5), string.ascii_letters + string.digits
+    code = lambda n, letters=known: "".join(draw.choices(letters, k=n))
+    kinds = [lambda: "sk_live_" + code(24), lambda: "ghp_" + code(36), lambda: "AIza" + code(35), lambda: f"xoxb-{code(11, string.digits)}-{code(24)}",
+             lambda: f"eyJ{code(30)}.{code(40)}.{code(40)}", lambda: "auth_key=" + code(16), lambda: "credential: " + code(16, string.ascii_letters),
+             lambda: "passphrase CorrectHorseBatteryStaple", lambda: code(43) + "=", lambda: "-".join(code(5, "ABCDEFGHJK23456789") for _ in range(5))]
+    texts = [r[0] for r in docs.where("length(text) > 100").select("text").orderBy("doc_id").collect()]
+    for make in kinds:
+        found = 0
+        for text in texts[:100]:
+            words, key = text.split(" ")[:40], make()
+            start = len(" ".join(words[:20])) + 1
+            spans = tagger.spans(" ".join([*words[:20], key, *words[20:]]))
+            found += any(a < start + len(key) <= b for a, _, b in spans)
+        assert found >= 90, make()
+    assert sum(any(k == 3 for _, k, _ in tagger.spans(text)) for text in texts) <= len(texts) / 1000
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     tagger = secrets.learn_tagger(odd_documents)
     found = secrets.find_secrets(odd_documents, tagger).collect()

@@ -1,14 +1,19 @@
 """Secret scans: fixed patterns, and a linear-chain conditional random field that adds to them.
 
 The field tags each token as the begin of a secret, inside one, or outside, from the token's shape,
-the roles of its neighbours and how many coded tokens the text has. It is trained on the spans that
-the patterns find, so it carries their knowledge over to secrets written in other ways. The best
-tag sequence is found by Viterbi's algorithm.
+how rare its pairs of letters are, the roles of its neighbours and how many coded tokens the text has. Texts hold few
+secrets, and those that the patterns find all look alike. So the field is trained on the patterns' spans and on
+copies of short stretches into which made-up keys of many forms are put, and also harmless strings that look
+like keys. The best tag sequence is found by Viterbi's algorithm.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import uniform
 from ..sources.tables import read_table
-from .frames import BoundedCache
+from .frames import BoundedCache, written
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -33,12 +38,15 @@ TOKEN = re.compile(r"\S+")
 # The first shape whose pattern fits a token without its surrounding punctuation.
 SHAPES = [(name, re.compile(pattern).fullmatch) for name, pattern in (
     ("keyword", rf"(?i:{KEYWORD.pattern})s?"), ("cased", r"[A-Za-z]*[a-z][A-Z][A-Za-z]*"), ("plain", r"[^0-9=]*"), ("pair", r"[^=]+=[^=]{12,}=*"), ("digits", r"\d+"), ("hex", r"[0-9a-f]+"),
-    ("capitals", r"[A-Z0-9]+"), ("dotted", r"[\d.,:/+-]+"), ("mail", r".*@.*"), ("mixed", r"[\w+/=-]+"), ("other", r".*"))]
+    ("capitals", r"[A-Z0-9]+"), ("dotted", r"[\d.,:/+-]+"), ("mail", r".*@.*"), ("mixed", r"[\w+/=-]+"), ("parts", r"[\w-]{12,}(\.[\w-]{12,})+"), ("other", r".*"))]
 ROLES = ("keyword", "sign", "coded", "plain", "edge")
 FEATURES = {name: i for i, name in enumerate([
     *(f"{shape}{size}" for shape, _ in SHAPES for size in range(5)),
-    *(f"{side}-{role}" for side in ("before", "after") for role in ROLES), "few-coded", "many-coded"])}
+    *(f"{side}-{role}" for side in ("before", "after") for role in ROLES), "few-coded", "many-coded",
+    *(f"pairs{rarity}" for rarity in range(6))])}
 BEGIN, INSIDE, OUTSIDE = range(3)
+WIDTH = 5  # features per token
+MADE_UP_WEIGHT = 10  # a made-up example counts as so many others
 PIECE = 4  # tokens that training looks at together, or more where a secret goes on
 
 
@@ -63,16 +71,38 @@ def _shape_and_role(token: str) -> int:
 _known = BoundedCache(_shape_and_role, 1 << 17)
 
 
-def features_of(text: str) -> np.ndarray:
-    """Four feature numbers per token: its shape and size, the roles before and after it, and how coded the text is."""
+# Classes of characters for pairs: a to z in either case, other letters, digits, signs, white space.
+CLASSES = 30
+CLASS = np.array([29 if chr(c).isspace() else 27 if chr(c).isdigit() else ord(chr(c).lower()) - 97 if chr(c).isalpha() else 28
+                  for c in range(128)] + [26])
+
+
+def pair_counts(text: str) -> np.ndarray:
+    """How often each class of character follows each other one."""
+    kinds = CLASS[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 128)]
+    return np.bincount(kinds[:-1] * CLASSES + kinds[1:], minlength=CLASSES ** 2)
+
+
+def pair_bits(counts: np.ndarray) -> np.ndarray:
+    """Surprise in bits of each pair, given its first character; white space aside."""
+    table = counts.reshape(CLASSES, CLASSES)[:-1, :-1] + 0.5
+    return np.pad(-np.log2(table / table.sum(axis=1, keepdims=True)), (0, 1)).ravel()
+
+
+def features_of(text: str, bits: np.ndarray) -> np.ndarray:
+    """Feature numbers per token: shape and size, the roles before and after it, how coded the text is, how rare its pairs are."""
     tokens = TOKEN.findall(text)
     both = np.fromiter((_known[t] for t in tokens), np.int64, len(tokens))
     edge = ROLES.index("edge")
     roles = np.r_[edge, both & 7, edge]
     coded = int((roles == ROLES.index("coded")).sum())
     density = FEATURES["many-coded" if 10 * coded > len(tokens) else "few-coded"]
+    rarity = np.full(len(tokens), FEATURES["pairs0"])
+    for i in np.flatnonzero((both >> 3) % 5).tolist():  # tokens of 12 characters or more
+        counts = pair_counts(tokens[i])
+        rarity[i] += 1 + min(max(int((counts @ bits) / counts.sum()) - 3, 0), 4)
     return np.stack([both >> 3, FEATURES["before-keyword"] + roles[:-2], FEATURES["after-keyword"] + roles[2:],
-                     np.full(len(tokens), density)], axis=1)
+                     np.full(len(tokens), density), rarity], axis=1)
 
 
 @dataclass
@@ -81,6 +111,7 @@ class SecretTagger:
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros((len(FEATURES), 3)))
     steps: np.ndarray = field(default_factory=lambda: np.zeros((3, 3)))
+    bits: np.ndarray = field(default_factory=lambda: pair_bits(np.zeros(CLASSES ** 2)))
 
     def __post_init__(self):
         self.steps[OUTSIDE, INSIDE] = -1e4  # a secret starts with its begin
@@ -118,7 +149,7 @@ class SecretTagger:
         """The patterns' spans and those that the model adds where no pattern matched."""
         found = pattern_spans(text)
         taken, added = list(found), []
-        rows = features_of(text)
+        rows = features_of(text, self.bits)
         runs = self.open_runs(rows)
         places = [m.span() for m in TOKEN.finditer(text)] if runs else []
         for low, high in runs:
@@ -127,20 +158,23 @@ class SecretTagger:
                     added[-1] = (added[-1][0], 3, b)
                 elif tag != OUTSIDE:
                     added.append((a, 3, b))
+        ends = np.maximum.accumulate([e for *_, e in taken] or [0])
+        starts = [s for s, *_ in taken]
         for start, kind, end in added:
-            if not any(start < e and s < end for s, _, e in taken):
+            before = bisect_left(starts, end)  # patterns' spans that start before this one ends
+            if not before or ends[before - 1] <= start:
                 found.append((start, kind, end))
         return sorted(found)
 
 
-def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 200, penalty: float = 1e-3) -> SecretTagger:
+def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 300, penalty: float = 1e-5) -> SecretTagger:
     """Maximum likelihood by the forward-backward algorithm over all pieces at once, each with its count."""
     tagger = SecretTagger()
     if not examples:
         tagger.weights[:, OUTSIDE] = 1
     else:
         count, longest = len(examples), max(len(tags) for _, tags, _ in examples)
-        rows, tags = np.zeros((count, longest, 4), int), np.full((count, longest), OUTSIDE)
+        rows, tags = np.zeros((count, longest, WIDTH), int), np.full((count, longest), OUTSIDE)
         real = np.zeros((count, longest), bool)
         for i, (r, t, _) in enumerate(examples):
             rows[i, :len(t)], tags[i, :len(t)], real[i, :len(t)] = r, t, True
@@ -150,7 +184,8 @@ def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int =
         before = np.concatenate([np.full((count, 1), OUTSIDE), tags[:, :-1]], axis=1)
         used = np.zeros((3, 3))
         np.add.at(used, (before[real], tags[real]), each[:, 0])
-        for step in range(steps):
+        slopes = np.zeros_like(tagger.weights), np.zeros((3, 3))
+        for _ in range(steps):
             local = np.exp(tagger.weights[rows].sum(axis=2).clip(-30, 30))
             move = np.exp(tagger.steps.clip(-50, 30))
             forward, backward = np.zeros((count, longest, 3)), np.ones((count, longest, 3))
@@ -172,45 +207,97 @@ def fit_tagger(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int =
             for column in flat.T:
                 for tag in range(3):
                     gradient[:, tag] += np.bincount(column, surprise[:, tag], len(gradient))
-            rate = 4 / (1 + step / 50)
-            tagger.weights += rate * (gradient / each.sum() - penalty * tagger.weights)
-            tagger.steps += rate * ((used - both) / each.sum() - penalty * tagger.steps)
+            # each weight has its own step size, so that rare features are learned too
+            for values, slope, seen in ((tagger.weights, gradient, slopes[0]), (tagger.steps, used - both, slopes[1])):
+                slope = slope / each.sum() - penalty * values
+                seen += slope ** 2
+                values += 0.5 * slope / np.sqrt(seen + 1e-16)
             tagger.__post_init__()
     return tagger
 
 
+def made_up(draw: random.Random, words: list[str]) -> tuple[str, bool]:
+    """A made-up key with or without a word that announces it, or a harmless string that looks like one; and whether it is a key."""
+    code = lambda letters, low, high: "".join(draw.choices(letters, k=draw.randint(low, high)))
+    letters, digits, capitals = string.ascii_letters, string.digits, string.ascii_uppercase
+    phrase = "".join(w.capitalize() for w in draw.choices(words, k=4))
+    keys = [code(letters, 14, 40), code(letters + digits, 14, 48), code(capitals + digits, 14, 40), code("ABCDEF" + digits, 16, 64), code(letters + digits + "+/", 20, 64) + "=" * draw.randint(0, 2),
+            "_".join([*(code(string.ascii_lowercase, 2, 5) for _ in range(draw.randint(1, 2))), code(letters + digits, 16, 40)]),
+            "-".join(code(capitals + digits, 4, 8) for _ in range(4)), ".".join(code(letters + digits + "_-", 16, 60) for _ in range(draw.randint(2, 3))), phrase]
+    harmless = [phrase, f"https://{draw.choice(words)}.example/{'-'.join(draw.choices(words, k=3))}?page={code(digits, 1, 3)}",
+                f"20{code(digits, 2, 2)}-0{code(digits, 1, 1)}-1{code(digits, 1, 1)}T12:{code(digits, 2, 2)}:00", "/".join(["", *draw.choices(words, k=4)]),
+                "-".join(draw.choices(words, k=4)), "_".join(draw.choices(words, k=4)), f"+{code(digits, 1, 2)} ({code(digits, 3, 3)}) {code(digits, 3, 3)}-{code(digits, 4, 4)}",
+                f"{draw.choice(words)}.{code(digits, 1, 4)}@{draw.choice(words)}.example.com", " ".join([max(draw.choices(words, k=20), key=len)] * 12)]
+    if draw.random() < 0.4:
+        return draw.choice(harmless), False
+    key = draw.choice(keys)
+    keyword = draw.choice(["credential", "passphrase", "auth_key", "private_key", "password", "secret", "token", "API key"])
+    return (keyword if draw.random() < 0.5 else keyword.capitalize()) + draw.choice([": ", " ", "=", " = "]) + key if key == phrase or draw.random() < 0.5 else key, True
+
+
+def tags_of(text: str, secrets: list[tuple[int, int, int]]) -> list[int]:
+    """The tag of every token, given the secrets' ``(start, kind number, end)`` in order."""
+    tags, at, last = [], 0, None
+    for a, b in (m.span() for m in TOKEN.finditer(text)):
+        while at < len(secrets) and secrets[at][2] <= a:
+            at += 1
+        hit = at if at < len(secrets) and secrets[at][0] < b else None
+        tags.append(OUTSIDE if hit is None else INSIDE if hit == last else BEGIN)
+        last = hit
+    return tags
+
+
+def training_pieces(text: str, bits: np.ndarray) -> Iterator[tuple[np.ndarray, list[int], bool]]:
+    """``(features, tags, whether made up)`` of the text's pieces and of a copy of one stretch with a made-up string in it."""
+    rows, tags, start = features_of(text, bits), tags_of(text, pattern_spans(text)), 0
+    for end in range(1, len(tags) + 1):
+        # the model takes what surrounds a piece as outside, so a piece ends between two such tokens,
+        # or between two secrets where they follow each other without end
+        if end == len(tags) or end - start >= PIECE and tags[end - 1] == tags[end] == OUTSIDE or (
+                end - start >= 10 * PIECE and tags[end] != INSIDE):
+            yield rows[start:end], tags[start:end], False
+            start = end
+    tokens = TOKEN.findall(text)
+    words = [t for t in tokens if t.isalpha()]
+    if words:
+        draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+        place = draw.randrange(len(tokens) + 1)
+        inserted, is_key = made_up(draw, words)
+        around = [" ".join(tokens[max(place - 3, 0):place]), inserted, " ".join(tokens[place:place + 3])]
+        copy, start = " ".join(around), len(around[0]) + 1
+        if not pattern_spans(" ".join(around[::2])):  # a real secret beside it would blur the tags
+            rows_of_copy = features_of(copy, bits)
+            rows_of_copy[:, 3] = rows[0, 3]
+            tags = tags_of(copy, [(start, 3, start + len(inserted))] if is_key else [])
+            yield rows_of_copy, tags, True
+
+
 def learn_tagger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rows: int = 3_000) -> SecretTagger:
-    """Train on about ``rows`` texts, drawn by a hash of the id."""
+    """Train on about ``rows`` texts, drawn by a hash of the id. The same texts show which pairs of letters are common."""
     share = rows / max(docs.count(), 1)
+    drawn = written(docs.where(uniform("secrets", id_column) < share).select(F.coalesce(text_column, F.lit("")).alias("text")), "secret-examples")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = sum((pair_counts(text) for text in batch.column(0).to_pylist()), np.zeros(CLASSES ** 2, int))
+            yield pa.RecordBatch.from_pydict({"pair": np.arange(len(total)), "n": total})
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"features": [], "tags": []}
-            for text in batch.column(0).to_pylist():
-                secrets = pattern_spans(text or "")
-                rows, tags, at, last = features_of(text or ""), [], 0, None
-                for a, b in (m.span() for m in TOKEN.finditer(text or "")):
-                    while at < len(secrets) and secrets[at][2] <= a:
-                        at += 1
-                    hit = at if at < len(secrets) and secrets[at][0] < b else None
-                    tags.append(OUTSIDE if hit is None else INSIDE if hit == last else BEGIN)
-                    last = hit
-                start = 0
-                for end in range(1, len(tags) + 1):
-                    # the model takes what surrounds a piece as outside, so a piece ends between two such tokens,
-                    # or between two secrets where they follow each other without end
-                    if end == len(tags) or end - start >= PIECE and tags[end - 1] == tags[end] == OUTSIDE or (
-                            end - start >= 10 * PIECE and tags[end] != INSIDE):
-                        out["features"].append(rows[start:end].ravel().tolist())
-                        out["tags"].append(tags[start:end])
-                        start = end
-            yield pa.RecordBatch.from_pydict(out, pa.schema({"features": pa.list_(pa.int32()), "tags": pa.list_(pa.int32())}))
-
-    table = (docs.where(uniform("secrets", id_column) < share).select(text_column)
-             .mapInArrow(examples, "features array<int>, tags array<int>")
-             .groupBy("features", "tags").agg(F.count(F.lit(1)).alias("n"))
+            found = [(rows.ravel().tolist(), tags, new) for text in batch.column(0).to_pylist() for rows, tags, new in training_pieces(text, bits)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(
+                (pa.list_(pa.int32()), pa.list_(pa.int32()), pa.bool_()))], ["features", "tags", "made_up"])
+
+    counts = np.zeros(CLASSES ** 2)
+    for pair, n in drawn.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        counts[pair] = n
+    bits = pair_bits(counts)
+    table = (drawn.mapInArrow(examples, "features array<int>, tags array<int>, made_up boolean")
+             .groupBy("features", "tags").agg(F.sum(F.when(F.col("made_up"), MADE_UP_WEIGHT).otherwise(1)).alias("n"))
              .orderBy(F.desc("n"), "features", "tags").collect())
-    return fit_tagger([(np.array(r["features"]).reshape(-1, 4), np.array(r["tags"]), r["n"]) for r in table])
+    tagger = fit_tagger([(np.array(r["features"]).reshape(-1, WIDTH), np.array(r["tags"]), r["n"]) for r in table])
+    tagger.bits = bits
+    return tagger
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -258,7 +345,7 @@ def redact(text: str | None, tagger: SecretTagger, mark: str = "[secret]") -> st
 
 
 def redact_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with their secrets blotted out and ``n_chars`` counted anew."""
+    """The documents with their secrets blotted out and ``n_chars``, if there, counted anew."""
     shared = spark.sparkContext.broadcast(learn_tagger(docs))
 
     @F.pandas_udf("string")
@@ -266,4 +353,6 @@ def redact_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
         return texts.map(lambda t: redact(t, shared.value))
 
     redacted = docs.withColumn("text", clean("text"))
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted
