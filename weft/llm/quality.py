@@ -66,14 +66,18 @@ class Ranking:
         z = np.clip((x - self.centre) / self.scale, -8, 8)
         return np.hstack([z, z * z])
 
-    def score(self, column: str | Column) -> Column:
-        """The score as a column expression, moved so that ``cut`` gives ``KEEP_AT`` on a scale from 0 to 1."""
+    def rank(self, column: str | Column) -> Column:
+        """The learned score of a column of features, on its own scale."""
         values = F.col(column) if isinstance(column, str) else column
-        total, half = F.lit(log(KEEP_AT / (1 - KEEP_AT)) - self.cut), len(self.centre)
+        total, half = F.lit(0.0), len(self.centre)
         for i in range(half):
             z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (values[i] - float(self.centre[i])) / float(self.scale[i])))
             total += z * float(self.weights[i]) + z * z * float(self.weights[half + i])
-        return 1 / (1 + F.exp(-total))
+        return total
+
+    def score(self, column: str | Column) -> Column:
+        """The learned score moved so that ``cut`` gives ``KEEP_AT`` on a scale from 0 to 1."""
+        return 1 / (1 + F.exp(self.cut - log(KEEP_AT / (1 - KEEP_AT)) - self.rank(column)))
 
 
 def rank_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = 20_000, steps: int = 300, penalty: float = 0.003) -> Ranking:
@@ -102,7 +106,7 @@ def learn(described: DataFrame, labels: DataFrame, id_column: str = "doc_id", la
           rows: int = 8_000) -> Ranking:
     """Learn from about ``rows`` labelled documents, drawn by a hash of the id; null labels are not used.
 
-    The draw keeps the shares of good and bad documents, which set the cut.
+    The cut is the score quantile, over all labelled documents, at the share of bad ones.
     """
     marked = labels.where(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).alias("label"))
     share = rows / max(marked.count(), 1)
@@ -111,7 +115,12 @@ def learn(described: DataFrame, labels: DataFrame, id_column: str = "doc_id", la
     x = np.array(table["features"].tolist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort(x.T)  # the rows arrive in any order
     x, good = x[order], table["label"].to_numpy()[order] == 1
-    return rank_pairs(x[good], x[~good])
+    ranking = rank_pairs(x[good], x[~good])
+    scored = described.join(marked, id_column).select("label", ranking.rank("features").alias("rank"))
+    bad = scored.agg(F.avg(1 - F.col("label"))).first()[0]
+    if bad is not None:
+        ranking.cut = scored.agg(F.percentile_approx("rank", bad, 100_000)).first()[0]
+    return ranking
 
 
 def score_quality_job(spark: SparkSession, root: str) -> DataFrame:
