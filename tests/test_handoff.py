@@ -109,6 +109,23 @@ def test_vertex_colouring_any_block_count(spark, blocks):
     assert got == _greedy(n, edges)
 
 
+def test_vertex_colouring_takes_no_more_rounds_on_a_dense_graph(spark):
+    n = 120
+    context = spark.sparkContext
+
+    def jobs(name, edges):
+        v, e = _frames(spark, n, edges)
+        context.setJobGroup(name, name)
+        try:
+            assert {r.vertex: r.colour for r in ga.greedy_vertex_colouring(v, e).collect()} == _greedy(n, edges)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    star = jobs("colour-a-star", [(0, i, 1) for i in range(1, n)])
+    assert jobs("colour-a-dense-graph", _random_graph(11, n, 0.6)) <= star + 3
+
+
 def test_vertex_colouring_fixture(spark):
     pairs = "1-2 1-5 1-6 1-7 2-5 2-6 2-8 3-8 3-10 4-6 4-9 5-6 5-7 5-10 7-9 8-9".split()
     edges = [(int(a), int(b), 1) for a, b in (p.split("-") for p in pairs)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import uniform
 from ..functions.ordering import number_rows, rank_within_groups
-from ..session import cut_lineage
+from ..session import cut_lineage, work_dir
 from .graph import both_directions
 
 
@@ -346,73 +346,62 @@ def shortest_rainbow_path(edges: DataFrame, colours: DataFrame, source: int, tar
 
 # -- colouring ---------------------------------------------------------------------------------
 
-def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame,
-                            blocks: int | None = None) -> DataFrame:
+def greedy_vertex_colouring(vertices: DataFrame, edges: DataFrame, blocks: int | None = None,
+                            block_edges: int = 1_000_000) -> DataFrame:
     """Greedy colouring in ascending id: each vertex gets the lowest colour from 1 not used by a
     lower-id neighbour.
 
-    The colours are the unique solution of colour(v) = mex(colours of lower neighbours), a system
-    that is triangular in id order. It is solved by block Gauss-Seidel sweeps: vertices are cut
-    into ``blocks`` ranges of consecutive ids, and each round every block runs the greedy rule
-    over its own vertices in id order in one task, using this round's colours for lower vertices
-    of the same block and the previous round's for the others. The lowest block that is not yet
-    exact becomes exact in each round, so the rounds are bounded by the number of blocks (and are
-    usually far fewer), whatever the graph's density; a round with no change proves the solution.
-    A task holds only its block's lower edges and one colour per vertex of the block.
+    Vertices are cut into ranges of consecutive ids with about ``block_edges`` edges to lower ids each (or into
+    ``blocks`` ranges) and coloured range by range. A join over all tasks looks up the final colours of neighbours
+    in lower ranges and keeps each colour once per vertex; one task then applies the greedy rule to the range.
+    So every edge is read in one round only, and what a task holds is bounded by the range, not by the graph.
     """
     spark = edges.sparkSession
-    parts = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = work_dir(spark, "colouring")
     g_type = vertices.schema["g"].dataType.simpleString()
-    und = _simple_undirected(edges)
-    lower = und.select("g", F.col("dst").alias("v"), F.col("src").alias("u"))
-    base = vertices.select("g", F.col("id").alias("v")).distinct()
-    below = lower.groupBy("g", "v").agg(F.count(F.lit(1)).alias("_below"))
-    # vertices with no lower neighbour are colour 1 in every round; only the others are swept
-    roots = cut_lineage(base.join(below, ["g", "v"], "left_anti").select("g", "v", F.lit(1).alias("colour")))
-    positions = number_rows(base, ["g", "v"], name="_pos")
-    n = max(positions.count(), 1)
-    block = positions.select("g", "v", F.floor((F.col("_pos") - 1) * parts / n).cast("int").alias("_blk"))
-    lower = cut_lineage(lower.join(block, ["g", "v"]))
-    # start at 1 + the number of lower neighbours: exact wherever those neighbours all differ
-    colour = cut_lineage(below.select("g", "v", (F.col("_below") + 1).cast("int").alias("colour"))
-                         .unionByName(roots))
     schema = f"g {g_type}, v bigint, colour int"
-    while True:
-        rows = (lower.join(colour.select("g", F.col("v").alias("u"), F.col("colour").alias("_cu")), ["g", "u"])
-                .repartition(parts, "_blk").sortWithinPartitions("g", "v", "u"))
-        swept = rows.select("g", "v", "u", "_cu").mapInPandas(_greedy_sweep, schema)
-        step = cut_lineage(swept.unionByName(roots)
-                           .join(colour.select("g", "v", F.col("colour").alias("_old")), ["g", "v"])
-                           .withColumn("_moved", F.col("colour") != F.col("_old")))
-        colour = step.select("g", "v", "colour")
-        if step.where(F.col("_moved")).isEmpty():
-            break
+    lower = number_rows(_simple_undirected(edges).select("g", F.col("dst").alias("v"), F.col("src").alias("u")), ["g", "v", "u"], name="_pos")
+    size = -(-lower.count() // blocks) or 1 if blocks else block_edges
+    block = cut_lineage(lower.groupBy("g", "v").agg(F.floor((F.min("_pos") - 1) / size).cast("int").alias("_blk")))
+    numbers = sorted(r[0] for r in block.select("_blk").distinct().collect())
+    # vertices with no lower neighbour have colour 1
+    (vertices.select("g", F.col("id").cast("bigint").alias("v")).distinct().join(block, ["g", "v"], "left_anti")
+     .withColumn("colour", F.lit(1)).write.parquet(f"{folder}/colours/block=-1"))
+    of_u = block.select("g", F.col("v").alias("u"), F.col("_blk").alias("_of_u"))
+    (lower.join(block, ["g", "v"]).join(of_u, ["g", "u"], "left")
+     .select("g", "v", "u", "_blk", F.coalesce(F.col("_of_u") == F.col("_blk"), F.lit(False)).alias("_inner"))
+     .repartitionByRange("_blk", "g", "v", "u").write.partitionBy("_blk").parquet(f"{folder}/edges"))
+    for number in numbers:
+        own = spark.read.schema(f"g {g_type}, v bigint, u bigint, _inner boolean").parquet(f"{folder}/edges/_blk={number}")
+        known = spark.read.schema(schema).parquet(f"{folder}/colours").select("g", F.col("v").alias("u"), "colour")
+        taken = own.where(~F.col("_inner")).join(known, ["g", "u"]).select("g", "v", "colour").distinct()
+        rows = (taken.select("g", "v", F.lit(0).cast("bigint").alias("u"), "colour")
+                .unionByName(own.where("_inner").select("g", "v", "u", F.lit(0).alias("colour"))))
+        (rows.repartition(1).sortWithinPartitions("g", "v").mapInPandas(_greedy_block, schema)
+         .write.parquet(f"{folder}/colours/block={number}"))
+    colour = spark.read.schema(schema).parquet(f"{folder}/colours").select("g", "v", "colour")
     counts = colour.groupBy("g").agg(F.countDistinct("colour").cast("int").alias("colours"))
     return colour.join(counts, "g").select("g", F.col("v").alias("vertex"), "colour", "colours")
 
 
-def _greedy_sweep(batches):
-    """Greedy rule over one block's lower edges, sorted by (g, v, u): a lower neighbour coloured
-    earlier in this sweep counts with that colour, any other with its previous-round colour."""
+def _greedy_block(batches):
+    """Greedy rule over one range of vertices, sorted by (g, v): a row names a colour taken by a lower
+    neighbour or, with colour 0, the lower neighbour ``u`` of the same range, which has its colour by then."""
     assigned: dict = {}
     current, used = None, set()
     for pdf in batches:
-        out_g, out_v, out_c = [], [], []
-        for g, v, u, cu in zip(pdf["g"], pdf["v"], pdf["u"], pdf["_cu"]):
-            key = (g, int(v))
-            if key != current:
+        done = []
+        for g, v, u, colour in zip(pdf["g"].tolist(), pdf["v"].tolist(), pdf["u"].tolist(), pdf["colour"].tolist()):
+            if (g, v) != current:
                 if current is not None:
-                    c = _mex_of(used)
-                    assigned[current] = c
-                    out_g.append(current[0])
-                    out_v.append(current[1])
-                    out_c.append(c)
-                current, used = key, set()
-            used.add(assigned.get((g, int(u)), int(cu)))
-        if out_v:
-            yield pd.DataFrame({"g": out_g, "v": out_v, "colour": out_c})
+                    assigned[current] = _mex_of(used)
+                    done.append((*current, assigned[current]))
+                current, used = (g, v), set()
+            used.add(colour or assigned[g, u])
+        if done:
+            yield pd.DataFrame(done, columns=["g", "v", "colour"])
     if current is not None:
-        yield pd.DataFrame({"g": [current[0]], "v": [current[1]], "colour": [_mex_of(used)]})
+        yield pd.DataFrame([(*current, _mex_of(used))], columns=["g", "v", "colour"])
 
 
 def _mex_of(used: set) -> int:
