@@ -45,6 +45,14 @@ def test_settled_tokens_are_outside_in_the_best_sequence():
         assert tags == tagger.tag(rows)
 
 
+def test_every_text_is_learnt_from(spark, monkeypatch):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "'1 2 3 4' AS text")  # nothing to make keys of
+    learnt = []
+    monkeypatch.setattr(secrets, "fit_tagger", lambda examples: learnt.extend(examples) or secrets.SecretTagger())
+    secrets.learn_tagger(docs)
+    assert [(len(tags), n) for _, tags, n in learnt] == [(4, 4_000)]
+
+
 def test_model_adds_what_the_patterns_miss(spark):
     draw = random.Random(7)
     code = lambda letters, n: "".join(draw.choices(letters, k=n))

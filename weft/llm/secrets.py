@@ -14,6 +14,7 @@ import re
 import string
 import zlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import uniform
 from ..sources.tables import read_table
-from .frames import BoundedCache, written
+from .frames import BoundedCache
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -272,30 +272,37 @@ def training_pieces(text: str, bits: np.ndarray) -> Iterator[tuple[np.ndarray, l
             yield rows_of_copy, tags, True
 
 
-def learn_tagger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rows: int = 3_000) -> SecretTagger:
-    """Train on about ``rows`` texts, drawn by a hash of the id. The same texts show which pairs of letters are common."""
-    share = rows / max(docs.count(), 1)
-    drawn = written(docs.where(uniform("secrets", id_column) < share).select(F.coalesce(text_column, F.lit("")).alias("text")), "secret-examples")
+def learn_tagger(docs: DataFrame, text_column: str = "text") -> SecretTagger:
+    """Train on every text. All texts together also show which pairs of letters are common.
+
+    Pieces with the same features and tags are counted where they are read, so the model's fit gets each kind of piece once.
+    """
+    texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES ** 2, int)
         for batch in batches:
-            total = sum((pair_counts(text) for text in batch.column(0).to_pylist()), np.zeros(CLASSES ** 2, int))
-            yield pa.RecordBatch.from_pydict({"pair": np.arange(len(total)), "n": total})
+            for text in batch.column(0).to_pylist():
+                total += pair_counts(text)
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(len(total)), "n": total})
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(rows.ravel().tolist(), tags, new) for text in batch.column(0).to_pylist() for rows, tags, new in training_pieces(text, bits)]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(
-                (pa.list_(pa.int32()), pa.list_(pa.int32()), pa.bool_()))], ["features", "tags", "made_up"])
+            seen = Counter()
+            for text in batch.column(0).to_pylist():
+                for rows, tags, new in training_pieces(text, bits):
+                    seen[rows.astype(np.int16).tobytes(), bytes(tags)] += MADE_UP_WEIGHT if new else 1
+            yield pa.RecordBatch.from_arrays([pa.array([features for features, _ in seen], pa.binary()), pa.array([tags for _, tags in seen], pa.binary()),
+                                              pa.array(seen.values(), pa.int64())], ["features", "tags", "n"])
 
     counts = np.zeros(CLASSES ** 2)
-    for pair, n in drawn.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in texts.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         counts[pair] = n
     bits = pair_bits(counts)
-    table = (drawn.mapInArrow(examples, "features array<int>, tags array<int>, made_up boolean")
-             .groupBy("features", "tags").agg(F.sum(F.when(F.col("made_up"), MADE_UP_WEIGHT).otherwise(1)).alias("n"))
-             .orderBy(F.desc("n"), "features", "tags").collect())
-    tagger = fit_tagger([(np.array(r["features"]).reshape(-1, WIDTH), np.array(r["tags"]), r["n"]) for r in table])
+    table = (texts.mapInArrow(examples, "features binary, tags binary, n long")
+             .groupBy("features", "tags").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "features", "tags").collect())
+    tagger = fit_tagger([(np.frombuffer(r["features"], np.int16).reshape(-1, WIDTH).astype(int), np.frombuffer(r["tags"], np.uint8), r["n"])
+                         for r in table])
     tagger.bits = bits
     return tagger
 
