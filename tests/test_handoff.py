@@ -109,6 +109,15 @@ def test_vertex_colouring_any_block_count(spark, blocks):
     assert got == _greedy(n, edges)
 
 
+def test_triangles_are_found_across_cells(spark):
+    n, edges = 25, _random_graph(3, 25, 0.3)
+    near = {frozenset(e[:2]) for e in edges}
+    triangles = [t for t in itertools.combinations(range(n), 3) if all(frozenset(p) in near for p in itertools.combinations(t, 2))]
+    v, e = _frames(spark, n, edges)
+    got = {r.vertex: r.triangles for r in ga.triangles_per_vertex(v, e, cell_edges=20).collect()}
+    assert got == {i: sum(i in t for t in triangles) for i in range(n)}
+
+
 def test_vertex_colouring_takes_no_more_rounds_on_a_dense_graph(spark):
     n = 120
     context = spark.sparkContext

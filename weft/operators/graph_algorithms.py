@@ -8,9 +8,11 @@ empty frontier or when nothing changes, which every finite graph reaches.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from ..functions.ordering import number_rows, rank_within_groups
 from ..session import cut_lineage, work_dir
 from .graph import both_directions
 
+PAIRS_AT_ONCE = 1 << 20
+
 
 def _simple_undirected(edges: DataFrame) -> DataFrame:
     """``(g, src, dst)`` with src < dst, one row per neighbour pair; weights and loops ignored."""
@@ -189,34 +193,62 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # -- triangles ---------------------------------------------------------------------------------
 
-def triangles_per_vertex(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def triangles_per_vertex(vertices: DataFrame, edges: DataFrame, cell_edges: int = 500_000) -> DataFrame:
     """Degree (distinct neighbours) and triangles through each vertex of the undirected graph.
 
     Each edge is oriented from the lower (degree, id) end to the higher, so every vertex has at
-    most sqrt(2m) out-neighbours; wedges are pairs of out-neighbours, closed by a join with the
-    edge table. Each triangle is found once, at its lowest-ranked vertex.
+    most sqrt(2m) out-neighbours. Vertices are dealt into p classes, and a triangle a -> b -> c belongs to the
+    cell of its three classes. An edge is sent to the p cells it may serve as each side, and a task finds
+    a cell's triangles among about ``cell_edges`` edges a side. So p copies of the edges move, never the
+    pairs of neighbours, which are many more.
     """
-    und = _simple_undirected(edges)
+    und = cut_lineage(_simple_undirected(edges))
     sym = both_directions(und)
     deg = sym.groupBy("g", F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d"))
     ds = deg.select("g", F.col("v").alias("src"), F.col("d").alias("_ds"))
     dd = deg.select("g", F.col("v").alias("dst"), F.col("d").alias("_dd"))
     ranked = und.join(ds, ["g", "src"]).join(dd, ["g", "dst"])
     low_first = (F.col("_ds") < F.col("_dd")) | ((F.col("_ds") == F.col("_dd")) & (F.col("src") < F.col("dst")))
-    oriented = ranked.select("g", F.when(low_first, F.col("src")).otherwise(F.col("dst")).alias("a"),
-                             F.when(low_first, F.col("dst")).otherwise(F.col("src")).alias("b"))
-    o1 = oriented.select("g", "a", F.col("b").alias("x"))
-    o2 = oriented.select("g", "a", F.col("b").alias("y"))
-    wedges = o1.join(o2, ["g", "a"]).where(F.col("x") < F.col("y"))
-    keyed_wedges = wedges.select("g", "a", "x", "y", F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"))
-    closed = keyed_wedges.join(und, ["g", "src", "dst"], "left_semi")
-    per = (closed.select("g", F.explode(F.array("a", "x", "y")).alias("v"))
-           .groupBy("g", "v").agg(F.count(F.lit(1)).alias("t")))
+    oriented = ranked.select("g", F.when(low_first, F.col("src")).otherwise(F.col("dst")).alias("x"),
+                             F.when(low_first, F.col("dst")).otherwise(F.col("src")).alias("y"))
+    classes = math.ceil(math.sqrt(und.count() / cell_edges)) or 1
+    of_x, of_y = (F.pmod(F.xxhash64(end), F.lit(classes)) for end in ("x", "y"))
+    third = F.explode(F.sequence(F.lit(0), F.lit(classes - 1))).alias("_third")
+    cell = lambda a, b, c: (a * classes + b) * classes + c
+    dealt = oriented.select("g", "x", "y", third).select("g", "x", "y", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), cell(*place).alias("cell"))
+        for side, place in (("ab", (of_x, of_y, F.col("_third"))), ("ac", (of_x, F.col("_third"), of_y)), ("bc", (F.col("_third"), of_x, of_y)))])))
+    per = (dealt.groupBy("g", "cell").applyInPandas(_cell_triangles, f"g {und.schema['g'].dataType.simpleString()}, v bigint, t bigint")
+           .groupBy("g", "v").agg(F.sum("t").alias("t")))
     return (vertices.select("g", F.col("id").alias("v")).join(deg, ["g", "v"], "left").join(per, ["g", "v"], "left")
             .select("g", F.col("v").alias("vertex"), F.coalesce("d", F.lit(0)).cast("long").alias("degree"),
                     F.coalesce("t", F.lit(0)).cast("long").alias("triangles")))
 
 
+def _cell_triangles(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Triangles of one cell through each vertex: every pair of edges a -> b and a -> c that an edge b -> c closes."""
+    ids, ends = np.unique(rows[["x", "y"]].to_numpy(), return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    ab, ac, bc = (ends[(rows["side"] == side).to_numpy()] for side in ("ab", "ac", "bc"))
+    ac, closing = ac[np.argsort(ac[:, 0])], np.sort(bc[:, 0] * len(ids) + bc[:, 1])
+    found = np.zeros(len(ids), np.int64)
+    first, last = (np.searchsorted(ac[:, 0], ab[:, 0], side) for side in ("left", "right"))
+    pairs = np.cumsum(last - first)
+    start = 0
+    while len(closing) and start < len(ab):  # about PAIRS_AT_ONCE pairs of edges at a time
+        end = max(int(np.searchsorted(pairs, (pairs[start - 1] if start else 0) + PAIRS_AT_ONCE)), start + 1)
+        size = (last - first)[start:end]
+        edge = np.repeat(np.arange(start, start + len(size)), size)
+        c = ac[np.arange(len(edge)) - np.repeat(np.cumsum(size) - size, size) + first[edge], 1]
+        wanted = ab[edge, 1] * len(ids) + c
+        closed = closing[np.minimum(np.searchsorted(closing, wanted), len(closing) - 1)] == wanted
+        for corner in (ab[edge, 0], ab[edge, 1], c):
+            found += np.bincount(corner[closed], minlength=len(ids))
+        start = end
+    hit = found > 0
+    return pd.DataFrame({"g": key[0], "v": ids[hit], "t": found[hit]})
+
+
 def local_coefficients(tv: DataFrame) -> DataFrame:
     """From ``triangles_per_vertex``: the coefficient 2t/(d(d-1)) per vertex; null below degree 2."""
     coef = F.when(F.col("degree") < 2, F.lit(None).cast("double")).otherwise(
