@@ -109,6 +109,17 @@ def test_vertex_colouring_any_block_count(spark, blocks):
     assert got == _greedy(n, edges)
 
 
+def test_reachability_stores_no_pairs_within_a_connected_group(spark, monkeypatch):
+    n, edges = 40, _random_graph(4, 40, 0.2)
+    stored, cut = [], ga.cut_lineage
+    monkeypatch.setattr(ga, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    v, e = _frames(spark, n, edges + [(n, 0, 1), (1, n + 1, 1)])  # one vertex leads in, one leads out
+    got = {(r.src, r.dst) for r in ga.closure(e, v.unionByName(gr.keyed(spark.range(n, n + 3)))).collect()}
+    inner = range(n)
+    assert got == {(a, b) for a in [*inner, n] for b in [*inner, n + 1]} | {(i, i) for i in range(n, n + 3)}
+    assert max(df.count() for df in stored) <= len(edges) + 2
+
+
 def test_triangles_are_found_across_cells(spark):
     n, edges = 25, _random_graph(3, 25, 0.3)
     near = {frozenset(e[:2]) for e in edges}

@@ -60,13 +60,34 @@ def _with_shortcuts(step: DataFrame, growth: float = 4.0) -> DataFrame:
 def closure(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Reflexive transitive closure from each source: ``(g, src, dst)`` for every reachable dst.
 
-    Semi-naive: only pairs found in the last round are extended, and pairs already seen are
-    removed with an anti join, so cycles end the loop. Each round writes its new pairs alone.
+    Vertices that reach each other reach the same vertices. So the large group of them that most graphs have stands
+    as one vertex during the search, and its members are put back when the result is read.
     """
     step = _with_shortcuts(cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to"), F.lit(1).alias("_w"))
                                        .distinct())).select("g", F.col("_at").alias("dst"), "_to")
-    frontier = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
-    reach = frontier
+    group = _mutually_reachable(step)
+    head = lambda df, column: (df.join(group.select("g", F.col("id").alias(column), "_head"), ["g", column], "left")
+                               .withColumn("_head", F.coalesce("_head", column)))
+    merged = head(step, "dst").select("g", F.col("_head").alias("dst"), "_to")
+    merged = cut_lineage(head(merged, "_to").select("g", "dst", F.col("_head").alias("_to")).where("dst != _to").distinct())
+    starts = cut_lineage(head(sources.select("g", "id").distinct(), "id"))
+    reach = _reached(merged, starts.select("g", F.col("_head").alias("src"), F.col("_head").alias("dst")).distinct())
+    found = (starts.select(F.col("g").alias("_g"), F.col("_head").alias("_from"), F.col("id").alias("_src"))
+             .join(reach, F.col("_g").eqNullSafe(F.col("g")) & F.col("_from").eqNullSafe(F.col("src"))).select("g", "_src", "dst"))
+    # a group's members are many rows of one key, so the sources are dealt over copies of them
+    shares = max(1, min(256, starts.count()))
+    members = group.select("g", F.col("_head").alias("dst"), F.col("id").alias("_dst"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("_share"))
+    return (found.withColumn("_share", F.pmod(F.xxhash64("_src"), F.lit(shares)).cast("int")).join(members, ["g", "dst", "_share"], "left")
+            .select("g", F.col("_src").alias("src"), F.coalesce("_dst", "dst").alias("dst")))
+
+
+def _reached(step: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All ``(g, src, dst)`` that steps ``(g, dst, _to)`` lead to from those of ``frontier``.
+
+    Semi-naive: only pairs found in the last round are extended, and pairs already seen are
+    removed with an anti join, so cycles end the loop. Each round writes its new pairs alone.
+    """
+    reach = frontier = cut_lineage(frontier)
     while True:
         nxt = frontier.join(step, ["g", "dst"]).select("g", "src", F.col("_to").alias("dst")).distinct()
         frontier = cut_lineage(nxt.join(reach, ["g", "src", "dst"], "left_anti"))
@@ -75,6 +96,16 @@ def closure(edges: DataFrame, sources: DataFrame) -> DataFrame:
         reach = reach.unionByName(frontier)
 
 
+def _mutually_reachable(step: DataFrame) -> DataFrame:
+    """``(g, id, _head)``: per graph, the vertices that both reach the best connected one, ``_head``, and are reached by it."""
+    ways = step.select("g", F.col("dst").alias("id"), F.lit(1).alias("out")).unionByName(step.select("g", F.col("_to").alias("id"), F.lit(0).alias("out")))
+    busy = ways.groupBy("g", "id").agg(F.least(F.sum("out"), F.sum(1 - F.col("out"))).alias("ways"))
+    head = cut_lineage(busy.groupBy("g").agg(F.max_by("id", F.struct("ways", "id")).alias("src")).select("g", "src", F.col("src").alias("dst")))
+    back = step.select("g", F.col("_to").alias("dst"), F.col("dst").alias("_to"))
+    return cut_lineage(_reached(step, head).join(_reached(back, head), ["g", "src", "dst"])
+                       .select("g", F.col("dst").alias("id"), F.col("src").alias("_head")))
+
+
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Least total weight from each source to every reachable vertex: ``(g, src, dst, distance)``.
 
