@@ -61,10 +61,14 @@ def closure(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Reflexive transitive closure from each source: ``(g, src, dst)`` for every reachable dst.
 
     Vertices that reach each other reach the same vertices. So the large group of them that most graphs have stands
-    as one vertex during the search, and its members are put back when the result is read.
+    as one vertex during the search, and its members are put back when the result is read. Long thin graphs, which
+    are crossed by shortcuts, are searched as they are.
     """
-    step = _with_shortcuts(cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to"), F.lit(1).alias("_w"))
-                                       .distinct())).select("g", F.col("_at").alias("dst"), "_to")
+    single = cut_lineage(edges.select("g", F.col("src").alias("_at"), F.col("dst").alias("_to"), F.lit(1).alias("_w")).distinct())
+    walks = _with_shortcuts(single)
+    step = walks.select("g", F.col("_at").alias("dst"), "_to")
+    if walks is not single:
+        return _reached(step, sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst")).distinct())
     group = _mutually_reachable(step)
     head = lambda df, column: (df.join(group.select("g", F.col("id").alias(column), "_head"), ["g", column], "left")
                                .withColumn("_head", F.coalesce("_head", column)))
