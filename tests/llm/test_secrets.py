@@ -21,6 +21,26 @@ def test_fixed_patterns():
     assert secrets.pattern_spans("token: secret : abcdefghijklmnop") == []
 
 
+def test_plain_texts_skip_the_slow_steps(monkeypatch):
+    slow = {"ASSIGN": secrets.ASSIGN, "SHAPE": secrets.SHAPE}
+    for name in slow:
+        monkeypatch.setattr(secrets, name, None)
+    assert secrets.pattern_spans("The secret: a boat, token = 12345678901 at night") == []
+    for word in ("boat", "\"Harbour,\"", "extraordinarily", "\u00e9t\u00e9."):
+        quick = secrets._shape_and_role(word)
+        core = word.strip('",.')
+        assert slow["SHAPE"](core).lastgroup == "plain"
+        assert quick == secrets.CODES["plain", sum(len(core) >= n for n in secrets.SIZES), "plain"]
+
+
+def test_clean_texts_are_cut_like_others():
+    for length in range(14):
+        tags = [secrets.OUTSIDE] * length
+        assert secrets.cuts(tags, True)[-1] == length
+        pieces = [list(itertools.pairwise(secrets.cuts(tags, clean))) for clean in (True, False)]
+        assert pieces[0] == pieces[1]
+
+
 def test_viterbi_finds_the_best_sequence():
     draw = np.random.default_rng(1)
     tagger = secrets.SecretTagger(draw.normal(size=(len(secrets.FEATURES), 3)), draw.normal(size=(3, 3)))

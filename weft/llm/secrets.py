@@ -13,10 +13,11 @@ import random
 import re
 import string
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,20 +31,25 @@ from .frames import BoundedCache
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+VALUE = re.compile(r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""").search  # every assignment that counts has one, few texts do
 KINDS = ("assign", "access", "hex", "model")
 
 KEYWORD = re.compile(r"pass(word|wd|phrase)?|secret|token|api_?key|credential|private_?key|auth", re.I)
+LOWER_KEYWORD = re.compile(KEYWORD.pattern).search  # the same for lower-case ASCII, and faster
 CODED = re.compile(r"[0-9=]").search
 TOKEN = re.compile(r"\S+")
-# The first shape whose pattern fits a token without its surrounding punctuation.
-SHAPES = [(name, re.compile(pattern).fullmatch) for name, pattern in (
+SHAPES = dict((
     ("keyword", rf"(?i:{KEYWORD.pattern})s?"), ("cased", r"[A-Za-z]*[a-z][A-Z][A-Za-z]*"), ("plain", r"[^0-9=]*"), ("pair", r"[^=]+=[^=]{12,}=*"), ("digits", r"\d+"), ("hex", r"[0-9a-f]+"),
-    ("capitals", r"[A-Z0-9]+"), ("dotted", r"[\d.,:/+-]+"), ("mail", r".*@.*"), ("mixed", r"[\w+/=-]+"), ("parts", r"[\w-]{12,}(\.[\w-]{12,})+"), ("other", r".*"))]
+    ("capitals", r"[A-Z0-9]+"), ("dotted", r"[\d.,:/+-]+"), ("mail", r".*@.*"), ("mixed", r"[\w+/=-]+"), ("parts", r"[\w-]{12,}(\.[\w-]{12,})+"), ("other", r".*")))
+# Its last group is the first shape whose pattern fits a token without its surrounding punctuation.
+SHAPE = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in SHAPES.items())).fullmatch
 ROLES = ("keyword", "sign", "coded", "plain", "edge")
 FEATURES = {name: i for i, name in enumerate([
-    *(f"{shape}{size}" for shape, _ in SHAPES for size in range(5)),
+    *(f"{shape}{size}" for shape in SHAPES for size in range(5)),
     *(f"{side}-{role}" for side in ("before", "after") for role in ROLES), "few-coded", "many-coded",
     *(f"pairs{rarity}" for rarity in range(6))])}
+SIZES = (12, 16, 20, 32)
+CODES = {(shape, size, role): FEATURES[f"{shape}{size}"] * 8 + i for shape in SHAPES for size in range(5) for i, role in enumerate(ROLES)}
 BEGIN, INSIDE, OUTSIDE = range(3)
 WIDTH = 5  # features per token
 MADE_UP_WEIGHT = 10  # a made-up example counts as so many others
@@ -52,7 +58,7 @@ PIECE = 4  # tokens that training looks at together, or more where a secret goes
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of the fixed patterns' matches, in order."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12] if VALUE(text) else []
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(spans)
@@ -61,14 +67,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def _shape_and_role(token: str) -> int:
     """Feature number of the token's shape and size, times 8, plus the number of its role for its neighbours."""
     core = token.strip("\"'.,;:!?()[]{}<>")
-    shape = next(name for name, fits in SHAPES if fits(core))
-    size = sum(len(core) >= bound for bound in (12, 16, 20, 32))
-    role = ("keyword" if KEYWORD.search(token) else "sign" if token in ("=", ":", "=>", ":=")
+    size = bisect_right(SIZES, len(core))
+    keyword = LOWER_KEYWORD(token.lower()) if token.isascii() else KEYWORD.search(token)
+    if not keyword and core.isalpha() and (core.islower() or core.istitle()):  # most tokens
+        return CODES["plain", size, "plain"]
+    role = ("keyword" if keyword else "sign" if token in ("=", ":", "=>", ":=")
             else "coded" if CODED(token) else "plain")
-    return FEATURES[f"{shape}{size}"] * 8 + ROLES.index(role)
+    return CODES[SHAPE(core).lastgroup, size, role]
 
 
-_known = BoundedCache(_shape_and_role, 1 << 17)
+_known = BoundedCache(_shape_and_role, 1 << 18)
 
 
 # Classes of characters for pairs: a to z in either case, other letters, digits, signs, white space.
@@ -77,10 +85,15 @@ CLASS = np.array([29 if chr(c).isspace() else 27 if chr(c).isdigit() else ord(ch
                   for c in range(128)] + [26])
 
 
+def pairs_of(text: str) -> np.ndarray:
+    """The number of each pair of neighbouring characters' classes."""
+    kinds = CLASS[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 128)]
+    return kinds[:-1] * CLASSES + kinds[1:]
+
+
 def pair_counts(text: str) -> np.ndarray:
     """How often each class of character follows each other one."""
-    kinds = CLASS[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 128)]
-    return np.bincount(kinds[:-1] * CLASSES + kinds[1:], minlength=CLASSES ** 2)
+    return np.bincount(pairs_of(text), minlength=CLASSES ** 2)
 
 
 def pair_bits(counts: np.ndarray) -> np.ndarray:
@@ -91,18 +104,25 @@ def pair_bits(counts: np.ndarray) -> np.ndarray:
 
 def features_of(text: str, bits: np.ndarray) -> np.ndarray:
     """Feature numbers per token: shape and size, the roles before and after it, how coded the text is, how rare its pairs are."""
-    tokens = TOKEN.findall(text)
-    both = np.fromiter((_known[t] for t in tokens), np.int64, len(tokens))
-    edge = ROLES.index("edge")
-    roles = np.r_[edge, both & 7, edge]
-    coded = int((roles == ROLES.index("coded")).sum())
-    density = FEATURES["many-coded" if 10 * coded > len(tokens) else "few-coded"]
-    rarity = np.full(len(tokens), FEATURES["pairs0"])
-    for i in np.flatnonzero((both >> 3) % 5).tolist():  # tokens of 12 characters or more
-        counts = pair_counts(tokens[i])
-        rarity[i] += 1 + min(max(int((counts @ bits) / counts.sum()) - 3, 0), 4)
-    return np.stack([both >> 3, FEATURES["before-keyword"] + roles[:-2], FEATURES["after-keyword"] + roles[2:],
-                     np.full(len(tokens), density), rarity], axis=1)
+    tokens = text.split()
+    both = np.fromiter(map(_known.__getitem__, tokens), np.int64, len(tokens))
+    roles = np.full(len(tokens) + 2, ROLES.index("edge"))
+    roles[1:-1] = both & 7
+    coded = np.count_nonzero(roles == ROLES.index("coded"))
+    columns = np.empty((WIDTH, len(tokens)), np.int64)
+    columns[0] = both >> 3
+    columns[1] = FEATURES["before-keyword"] + roles[:-2]
+    columns[2] = FEATURES["after-keyword"] + roles[2:]
+    columns[3] = FEATURES["many-coded" if 10 * coded > len(tokens) else "few-coded"]
+    columns[4] = FEATURES["pairs0"]
+    long = np.flatnonzero(columns[0] % 5)  # tokens of 12 characters or more
+    if len(long):
+        chosen = [tokens[i] for i in long.tolist()]
+        sizes = np.fromiter(map(len, chosen), np.int64, len(chosen))
+        # pairs with the space between two tokens have no bits
+        total = np.add.reduceat(bits[pairs_of(" ".join(chosen))], np.cumsum(sizes + 1) - sizes - 1)
+        columns[4, long] += 1 + np.clip((total / (sizes - 1)).astype(int) - 3, 0, 4)
+    return columns.T
 
 
 @dataclass
@@ -135,10 +155,10 @@ class SecretTagger:
         A secret is only worth tagging if its tokens together gain more over outside than its first and
         last step lose, so a token is settled when no stretch around it can gain that much.
         """
-        scores, steps = self.weights[rows].sum(axis=1), self.steps
+        scores, steps = np.take(self.weights.T, rows.T, axis=1).sum(axis=1), self.steps
         within = steps[:OUTSIDE, :OUTSIDE].max() - steps[OUTSIDE, OUTSIDE]
         loss = steps[OUTSIDE, OUTSIDE] + within - steps[OUTSIDE, BEGIN] - steps[:OUTSIDE, OUTSIDE].max() + steps[OUTSIDE, OUTSIDE]
-        gain = scores[:, :OUTSIDE].max(axis=1) - scores[:, OUTSIDE] + within
+        gain = np.maximum(scores[BEGIN], scores[INSIDE]) - scores[OUTSIDE] + within
         total = np.r_[0.0, np.cumsum(gain)]
         most = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
         may_be = np.r_[False, most >= loss - 1e-6, False]
@@ -237,6 +257,8 @@ def made_up(draw: random.Random, words: list[str]) -> tuple[str, bool]:
 
 def tags_of(text: str, secrets: list[tuple[int, int, int]]) -> list[int]:
     """The tag of every token, given the secrets' ``(start, kind number, end)`` in order."""
+    if not secrets:
+        return [OUTSIDE] * len(text.split())
     tags, at, last = [], 0, None
     for a, b in (m.span() for m in TOKEN.finditer(text)):
         while at < len(secrets) and secrets[at][2] <= a:
@@ -247,17 +269,30 @@ def tags_of(text: str, secrets: list[tuple[int, int, int]]) -> list[int]:
     return tags
 
 
-def training_pieces(text: str, bits: np.ndarray) -> Iterator[tuple[np.ndarray, list[int], bool]]:
-    """``(features, tags, whether made up)`` of the text's pieces and of a copy of one stretch with a made-up string in it."""
-    rows, tags, start = features_of(text, bits), tags_of(text, pattern_spans(text)), 0
-    for end in range(1, len(tags) + 1):
-        # the model takes what surrounds a piece as outside, so a piece ends between two such tokens,
-        # or between two secrets where they follow each other without end
-        if end == len(tags) or end - start >= PIECE and tags[end - 1] == tags[end] == OUTSIDE or (
-                end - start >= 10 * PIECE and tags[end] != INSIDE):
-            yield rows[start:end], tags[start:end], False
-            start = end
-    tokens = TOKEN.findall(text)
+def cuts(tags: list[int], clean: bool) -> list[int]:
+    """Where a text is cut into pieces, ends included; a ``clean`` text has outside tokens only.
+
+    The model takes what surrounds a piece as outside, so a piece ends between two such tokens,
+    or between two secrets where they follow each other without end.
+    """
+    if clean:
+        return [*range(0, len(tags), PIECE), len(tags)]
+    places = [0]
+    while places[-1] < len(tags):
+        end = places[-1] + PIECE
+        while end < len(tags) and not (tags[end - 1] == tags[end] == OUTSIDE or end - places[-1] >= 10 * PIECE and tags[end] != INSIDE):
+            end += 1
+        places.append(min(end, len(tags)))
+    return places
+
+
+def training_pieces(text: str, bits: np.ndarray) -> tuple[list[tuple[bytes, bytes]], list[tuple[bytes, bytes]]]:
+    """``(features as 16-bit numbers, tags)`` of the text's pieces, and of a copy of one stretch with a made-up string in it."""
+    found = pattern_spans(text)
+    rows, tags = features_of(text, bits), tags_of(text, found)
+    numbers, roles, width = rows.astype(np.int16).tobytes(), bytes(tags), 2 * WIDTH
+    pieces = [(numbers[a * width:b * width], roles[a:b]) for a, b in pairwise(cuts(tags, not found))]
+    tokens = text.split()
     words = [t for t in tokens if t.isalpha()]
     if words:
         draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
@@ -269,7 +304,8 @@ def training_pieces(text: str, bits: np.ndarray) -> Iterator[tuple[np.ndarray, l
             rows_of_copy = features_of(copy, bits)
             rows_of_copy[:, 3] = rows[0, 3]
             tags = tags_of(copy, [(start, 3, start + len(inserted))] if is_key else [])
-            yield rows_of_copy, tags, True
+            return pieces, [(rows_of_copy.astype(np.int16).tobytes(), bytes(tags))]
+    return pieces, []
 
 
 def learn_tagger(docs: DataFrame, text_column: str = "text") -> SecretTagger:
@@ -290,8 +326,9 @@ def learn_tagger(docs: DataFrame, text_column: str = "text") -> SecretTagger:
         for batch in batches:
             seen = Counter()
             for text in batch.column(0).to_pylist():
-                for rows, tags, new in training_pieces(text, bits):
-                    seen[rows.astype(np.int16).tobytes(), bytes(tags)] += MADE_UP_WEIGHT if new else 1
+                pieces, new = training_pieces(text, bits)
+                seen.update(pieces)
+                seen.update(new * MADE_UP_WEIGHT)
             yield pa.RecordBatch.from_arrays([pa.array([features for features, _ in seen], pa.binary()), pa.array([tags for _, tags in seen], pa.binary()),
                                               pa.array(seen.values(), pa.int64())], ["features", "tags", "n"])
 
@@ -317,8 +354,8 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger, id_column: str = "doc_id
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         for batch in batches:
-            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in shared.value.spans(text.as_py() or "")]
-                    for text in batch.column(1)]
+            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in shared.value.spans(text or "")]
+                    for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(span))], ["id", "spans"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
