@@ -129,6 +129,20 @@ def test_triangles_are_found_across_cells(spark):
     assert got == {i: sum(i in t for t in triangles) for i in range(n)}
 
 
+def test_triangle_cells_get_each_edge_once_per_class(spark, monkeypatch):
+    n, edges = 25, _random_graph(3, 25, 0.3)
+    v, e = _frames(spark, n, edges)
+    dealt, group = [], type(e).groupBy
+
+    def counted(df, *by):
+        if "cell" in [c for c in by if isinstance(c, str)]:
+            dealt.append(df.count())
+        return group(df, *by)
+    monkeypatch.setattr(type(e), "groupBy", counted)
+    ga.triangles_per_vertex(v, e)
+    assert dealt == [3 * len({frozenset(e[:2]) for e in edges})]
+
+
 def test_vertex_colouring_takes_no_more_rounds_on_a_dense_graph(spark):
     n = 120
     context = spark.sparkContext

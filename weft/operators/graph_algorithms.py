@@ -228,14 +228,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 # -- triangles ---------------------------------------------------------------------------------
 
-def triangles_per_vertex(vertices: DataFrame, edges: DataFrame, cell_edges: int = 500_000) -> DataFrame:
+def triangles_per_vertex(vertices: DataFrame, edges: DataFrame, cell_edges: int = 3_000_000) -> DataFrame:
     """Degree (distinct neighbours) and triangles through each vertex of the undirected graph.
 
     Each edge is oriented from the lower (degree, id) end to the higher, so every vertex has at
-    most sqrt(2m) out-neighbours. Vertices are dealt into p classes, and a triangle a -> b -> c belongs to the
-    cell of its three classes. An edge is sent to the p cells it may serve as each side, and a task finds
-    a cell's triangles among about ``cell_edges`` edges a side. So p copies of the edges move, never the
-    pairs of neighbours, which are many more.
+    most sqrt(2m) out-neighbours. Vertices are dealt into p classes, and a triangle belongs to the cell of its
+    three classes, in whatever order they come. An edge is sent once to each of the p cells that hold its two
+    classes, and a task finds a cell's triangles among about ``cell_edges`` edges. So p copies of the edges
+    move, never the pairs of neighbours, which are many more.
     """
     und = cut_lineage(_simple_undirected(edges))
     sym = both_directions(und)
@@ -246,13 +246,15 @@ def triangles_per_vertex(vertices: DataFrame, edges: DataFrame, cell_edges: int
     low_first = (F.col("_ds") < F.col("_dd")) | ((F.col("_ds") == F.col("_dd")) & (F.col("src") < F.col("dst")))
     oriented = ranked.select("g", F.when(low_first, F.col("src")).otherwise(F.col("dst")).alias("x"),
                              F.when(low_first, F.col("dst")).otherwise(F.col("src")).alias("y"))
-    classes = math.ceil(math.sqrt(und.count() / cell_edges)) or 1
+    # a cell has the edges of three pairs of classes; three classes make ten cells, so that a small graph has several tasks too
+    classes = max(3, math.ceil(math.sqrt(6 * und.count() / cell_edges)))
     of_x, of_y = (F.pmod(F.xxhash64(end), F.lit(classes)) for end in ("x", "y"))
-    third = F.explode(F.sequence(F.lit(0), F.lit(classes - 1))).alias("_third")
-    cell = lambda a, b, c: (a * classes + b) * classes + c
-    dealt = oriented.select("g", "x", "y", third).select("g", "x", "y", F.inline(F.array(*[
-        F.struct(F.lit(side).alias("side"), cell(*place).alias("cell"))
-        for side, place in (("ab", (of_x, of_y, F.col("_third"))), ("ac", (of_x, F.col("_third"), of_y)), ("bc", (F.col("_third"), of_x, of_y)))])))
+    dealt = oriented.select("g", "x", "y", of_x.alias("_i"), of_y.alias("_j"), F.explode(F.sequence(F.lit(0), F.lit(classes - 1))).alias("_k"))
+    low, high = F.least("_i", "_j", "_k"), F.greatest("_i", "_j", "_k")
+    middle = F.col("_i") + F.col("_j") + F.col("_k") - low - high
+    # an edge inside one class also goes to cells of triangles that leave the class
+    dealt = dealt.select("g", ((low * classes + middle) * classes + high).alias("cell"), "x", "y",
+                         ((F.col("_i") == F.col("_j")) & (F.col("_i") != F.col("_k"))).alias("inner"))
     per = (dealt.groupBy("g", "cell").applyInPandas(_cell_triangles, f"g {und.schema['g'].dataType.simpleString()}, v bigint, t bigint")
            .groupBy("g", "v").agg(F.sum("t").alias("t")))
     return (vertices.select("g", F.col("id").alias("v")).join(deg, ["g", "v"], "left").join(per, ["g", "v"], "left")
@@ -261,23 +263,27 @@ def triangles_per_vertex(vertices: DataFrame, edges: DataFrame, cell_edges: int
 
 
 def _cell_triangles(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Triangles of one cell through each vertex: every pair of edges a -> b and a -> c that an edge b -> c closes."""
+    """Triangles of one cell through each vertex: every pair of edges a -> b and a -> c whose other ends an edge joins.
+
+    Two ``inner`` edges only make triangles that belong to another cell.
+    """
     ids, ends = np.unique(rows[["x", "y"]].to_numpy(), return_inverse=True)
     ends = ends.reshape(-1, 2)
-    ab, ac, bc = (ends[(rows["side"] == side).to_numpy()] for side in ("ab", "ac", "bc"))
-    ac, closing = ac[np.argsort(ac[:, 0])], np.sort(bc[:, 0] * len(ids) + bc[:, 1])
+    joined = np.sort(ends.min(axis=1) * len(ids) + ends.max(axis=1))
+    order = np.lexsort((ends[:, 1], ends[:, 0]))
+    (a, b), inner = ends[order].T, rows["inner"].to_numpy()[order]
+    later = np.searchsorted(a, a, "right") - np.arange(len(a)) - 1  # edges that follow from the same vertex
+    pairs = np.cumsum(later)
     found = np.zeros(len(ids), np.int64)
-    first, last = (np.searchsorted(ac[:, 0], ab[:, 0], side) for side in ("left", "right"))
-    pairs = np.cumsum(last - first)
     start = 0
-    while len(closing) and start < len(ab):  # about PAIRS_AT_ONCE pairs of edges at a time
+    while start < len(a):  # about PAIRS_AT_ONCE pairs of edges at a time
         end = max(int(np.searchsorted(pairs, (pairs[start - 1] if start else 0) + PAIRS_AT_ONCE)), start + 1)
-        size = (last - first)[start:end]
+        size = later[start:end]
         edge = np.repeat(np.arange(start, start + len(size)), size)
-        c = ac[np.arange(len(edge)) - np.repeat(np.cumsum(size) - size, size) + first[edge], 1]
-        wanted = ab[edge, 1] * len(ids) + c
-        closed = closing[np.minimum(np.searchsorted(closing, wanted), len(closing) - 1)] == wanted
-        for corner in (ab[edge, 0], ab[edge, 1], c):
+        other = edge + 1 + np.arange(len(edge)) - np.repeat(np.cumsum(size) - size, size)
+        wanted = b[edge] * len(ids) + b[other]
+        closed = (joined[np.minimum(np.searchsorted(joined, wanted), len(joined) - 1)] == wanted) & ~(inner[edge] & inner[other])
+        for corner in (a[edge], b[edge], b[other]):
             found += np.bincount(corner[closed], minlength=len(ids))
         start = end
     hit = found > 0
