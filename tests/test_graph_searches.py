@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from weft.operators import graph, graph_algorithms as ga
@@ -65,6 +66,37 @@ def test_long_thin_graphs_take_few_rounds(spark, rounds, closed):
     assert rounds["tables"] < 30
 
 
+def test_distances_beyond_the_first_are_found_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(ga, "MANY_SOURCES", 1)
+    monkeypatch.setattr(ga, "LEVELS", 2)
+    edges = [(g, a, b, w + 1) for g, a, b, w in random_edges(random.Random(6), 2, 16, 110)] + [(0, 20, 1, 5)]
+    ids = [(g, v) for g in range(2) for v in range(16)] + [(0, 20), (1, 30)]
+    found = {(r.g, r.src, r.dst): r.distance for r in ga.distances(spark.createDataFrame(edges, SCHEMA), spark.createDataFrame(ids, "g int, id long")).collect()}
+    assert found == least_distances(edges, ids)
+
+
+def test_distances_of_all_pairs_write_no_row_for_each_pair(spark, monkeypatch):
+    n, draw, written = 1100, random.Random(8), []
+    edges = [(0, a, draw.randrange(n), draw.randrange(1, 3)) for a in range(n) for _ in range(12)]
+
+    def counting(df, cut=ga.cut_lineage):
+        out = cut(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(ga, "cut_lineage", counting)
+    monkeypatch.setattr(ga, "BITS_AT_ONCE", 1, raising=False)  # a pass for each block of sources
+    found = ga.distances(spark.createDataFrame(edges, SCHEMA), spark.range(n).selectExpr("0 AS g", "id")).toPandas()
+    least = np.full((n, n), 10**6)
+    for _, a, b, w in edges:
+        least[a, b] = min(least[a, b], w)
+    np.fill_diagonal(least, 0)
+    for k in range(n):
+        np.minimum(least, least[:, k:k + 1] + least[k:k + 1], out=least)
+    assert len(found) == (least < 10**6).sum() and (least[found["src"], found["dst"]] == found["distance"]).all()
+    assert max(written) < len(found) / 50
+
+
 def plain_hops(edges, ids):
     """Per graph: diameter, mean length and number of connected pairs, by a search from every vertex."""
     near = {}

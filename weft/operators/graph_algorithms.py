@@ -23,6 +23,10 @@ from ..session import cut_lineage, work_dir
 from .graph import both_directions
 
 PAIRS_AT_ONCE = 1 << 20
+WORDS = [f"b{i}" for i in range(16)]  # the columns that hold one bit for each of 1,024 sources
+LEVELS = 16
+MANY_SOURCES = 1024
+BITS_AT_ONCE = 1 << 20
 
 
 def _simple_undirected(edges: DataFrame) -> DataFrame:
@@ -113,16 +117,25 @@ def _mutually_reachable(step: DataFrame) -> DataFrame:
 def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Least total weight from each source to every reachable vertex: ``(g, src, dst, distance)``.
 
-    Bellman-Ford rounds that extend only the pairs improved in the last round; weights must be
-    non-negative (a negative weight raises). Unreachable pairs are absent.
+    Many sources of a well-connected graph with whole weights are searched together, one distance after another.
+    Otherwise, and for what lies beyond the first ``LEVELS`` distances, Bellman-Ford rounds extend only the pairs
+    improved in the last round. Weights must be non-negative (a negative weight raises). Unreachable pairs are absent.
     """
     lowest = edges.agg(F.min("weight")).first()[0]
     if lowest is not None and lowest < 0:
         raise ValueError("negative edge weight")
-    step = _with_shortcuts(cut_lineage(edges.groupBy("g", F.col("src").alias("_at"), F.col("dst").alias("_to"))
-                                       .agg(F.min("weight").alias("_w")))).withColumnRenamed("_at", "dst")
-    dist = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst"),
-                                      F.lit(0).cast("long").alias("distance")).distinct())
+    single = cut_lineage(edges.groupBy("g", F.col("src").alias("_at"), F.col("dst").alias("_to")).agg(F.min("weight").alias("_w")))
+    walks = _with_shortcuts(single)
+    step = walks.withColumnRenamed("_at", "dst")
+    whole = dict(edges.dtypes)["weight"] in ("int", "bigint") and (lowest or 0) > 0
+    if walks is single and whole and len(sources.take(MANY_SOURCES)) == MANY_SOURCES:
+        dist, complete = _distance_by_distance(single, sources)
+        if complete:
+            return dist
+        dist = cut_lineage(dist)
+    else:
+        dist = cut_lineage(sources.select("g", F.col("id").alias("src"), F.col("id").alias("dst"),
+                                          F.lit(0).cast("long").alias("distance")).distinct())
     changed = dist
     while True:
         cand = (changed.join(step, ["g", "dst"])
@@ -139,6 +152,65 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
         changed = improved
 
 
+def _distance_by_distance(single: DataFrame, sources: DataFrame) -> tuple[DataFrame, bool]:
+    """The pairs of ``distances`` up to ``LEVELS`` apart, and whether these are all; weights are whole and positive.
+
+    A row holds a vertex and one bit for each of 1,024 sources, so an edge is followed once for all of them. First
+    the bits spread until nothing is new, which tells how many pairs there are. Then those at distance 1, 2, 3... are
+    found from nearer ones and the edges of the weight between. A pass takes as many blocks of sources as give about
+    ``BITS_AT_ONCE`` rows.
+    """
+    weights = {r[0] for r in single.where(F.col("_w") <= LEVELS).select("_w").distinct().collect()}
+    steps = single.select("g", F.col("_at").alias("v"), "_to", "_w")
+    place = F.col("_pos") - 1
+    ids = cut_lineage(number_rows(sources.select("g", "id").distinct(), ["g", "id"], name="_pos")
+                      .select("g", "id", F.floor(place / (64 * len(WORDS))).alias("block"), (place % (64 * len(WORDS))).cast("int").alias("_bit")))
+    word = lambda i: F.when(F.floor(F.col("_bit") / 64) == i, F.expr("shiftleft(1L, _bit % 64)")).otherwise(F.lit(0).cast("long"))
+    blocks = (ids.agg(F.max("block")).first()[0] or 0) + 1
+    at_once = max(1, BITS_AT_ONCE // max(1, steps.select("g", "_to").distinct().count()))
+    found, complete = [], True
+    for first in range(0, blocks, at_once):
+        own = ids.where(F.col("block").between(first, first + at_once - 1))
+        start = cut_lineage(own.select("g", "block", F.col("id").alias("v"), *[word(i).alias(b) for i, b in enumerate(WORDS)]))
+        reach = layer = start
+        while not layer.isEmpty():
+            layer = cut_lineage(_new_bits(layer.join(steps.select("g", "v", "_to"), ["g", "v"]), reach))
+            reach = reach.unionByName(layer)
+        left = _bits(reach) - _bits(start)
+        near = {0: start}
+        for distance in range(1, LEVELS + 1):
+            if not left:
+                break
+            before = [d for d in near if distance - d in weights]
+            if before:
+                nearer = reduce(DataFrame.unionByName, [near[d].withColumn("_w", F.lit(distance - d).cast("long")) for d in before])
+                layer = cut_lineage(_new_bits(nearer.join(steps, ["g", "v", "_w"]), reduce(DataFrame.unionByName, near.values())))
+                if new := _bits(layer):
+                    near[distance], left = layer, left - new
+        complete = complete and not left
+        layers = reduce(DataFrame.unionByName, [rows.withColumn("distance", F.lit(d).cast("long")) for d, rows in near.items()])
+        pairs = (layers.select("g", "v", "distance", "block", F.posexplode(F.array(*WORDS)).alias("_word", "bits")).where("bits != 0")
+                 .select("g", "v", "distance", "block", "_word", "bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("_at"))
+                 .where("shiftright(bits, _at) & 1 = 1").withColumn("_bit", F.col("_word") * 64 + F.col("_at")))
+        # a pass has few sources and many pairs
+        found.append(pairs.join(F.broadcast(own.select("block", "_bit", F.col("id").alias("src"))), ["block", "_bit"])
+                     .select("g", "src", F.col("v").alias("dst"), "distance"))
+    return reduce(DataFrame.unionByName, found), complete
+
+
+def _new_bits(onward: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per graph, block and vertex ``_to``: the bits that arrive there and that no row of ``seen`` has yet."""
+    spread = onward.groupBy("g", "block", F.col("_to").alias("v")).agg(*[F.bit_or(b).alias(b) for b in WORDS])
+    either = lambda b, new: F.bit_or(F.when(F.col("_new") == new, F.col(b)).otherwise(F.lit(0)))
+    return (spread.withColumn("_new", F.lit(True)).unionByName(seen.withColumn("_new", F.lit(False))).groupBy("g", "block", "v")
+            .agg(*[either(b, True).bitwiseAND(F.bitwise_not(either(b, False))).alias(b) for b in WORDS])
+            .where(" OR ".join(f"{b} != 0" for b in WORDS)))
+
+
+def _bits(rows: DataFrame) -> int:
+    return rows.agg(F.sum(reduce(lambda a, b: a + b, [F.bit_count(b).cast("long") for b in WORDS]))).first()[0] or 0
+
+
 def hop_statistics(vertices: DataFrame, edges: DataFrame, blocks_at_once: int = 1024) -> DataFrame:
     """Per graph, over unordered pairs of distinct connected vertices of the undirected graph:
     ``diameter`` (longest shortest path in hops), ``mean_length`` and ``pairs``.
