@@ -1,8 +1,10 @@
 """Exact ids and decoded texts, against the tokenizers library."""
 
+import gc
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,3 +45,12 @@ def test_odd_documents(both, odd_documents, no_documents):
     for row in rows:
         assert bytes(row["token_ids"]) == both[0].encode(texts[row["doc_id"]])
     assert encode_documents(no_documents, default_tokenizer()).count() == 0
+
+
+def test_workers_keep_no_encoder(spark, odd_documents):
+    encode_documents(odd_documents, default_tokenizer()).collect()
+
+    def left(batches):
+        yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "PrefixEncoder" for x in gc.get_objects())]})
+
+    assert [r["n"] for r in spark.range(0, 8, 1, 8).mapInArrow(left, "n long").collect()] == [0] * 8

@@ -12,6 +12,7 @@ never merges across their border.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
@@ -110,6 +111,7 @@ class PrefixEncoder:
         self.special_pattern = re.compile("(" + ("|".join(map(re.escape, self.special)) or r"(?!)") + ")")
         vocabulary = model["vocab"]
         self.texts = {i: t for t, i in (vocabulary | self.special).items()}
+        self.edge = functools.lru_cache(maxsize=200_000)(self._edge)  # its own, so that it goes with the encoder
         self._learn_merges(vocabulary, [m if isinstance(m, list) else m.split(" ") for m in model["merges"]])
         self.compatible = BoundedCache(lambda pair: self._first_crossing(*pair) == NEVER, PAIR_CACHE)
         self.piece_ids = BoundedCache(self._encode_piece, PIECE_CACHE)
@@ -130,7 +132,6 @@ class PrefixEncoder:
                 spelled[i] = spelled[a] + spelled[b]  # else an earlier merge always prevents this token
         self.automaton = SuffixAutomaton({text: i for i, text in spelled.items()})
 
-    @functools.lru_cache(maxsize=200_000)
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The symbols at one edge of a token as it is built, each with the rank that consumes it."""
         built = [(token, NEVER)]
@@ -142,7 +143,7 @@ class PrefixEncoder:
 
     def _first_crossing(self, left: int, right: int) -> int:
         """Rank of the merge that joins the two tokens across their border, or ``NEVER``."""
-        ends, starts = self._edge(left, 1), self._edge(right, 0)
+        ends, starts = self.edge(left, 1), self.edge(right, 0)
         i = j = 0
         while True:
             (a, a_until), (b, b_until) = ends[i], starts[j]
@@ -199,11 +200,6 @@ class PrefixEncoder:
         return " ".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(spec: str) -> PrefixEncoder:
-    return PrefixEncoder(spec)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
                      decode: bool = False) -> DataFrame:
     """``(id, token_ids)`` per row, and ``decoded`` text when asked for.
@@ -217,8 +213,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
     schema = pa.schema([("id", pa.string()), ("token_ids", pa.binary())] + [("decoded", pa.string())] * decode)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        encoder = None
         for batch in batches:
+            encoder = encoder or PrefixEncoder(spec.value)
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids = [encoder.encode(t.as_py()) for t in part.column(1)]
@@ -226,8 +223,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
                 if decode:
                     columns.append(pa.array(map(encoder.decode, ids), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-        for cache in (encoder.compatible, encoder.piece_ids, encoder.chunk_bytes):
-            cache.clear()  # a worker goes on to other jobs, which need the memory
+        encoder = None
+        gc.collect()  # a worker goes on to other jobs, which need the memory; the encoder's caches refer back to it
 
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))

@@ -20,7 +20,6 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -318,15 +317,15 @@ def learn_tagger(docs: DataFrame, text_column: str = "text") -> SecretTagger:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES ** 2, int)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                total += pair_counts(text)
+            for text in batch.column(0):
+                total += pair_counts(text.as_py())
         yield pa.RecordBatch.from_pydict({"pair": np.arange(len(total)), "n": total})
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter()
-            for text in batch.column(0).to_pylist():
-                pieces, new = training_pieces(text, bits)
+            for text in batch.column(0):
+                pieces, new = training_pieces(text.as_py(), bits)
                 seen.update(pieces)
                 seen.update(new * MADE_UP_WEIGHT)
             yield pa.RecordBatch.from_arrays([pa.array([features for features, _ in seen], pa.binary()), pa.array([tags for _, tags in seen], pa.binary()),
@@ -391,12 +390,16 @@ def redact(text: str | None, tagger: SecretTagger, mark: str = "[secret]") -> st
 def redact_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents with their secrets blotted out and ``n_chars``, if there, counted anew."""
     shared = spark.sparkContext.broadcast(learn_tagger(docs))
+    at = docs.columns.index("text")
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: redact(t, shared.value))
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):  # few texts are held twice
+                part = batch.slice(start, 256)
+                texts = [redact(text.as_py(), shared.value) for text in part.column(at)]
+                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
 
-    redacted = docs.withColumn("text", clean("text"))
+    redacted = docs.mapInArrow(clean, docs.schema)
     if "n_chars" in docs.columns:
         redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return redacted
